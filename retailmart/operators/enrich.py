@@ -32,6 +32,14 @@ def priced_columns(currency: str = settings.TARGET_CURRENCY) -> list[str]:
     return cols
 
 
+def final_price_usd() -> Column:
+    """R(list_price x quantity x (1 - discount)); NULL quantity counts as 1 and
+    NULL discount as 0."""
+    qty = F.coalesce(F.col("quantity"), F.lit(1.0))
+    keep = F.lit(1.0) - F.coalesce(F.col("discount"), F.lit(0.0))
+    return money_round(F.col("list_price") * qty * keep)
+
+
 def convert_prices(
     items: DataFrame, rates: DataFrame, currency: str = settings.TARGET_CURRENCY
 ) -> DataFrame:
@@ -54,7 +62,7 @@ def convert_prices(
     if extra:
         rate = target_rate(rates, currency).scalar()
         cols.append(money_round(price * rate).alias(f"list_price_{currency}"))
-    cols.append(money_round(price * qty * keep).alias("final_price_usd"))
+    cols.append(final_price_usd().alias("final_price_usd"))
     if extra:
         cols.append(money_round(price * rate * qty * keep).alias(f"final_price_{currency}"))
     passthrough = [F.col(POS)] if POS in items.columns else []

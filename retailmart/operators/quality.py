@@ -82,35 +82,30 @@ def _present(rules: CleaningRules, df: DataFrame) -> list[str]:
     return [c for c in rules.columns if c in df.columns]
 
 
-def group_copies(df: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The copies frame of a raw dataset (see the module docstring).
-
-    Columns: the dataset's cleaned columns, ``_copies`` (raw rows in the
-    group), ``_null_cells`` (their null cells before filling), ``_pos`` (the
-    group's first input position, when the input has one), ``_critical_ok``
-    and ``_domain_ok``.  Columns listed in the rules but absent from the
-    input are skipped, and so are rules on them.
-    """
+def filled_rows(df: DataFrame, rules: CleaningRules, *, audit: bool = True) -> DataFrame:
+    """Steps 1-3 on raw rows: null tokens and NaN to NULL, the per-row null
+    count (``_null_cells``) when ``audit``, and the fills.  ``_pos`` is kept."""
     cols = _present(rules, df)
     has_pos = POS in df.columns
     tokens = nulls_from_tokens(df.select(*cols, *([POS] if has_pos else [])), cols)
-
-    filled = tokens.select(
+    return tokens.select(
         *[
             (F.coalesce(F.col(c), F.lit(rules.fill[c])) if c in rules.fill else F.col(c)).alias(c)
             for c in cols
         ],
-        null_cell_count(cols).alias(NULL_CELLS),
+        *([null_cell_count(cols).alias(NULL_CELLS)] if audit else []),
         *([F.col(POS)] if has_pos else []),
     )
 
-    aggs = [F.count(F.lit(1)).alias(COPIES), F.sum(NULL_CELLS).alias(NULL_CELLS)]
-    if has_pos:
-        aggs.append(F.min(POS).alias(POS))
-    groups = filled.groupBy(*cols).agg(*aggs)
 
+def critical_ok(rules: CleaningRules, cols: list[str]) -> Column:
+    """True when every critical column present is non-NULL."""
     critical = [F.col(c).isNotNull() for c in rules.critical if c in cols]
-    critical_ok = functools.reduce(operator.and_, critical) if critical else F.lit(True)
+    return functools.reduce(operator.and_, critical) if critical else F.lit(True)
+
+
+def cleaned_values(rules: CleaningRules, cols: list[str]) -> list[Column]:
+    """Parsing and title case of deduplicated raw values, one per column."""
 
     def cleaned(c: str) -> Column:
         if c in rules.dates:
@@ -121,16 +116,38 @@ def group_copies(df: DataFrame, rules: CleaningRules) -> DataFrame:
             return title_case(c)
         return F.col(c)
 
+    return [cleaned(c).alias(c) for c in cols]
+
+
+def domain_ok(rules: CleaningRules, cols: list[str]) -> Column:
+    """The validator on cleaned values; NULL counts as failing."""
+    if rules.validator is not None and all(c in cols for c in rules.validator_columns):
+        return F.coalesce(rules.validator({c: F.col(c) for c in cols}), F.lit(False))
+    return F.lit(True)
+
+
+def group_copies(df: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The copies frame of a raw dataset (see the module docstring).
+
+    Columns: the dataset's cleaned columns, ``_copies`` (raw rows in the
+    group), ``_null_cells`` (their null cells before filling), ``_pos`` (the
+    group's first input position, when the input has one), ``_critical_ok``
+    and ``_domain_ok``.  Columns listed in the rules but absent from the
+    input are skipped, and so are rules on them.
+    """
+    cols = _present(rules, df)
+    has_pos = POS in df.columns
+    filled = filled_rows(df, rules)
+    aggs = [F.count(F.lit(1)).alias(COPIES), F.sum(NULL_CELLS).alias(NULL_CELLS)]
+    if has_pos:
+        aggs.append(F.min(POS).alias(POS))
+    groups = filled.groupBy(*cols).agg(*aggs)
     staged = groups.select(
-        *[cleaned(c).alias(c) for c in cols],
+        *cleaned_values(rules, cols),
         COPIES, NULL_CELLS, *([POS] if has_pos else []),
-        critical_ok.alias(CRITICAL_OK),
+        critical_ok(rules, cols).alias(CRITICAL_OK),
     )
-    if rules.validator is not None and all(c in cols for c in rules.validator_columns):
-        domain_ok = F.coalesce(rules.validator({c: F.col(c) for c in cols}), F.lit(False))
-    else:
-        domain_ok = F.lit(True)
-    return staged.withColumn(DOMAIN_OK, domain_ok)
+    return staged.withColumn(DOMAIN_OK, domain_ok(rules, cols))
 
 
 def cleaned_rows(copies: DataFrame, rules: CleaningRules, *, position: bool = False) -> DataFrame:

@@ -2,13 +2,14 @@
 
 ``RetailModel`` builds each stage once per instance and hands out the same
 DataFrame objects, so a query that uses a stage twice has one plan for it and
-Spark can reuse its shuffle output.  Nothing is executed here.
+Spark can reuse its shuffle output.  Any stage can instead be supplied from a
+written layer (``stages``), which is how the batch jobs start each stage from
+the files the previous stage wrote.  Nothing is executed here.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,125 +17,179 @@ from retailmart import settings
 from retailmart.operators import enrich, mart
 from retailmart.operators.quality import CleanedDataset, clean_dataset
 from retailmart.operators.rules import CleaningRules, default_rules
-from retailmart.schemas import DATASET_OF_TABLE, TABLE_OF_DATASET
+from retailmart.schemas import DATASET_OF_TABLE
 from retailmart.sources import rates as rate_source
-from retailmart.sources.tables import read_table
+from retailmart.sources.tables import POS, read_table
 
+CLEANED_DATASETS = (
+    "orders", "order_items", "customers", "products", "stores", "staffs",
+    "brands", "categories", "stocks", "exchange_rates",
+)
 
-class RetailModel:
-    """Raw tables -> cleaned -> enriched -> star schema, all lazy.
 
-    ``raw`` maps raw table names (shop_orders, order_items, ...,
-    rate_payloads) to DataFrames carrying ``_pos``.  Use
-    :meth:`from_folder` to scan a folder of Parquet tables.
+class RetailModel:
+    """Raw datasets -> cleaned -> enriched -> star schema, all lazy.
+
+    ``raw`` maps dataset names (orders, order_items, customers, products,
+    stores, staffs, brands, categories, stocks, and either exchange_rates or
+    rate_payloads) to DataFrames; rows carrying ``_pos`` keep first-row rules
+    exact.  ``stages`` may supply already built stages by name: a cleaned
+    dataset as ``cleaned:<dataset>``, or ``priced_items``,
+    ``enriched_orders`` and ``enriched_products`` (with ``_pos``).
     """
 
     def __init__(
         self,
-        raw: Mapping[str, DataFrame],
+        raw: Mapping[str, DataFrame | "_LazyTable"] | None = None,
         *,
+        stages: Mapping[str, DataFrame] | None = None,
         rules: Mapping[str, CleaningRules] | None = None,
         currency: str = settings.TARGET_CURRENCY,
     ) -> None:
-        self._raw = dict(raw)
+        self._raw = dict(raw or {})
+        self._stages: dict[str, DataFrame] = dict(stages or {})
         self.rules = dict(rules or default_rules())
         self.currency = currency
         self._cleaned: dict[str, CleanedDataset] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str, **kw) -> "RetailModel":
-        tables = list(DATASET_OF_TABLE) + ["rate_payloads"]
-        return cls({t: _LazyTable(spark, source_dir, t) for t in tables}, **kw)
+        """Raw tables scanned from a folder of Parquet tables."""
+        raw = {ds: _LazyTable(spark, source_dir, t) for t, ds in DATASET_OF_TABLE.items()}
+        raw["rate_payloads"] = _LazyTable(spark, source_dir, "rate_payloads")
+        return cls(raw, **kw)
+
+    def _stage(self, name: str, build) -> DataFrame:
+        if name not in self._stages:
+            self._stages[name] = build()
+        return self._stages[name]
 
     # raw layer -----------------------------------------------------------
-    def raw(self, table: str) -> DataFrame:
-        df = self._raw[table]
+    def raw(self, dataset: str) -> DataFrame:
+        df = self._raw[dataset]
         if isinstance(df, _LazyTable):
-            df = self._raw[table] = df.load()
+            df = self._raw[dataset] = df.load()
         return df
 
+    @property
+    def current_rates(self) -> DataFrame:
+        def build() -> DataFrame:
+            if "exchange_rates" in self._raw:
+                return self.raw("exchange_rates")
+            return rate_source.current_rates(self.raw("rate_payloads"))
+
+        return self._stage("current_rates", build)
+
     # cleaned layer -------------------------------------------------------
     def cleaning(self, dataset: str) -> CleanedDataset:
         if dataset not in self._cleaned:
-            if dataset == "exchange_rates":
-                source = self.current_rates
-            else:
-                source = self.raw(TABLE_OF_DATASET[dataset])
+            source = self.current_rates if dataset == "exchange_rates" else self.raw(dataset)
             self._cleaned[dataset] = clean_dataset(source, self.rules[dataset])
         return self._cleaned[dataset]
 
     def clean(self, dataset: str, *, position: bool = False) -> DataFrame:
+        supplied = self._stages.get(f"cleaned:{dataset}")
+        if supplied is not None:
+            if position or POS not in supplied.columns:
+                return supplied
+            return supplied.drop(POS)
         return self.cleaning(dataset).rows(position=position)
 
-    @cached_property
-    def current_rates(self) -> DataFrame:
-        return rate_source.current_rates(self.raw("rate_payloads"))
-
     # enriched layer ------------------------------------------------------
-    @cached_property
+    @property
     def priced_items(self) -> DataFrame:
-        return enrich.convert_prices(self.clean("order_items"), self.clean("exchange_rates"), self.currency)
+        return self._stage(
+            "priced_items",
+            lambda: enrich.convert_prices(
+                self.clean("order_items"), self.clean("exchange_rates"), self.currency
+            ),
+        )
 
-    @cached_property
+    @property
     def delivery(self) -> DataFrame:
-        return enrich.delivery_metrics(self.clean("orders"))
+        return self._stage("delivery", lambda: enrich.delivery_metrics(self.clean("orders")))
 
-    @cached_property
+    @property
     def enriched_orders_positioned(self) -> DataFrame:
-        return enrich.enrich_orders(
-            self.clean("orders", position=True),
-            self.clean("customers", position=True),
-            self.clean("stores", position=True),
+        return self._stage(
+            "enriched_orders",
+            lambda: enrich.enrich_orders(
+                self.clean("orders", position=True),
+                self.clean("customers", position=True),
+                self.clean("stores", position=True),
+            ),
         )
 
-    @cached_property
+    @property
     def enriched_orders(self) -> DataFrame:
-        return self.enriched_orders_positioned.select(*enrich.ENRICHED_ORDER_COLUMNS)
+        return self._stage(
+            "enriched_orders_rows",
+            lambda: self.enriched_orders_positioned.select(*enrich.ENRICHED_ORDER_COLUMNS),
+        )
 
-    @cached_property
+    @property
     def locality(self) -> DataFrame:
-        return enrich.order_locality(self.clean("orders"), self.clean("customers"), self.clean("stores"))
+        return self._stage(
+            "locality",
+            lambda: enrich.order_locality(
+                self.clean("orders"), self.clean("customers"), self.clean("stores")
+            ),
+        )
 
-    @cached_property
+    @property
     def enriched_products_positioned(self) -> DataFrame:
-        return enrich.enrich_products(
-            self.clean("products", position=True),
-            self.clean("brands", position=True),
-            self.clean("categories", position=True),
+        return self._stage(
+            "enriched_products",
+            lambda: enrich.enrich_products(
+                self.clean("products", position=True),
+                self.clean("brands", position=True),
+                self.clean("categories", position=True),
+            ),
         )
 
-    @cached_property
+    @property
     def enriched_products(self) -> DataFrame:
-        return self.enriched_products_positioned.select(*enrich.ENRICHED_PRODUCT_COLUMNS)
+        return self._stage(
+            "enriched_products_rows",
+            lambda: self.enriched_products_positioned.select(*enrich.ENRICHED_PRODUCT_COLUMNS),
+        )
 
     # star schema ---------------------------------------------------------
-    @cached_property
+    @property
     def dim_date(self) -> DataFrame:
-        return mart.dim_date(self.clean("orders"))
+        def build() -> DataFrame:
+            if "cleaned:orders" in self._stages or "enriched_orders" not in self._stages:
+                return mart.dim_date(self.clean("orders"))
+            return mart.dim_date(self.enriched_orders)
+
+        return self._stage("dim_date", build)
 
-    @cached_property
+    @property
     def dim_customer(self) -> DataFrame:
-        return mart.dim_customer(self.clean("customers", position=True))
+        return self._stage("dim_customer", lambda: mart.dim_customer(self.clean("customers", position=True)))
 
-    @cached_property
+    @property
     def dim_product(self) -> DataFrame:
-        return mart.dim_product(self.enriched_products_positioned)
+        return self._stage("dim_product", lambda: mart.dim_product(self.enriched_products_positioned))
 
-    @cached_property
+    @property
     def dim_store(self) -> DataFrame:
-        return mart.dim_store(self.clean("stores", position=True))
+        return self._stage("dim_store", lambda: mart.dim_store(self.clean("stores", position=True)))
 
-    @cached_property
+    @property
     def dim_staff(self) -> DataFrame:
-        return mart.dim_staff(self.clean("staffs", position=True))
+        return self._stage("dim_staff", lambda: mart.dim_staff(self.clean("staffs", position=True)))
 
-    @cached_property
+    @property
     def dim_order(self) -> DataFrame:
-        return mart.dim_order(self.enriched_orders_positioned)
+        return self._stage("dim_order", lambda: mart.dim_order(self.enriched_orders_positioned))
 
-    @cached_property
+    @property
     def fact_sales(self) -> DataFrame:
-        return mart.fact_sales(self.priced_items, self.enriched_orders, self.currency)
+        return self._stage(
+            "fact_sales",
+            lambda: mart.fact_sales(self.priced_items, self.enriched_orders, self.currency),
+        )
 
     def mart_tables(self) -> dict[str, DataFrame]:
         return {
