@@ -44,13 +44,23 @@ def title_case(c: str | Column) -> Column:
     and every other uncased character end a run, so "kid's 3i" gives
     "Kid'S 3I".  Spark's ``initcap`` alone only capitalises after spaces, so
     the text is split into runs, each run fixed, and the runs joined again.
+    A run's tail is lower-cased within the run and the two runs after it and
+    then cut out, so context-dependent mappings (a final sigma) see their
+    neighbours.
     """
     runs = F.regexp_extract_all(strip_unicode(c), F.lit(_RUN), 1)
 
-    def fix(run: Column) -> Column:
-        head = F.initcap(F.substring(run, 1, 1))
-        tail = F.lower(F.substring(run, 2, 1 << 30))
-        return F.when(run.rlike(_STARTS_CASED), F.concat(head, tail)).otherwise(run)
+    def fix(run: Column, i: Column) -> Column:
+        first = F.substring(run, 1, 1)
+        tail = F.substring(run, 2, 1 << 30)
+        after = F.concat(
+            F.coalesce(F.try_element_at(runs, i + 2), F.lit("")),
+            F.coalesce(F.try_element_at(runs, i + 3), F.lit("")),
+        )
+        in_context = F.lower(F.concat(run, after))
+        tail_lower = F.substring(in_context, F.length(F.lower(first)) + 1, F.length(F.lower(tail)))
+        head = F.initcap(first)
+        return F.when(run.rlike(_STARTS_CASED), F.concat(head, tail_lower)).otherwise(run)
 
     c = _col(c)
     return F.when(c.isNotNull(), F.array_join(F.transform(runs, fix), ""))

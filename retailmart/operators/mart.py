@@ -131,19 +131,19 @@ def fact_columns(currency: str = settings.TARGET_CURRENCY) -> list[str]:
 
 
 def fact_sales(
-    priced_items: DataFrame, enriched_orders: DataFrame, currency: str = settings.TARGET_CURRENCY
+    priced_items: DataFrame, orders: DataFrame, currency: str = settings.TARGET_CURRENCY
 ) -> DataFrame:
     """One row per priced line and distinct order-key tuple of its order.
 
     Order keys are the distinct (order_id, customer_id, store_id, staff_id,
-    order_date) tuples of the enriched orders; a line with no tuple is kept
+    order_date) tuples of the (cleaned or enriched) orders; a line with no tuple is kept
     with NULL keys.  date_id is the calendar day of the tuple's order date,
     which is the date dimension's key by construction, so no join to the date
     dimension is needed.  The one large join (lines to order keys on
     order_id) is a shuffle join on a near-unique key.
     """
     keys = (
-        enriched_orders.select(
+        orders.select(
             F.col("order_id").alias("_oid"), "customer_id", "store_id", "staff_id", "order_date"
         )
         .distinct()

@@ -155,14 +155,20 @@ class RetailModel:
         )
 
     # star schema ---------------------------------------------------------
+    def _order_rows(self) -> DataFrame:
+        """Cleaned order rows when available, else the enriched orders.
+
+        Locality joins are left joins, so the enriched orders hold every
+        cleaned order row (possibly repeated); distinct order keys and dates
+        are the same either way, and the cleaned rows avoid the joins.
+        """
+        if "orders" in self._raw or "cleaned:orders" in self._stages:
+            return self.clean("orders")
+        return self.enriched_orders
+
     @property
     def dim_date(self) -> DataFrame:
-        def build() -> DataFrame:
-            if "cleaned:orders" in self._stages or "enriched_orders" not in self._stages:
-                return mart.dim_date(self.clean("orders"))
-            return mart.dim_date(self.enriched_orders)
-
-        return self._stage("dim_date", build)
+        return self._stage("dim_date", lambda: mart.dim_date(self._order_rows()))
 
     @property
     def dim_customer(self) -> DataFrame:
@@ -188,7 +194,7 @@ class RetailModel:
     def fact_sales(self) -> DataFrame:
         return self._stage(
             "fact_sales",
-            lambda: mart.fact_sales(self.priced_items, self.enriched_orders, self.currency),
+            lambda: mart.fact_sales(self.priced_items, self._order_rows(), self.currency),
         )
 
     def mart_tables(self) -> dict[str, DataFrame]:

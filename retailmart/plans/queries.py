@@ -15,6 +15,7 @@ from retailmart.operators.quality import null_cell_audit as _null_cell_audit
 from retailmart.operators.quality import nulls_from_tokens
 from retailmart.plans.model import RetailModel
 from retailmart.schemas import DATASET_OF_TABLE
+from retailmart.session import checkpoint_dir
 from retailmart.sources import rates as rate_source
 from retailmart.sources.tables import read_table
 
@@ -330,3 +331,25 @@ def approx_product_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_latency_quantiles(_model(spark, source_dir).delivery)
+
+
+# analyses ----------------------------------------------------------------
+
+def staff_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each staff member's management chain: depth, top manager reached, and
+    whether it ended at an unknown manager or in a cycle."""
+    from retailmart.operators.hierarchy import reporting_chains
+
+    return reporting_chains(_model(spark, source_dir).dim_staff)
+
+
+def late_delivery_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a late-delivery model on shipped orders and score open orders."""
+    from retailmart.operators import predictor
+
+    m = _model(spark, source_dir)
+    features = predictor.order_features(m.clean("orders"), m.dim_order)
+    if checkpoint_dir(spark) is not None:
+        features = features.checkpoint(eager=True)
+    model = predictor.train(features)
+    return predictor.score_open_orders(model, features)
