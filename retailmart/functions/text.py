@@ -18,7 +18,17 @@ from retailmart import settings
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _RUN = f"([{_CASED}]+|[^{_CASED}]+)"
 _STARTS_CASED = f"^[{_CASED}]"
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space stripped from both ends of text: the characters Python's
+# str.isspace() accepts (tab, line breaks, file/group/record/unit separators,
+# space, next line, no-break space, the Unicode space separators, line and
+# paragraph separators, narrow no-break, medium mathematical and ideographic
+# space).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+_ASCII_WORDS = r"^[A-Za-z ]*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -33,7 +43,7 @@ def null_if_token(c: str | Column, tokens: Iterable[str] = settings.NULL_TOKENS)
 
 def strip_unicode(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space (tab, no-break space...)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c: str | Column) -> Column:
@@ -48,7 +58,8 @@ def title_case(c: str | Column) -> Column:
     then cut out, so context-dependent mappings (a final sigma) see their
     neighbours.
     """
-    runs = F.regexp_extract_all(strip_unicode(c), F.lit(_RUN), 1)
+    stripped = strip_unicode(c)
+    runs = F.regexp_extract_all(stripped, F.lit(_RUN), 1)
 
     def fix(run: Column, i: Column) -> Column:
         first = F.substring(run, 1, 1)
@@ -63,4 +74,11 @@ def title_case(c: str | Column) -> Column:
         return F.when(run.rlike(_STARTS_CASED), F.concat(head, tail_lower)).otherwise(run)
 
     c = _col(c)
-    return F.when(c.isNotNull(), F.array_join(F.transform(runs, fix), ""))
+    # Text of ASCII letters and spaces only: runs are space-separated words,
+    # for which Spark's initcap gives the same result at a fraction of the cost.
+    simple = stripped.rlike(_ASCII_WORDS)
+    return (
+        F.when(c.isNull(), F.lit(None).cast("string"))
+        .when(simple, F.initcap(stripped))
+        .otherwise(F.array_join(F.transform(runs, fix), ""))
+    )

@@ -5,7 +5,7 @@ that id is non-NULL, present and not yet visited on this chain.  The walk is
 a loop of distributed joins: each round joins the still-moving chains to the
 manager edges once, and chains that end (top reached, dangling manager, or a
 cycle) leave the loop.  Rounds = the longest chain, and each round's state
-is checkpointed so the plan never grows with the depth.
+is written to the checkpoint folder so the plan never grows with the depth.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.session import checkpoint_dir
+from retailmart.session import checkpoint_dir, cut_lineage
 
 CHAIN_COLUMNS = ("staff_id", "depth", "top_manager_id", "dangling", "cycle")
 
@@ -27,7 +27,7 @@ def _finish(df: DataFrame, *, dangling: bool, cycle: bool) -> DataFrame:
 
 def _materialise(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
+        return cut_lineage(df, name="chain")
     return df
 
 

@@ -30,7 +30,7 @@ from retailmart import settings
 from retailmart.operators import reports
 from retailmart.operators.enrich import ENRICHED_ORDER_COLUMNS, ENRICHED_PRODUCT_COLUMNS
 from retailmart.operators.rules import rules_for
-from retailmart.plans.model import CLEANED_DATASETS, RetailModel
+from retailmart.plans.model import CLEANED_DATASETS, POSITIONED_TABLES, RetailModel
 from retailmart.schemas import DATASET_OF_TABLE, DB_TABLES, LAKE_TABLES
 from retailmart.session import cut_lineage
 from retailmart.sources import database, lake
@@ -107,7 +107,7 @@ def extract_catalog(spark: SparkSession, sources: Sources, run_time: dt.datetime
             catalog[DATASET_OF_TABLE[table]] = df
     else:
         for table in DB_TABLES:
-            df = read_table(spark, sources.tables_dir, table, position=True)
+            df = read_table(spark, sources.tables_dir, table, position=table in POSITIONED_TABLES)
             catalog[DATASET_OF_TABLE[table]] = df.withColumns({
                 "extraction_timestamp": F.lit(stamp), "data_source": F.lit(settings.DB_SOURCE_LABEL),
             })
@@ -116,7 +116,7 @@ def extract_catalog(spark: SparkSession, sources: Sources, run_time: dt.datetime
             catalog[name] = df.withColumn("extraction_timestamp", F.lit(stamp))
     else:
         for table in LAKE_TABLES:
-            df = read_table(spark, sources.tables_dir, table, position=True)
+            df = read_table(spark, sources.tables_dir, table, position=table in POSITIONED_TABLES)
             catalog[DATASET_OF_TABLE[table]] = df.withColumns({
                 "extraction_timestamp": F.lit(stamp), "data_source": F.lit(settings.LAKE_SOURCE_LABEL),
             })
@@ -165,7 +165,7 @@ def clean_all(spark: SparkSession, raw: Mapping[str, DataFrame], output_root: st
         if name not in model.rules:
             model.rules[name] = rules_for(name, tuple(c for c in raw[name].columns if c != POS))
         cleaning = model.cleaning(name)
-        copies = cut_lineage(cleaning.copies, _checkpoints(output_root))
+        copies = cut_lineage(cleaning.copies, _checkpoints(output_root), f"copies-{name}")
         done = type(cleaning)(cleaning.rules, copies)
         write_table(done.rows(position=True), layer_path(output_root, "cleaned", name))
         reports_.append(done.report())

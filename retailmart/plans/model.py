@@ -21,6 +21,10 @@ from retailmart.schemas import DATASET_OF_TABLE
 from retailmart.sources import rates as rate_source
 from retailmart.sources.tables import POS, read_table
 
+# Datasets whose dimensions or enrichments keep a key's first row in input
+# order; only these carry the input position.
+POSITIONED_TABLES = ("shop_orders", "customers", "products", "stores", "staffs", "brands", "categories")
+
 CLEANED_DATASETS = (
     "orders", "order_items", "customers", "products", "stores", "staffs",
     "brands", "categories", "stocks", "exchange_rates",
@@ -216,4 +220,4 @@ class _LazyTable:
         self.spark, self.source_dir, self.table = spark, source_dir, table
 
     def load(self) -> DataFrame:
-        return read_table(self.spark, self.source_dir, self.table, position=self.table != "rate_payloads")
+        return read_table(self.spark, self.source_dir, self.table, position=self.table in POSITIONED_TABLES)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,10 +27,18 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | No
     return None
 
 
-def cut_lineage(df: DataFrame, fallback_dir: str | None = None) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder and return a
-    DataFrame reading it, so later actions neither recompute its plan nor
-    depend on executors that may be lost."""
-    if checkpoint_dir(df.sparkSession, fallback_dir) is None:
+def cut_lineage(df: DataFrame, fallback_dir: str | None = None, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet into the shared checkpoint folder and
+    return a DataFrame reading it back.
+
+    Later actions then neither recompute its plan nor depend on executors
+    that may be lost.  Unlike an eager ``checkpoint()``, which runs the plan
+    once to count and again to save, the plan runs exactly once.
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark, fallback_dir)
+    if folder is None:
         raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir")
-    return df.checkpoint(eager=True)
+    path = os.path.join(folder, "retailmart", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
