@@ -427,3 +427,49 @@ def approx_latency_quantiles(delivery: DataFrame, accuracy: int = 10000) -> Data
         )
         .orderBy("store_id")
     )
+
+
+def repeat_customer_rate(orders: DataFrame) -> DataFrame:
+    """Per order year: customers with a cleaned order, those with at least
+    two distinct orders, and the repeat share in percent."""
+    per = (
+        orders.filter(F.col("customer_id").isNotNull())
+        .groupBy(F.year("order_date").alias("year"), "customer_id")
+        .agg(F.count_distinct("order_id").alias("_orders"))
+    )
+    return (
+        per.groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count(F.when(F.col("_orders") >= 2, True)).alias("repeat_customers"),
+        )
+        .withColumn("repeat_pct", _pct(F.col("repeat_customers"), F.col("customers")))
+        .orderBy("year")
+    )
+
+
+# Order-value bands in US dollars: lower bound inclusive, upper exclusive.
+ORDER_VALUE_BANDS = ((0.0, 100.0), (100.0, 500.0), (500.0, 1000.0), (1000.0, 5000.0), (5000.0, None))
+
+
+def order_value_bands(fact: DataFrame, bands=ORDER_VALUE_BANDS) -> DataFrame:
+    """Per month and order-value band: orders and their revenue.  An order's
+    value is the exact sum of its fact lines; orders without a date are left
+    out."""
+    per_order = (
+        fact.filter(F.col("date_id").isNotNull())
+        .groupBy("order_id", _period_of_date_id().alias("period"))
+        .agg(F.sum(_money("final_price_usd")).alias("_value"))
+    )
+    v = F.col("_value")
+    band = None
+    for lo, hi in bands:
+        label = f"{lo:g}+" if hi is None else f"{lo:g}-{hi:g}"
+        cond = (v >= lo) if hi is None else ((v >= lo) & (v < hi))
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return (
+        per_order.withColumn("band", band.otherwise(F.lit("negative")))
+        .groupBy("period", "band")
+        .agg(F.count(F.lit(1)).alias("orders"), _sum_to_double("_value").alias("revenue"))
+        .orderBy("period", "band")
+    )

@@ -353,3 +353,13 @@ def late_delivery_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
         features = cut_lineage(features, name="order-features")
     model = predictor.train(features)
     return predictor.score_open_orders(model, features)
+
+
+def repeat_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of ordering customers with two or more orders, per year."""
+    return reports.repeat_customer_rate(_model(spark, source_dir).clean("orders"))
+
+
+def order_value_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue per month and order-value band."""
+    return reports.order_value_bands(_model(spark, source_dir).fact_sales)

@@ -259,6 +259,30 @@ SELECT store_id, count(*) AS shipped_orders, avg(latency_days) AS avg_latency_da
 FROM delivery WHERE latency_days IS NOT NULL AND store_id IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
+REPEAT_CUSTOMER_RATE_SQL = f"""WITH {_CLEAN_ORDERS_CTE},
+per AS (
+  SELECT year(order_date) AS year, customer_id, count(DISTINCT order_id) AS n
+  FROM clean_orders WHERE customer_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT CAST(year AS INTEGER) AS year, count(*) AS customers,
+       count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       100.0 * count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_pct
+FROM per GROUP BY 1 ORDER BY 1
+"""
+
+ORDER_VALUE_BANDS_SQL = f"""WITH {_FACT_CTE},
+per AS (
+  SELECT order_id, {_PERIOD} AS period, sum(CAST(final_price_usd AS DECIMAL(18,2))) AS v
+  FROM fact_sales WHERE date_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT period,
+       CASE WHEN v >= 0 AND v < 100 THEN '0-100' WHEN v >= 100 AND v < 500 THEN '100-500'
+            WHEN v >= 500 AND v < 1000 THEN '500-1000' WHEN v >= 1000 AND v < 5000 THEN '1000-5000'
+            WHEN v >= 5000 THEN '5000+' ELSE 'negative' END AS band,
+       count(*) AS orders, CAST(sum(v) AS DOUBLE) AS revenue
+FROM per GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 SQL_BY_QUERY = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
@@ -279,4 +303,6 @@ SQL_BY_QUERY = {
     "late_delivery_rate": LATE_DELIVERY_RATE_SQL,
     "monthly_late_rate_by_store": MONTHLY_LATE_RATE_BY_STORE_SQL,
     "store_latency_stats": STORE_LATENCY_STATS_SQL,
+    "repeat_customer_rate": REPEAT_CUSTOMER_RATE_SQL,
+    "order_value_bands": ORDER_VALUE_BANDS_SQL,
 }
