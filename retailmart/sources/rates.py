@@ -3,8 +3,8 @@
 A payload body is parsed once as a VARIANT, so a truncated body, an error
 object or a non-numeric entry is detected per payload and per entry instead of
 nulling the whole record.  Everything stays lazy: the choice of the latest
-usable payload is an aggregate, and the fallback table is kept by an anti-join
-against "some payload is usable", so no driver-side decision is needed.
+usable payload is an aggregate, and the fallback table is kept by a scalar
+subquery ("no payload is usable"), so no driver-side decision is needed.
 """
 
 from __future__ import annotations
@@ -74,11 +74,8 @@ def current_rates(payloads: DataFrame, fallback: DataFrame | None = None) -> Dat
     live = explode_rates(chosen, "payload_id").select(
         "currency_code", "rate_to_usd", "payload_id"
     )
-    some_usable = chosen.select(F.lit(1).alias("_any")).limit(1)
-    fallback_used = fallback.withColumn("_any", F.lit(1)).join(
-        some_usable, "_any", "left_anti"
-    ).drop("_any")
-    return live.unionByName(fallback_used)
+    usable_count = chosen.agg(F.count(F.lit(1))).scalar()
+    return live.unionByName(fallback.filter(usable_count == F.lit(0)))
 
 
 def rates_source_label(payloads: DataFrame) -> DataFrame:

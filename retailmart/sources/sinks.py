@@ -25,14 +25,16 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
 }
 
+# An unquoted empty field is read as NULL and a quoted empty field ("") as the
+# empty string; the null marker is set to a character that never occurs in
+# text so that the two stay apart.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
