@@ -48,7 +48,3 @@ def exact_money_sum(c: str | Column) -> Column:
     total = F.sum(_col(c).cast(MONEY_TYPE))
     return F.coalesce(total, F.lit(0).cast(MONEY_TYPE)).cast("double")
 
-
-def exact_money_sum_nullable(c: str | Column) -> Column:
-    """As :func:`exact_money_sum`, but NULL when no value was summed."""
-    return F.sum(_col(c).cast(MONEY_TYPE)).cast("double")

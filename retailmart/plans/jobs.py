@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 
 from retailmart import settings
 from retailmart.operators import reports
-from retailmart.operators.enrich import ENRICHED_ORDER_COLUMNS, ENRICHED_PRODUCT_COLUMNS
+from retailmart.operators.enrich import ENRICHED_ORDER_COLUMNS
 from retailmart.operators.rules import rules_for
 from retailmart.plans.model import CLEANED_DATASETS, POSITIONED_TABLES, RetailModel
 from retailmart.schemas import DATASET_OF_TABLE, DB_TABLES, LAKE_TABLES
 from retailmart.session import cut_lineage
 from retailmart.sources import database, lake
 from retailmart.sources import rates as rate_source
-from retailmart.sources.sinks import layer_path, write_table
+from retailmart.sources.sinks import layer_path, run_concurrently, write_table, write_tables
 from retailmart.sources.tables import POS, read_table
 
 LINEAGE_COLUMNS = ("extraction_timestamp", "data_source")
@@ -131,8 +131,7 @@ def extract_catalog(spark: SparkSession, sources: Sources, run_time: dt.datetime
 def extract_raw(spark: SparkSession, sources: Sources, output_root: str, run_time: dt.datetime) -> DataFrame:
     """Write the raw layer and summarise it: dataset, data_source, rows."""
     catalog = extract_catalog(spark, sources, run_time)
-    for name, df in catalog.items():
-        write_table(df, layer_path(output_root, "raw", name))
+    write_tables({layer_path(output_root, "raw", name): df for name, df in catalog.items()})
     parts = []
     for name in catalog:
         back = spark.read.parquet(layer_path(output_root, "raw", name))
@@ -160,24 +159,30 @@ def clean_all(spark: SparkSession, raw: Mapping[str, DataFrame], output_root: st
     """Clean every raw dataset, write the cleaned layer, the quality report and
     the rejected-row ledger, and return the report read back."""
     model = RetailModel(raw)
-    reports_, ledgers = [], []
     for name in raw:
         if name not in model.rules:
             model.rules[name] = rules_for(name, tuple(c for c in raw[name].columns if c != POS))
+
+    def clean_one(name: str):
         cleaning = model.cleaning(name)
         copies = cut_lineage(cleaning.copies, _checkpoints(output_root), f"copies-{name}")
         done = type(cleaning)(cleaning.rules, copies)
         write_table(done.rows(position=True), layer_path(output_root, "cleaned", name))
-        reports_.append(done.report())
-        ledgers.append(done.ledger())
+        return done
+
+    finished = run_concurrently([lambda n=n: clean_one(n) for n in raw])
+    reports_ = [d.report() for d in finished]
+    ledgers = [d.ledger() for d in finished]
     report = reports_[0]
     for r in reports_[1:]:
         report = report.unionByName(r)
     ledger = ledgers[0]
     for x in ledgers[1:]:
         ledger = ledger.unionByName(x)
-    write_table(report.coalesce(1), layer_path(output_root, "cleaned", "quality_report"))
-    write_table(ledger, layer_path(output_root, "cleaned", "rejected_rows"))
+    write_tables({
+        layer_path(output_root, "cleaned", "quality_report"): report.coalesce(1),
+        layer_path(output_root, "cleaned", "rejected_rows"): ledger,
+    })
     return spark.read.parquet(layer_path(output_root, "cleaned", "quality_report"))
 
 
@@ -196,8 +201,7 @@ def enrich_all(spark: SparkSession, output_root: str, currency: str = settings.T
         "order_items": model.priced_items,
         "products": model.enriched_products_positioned,
     }
-    for d in ENRICHED_DATASETS:
-        write_table(enriched.get(d, cleaned[d]), layer_path(output_root, "enriched", d))
+    write_tables({layer_path(output_root, "enriched", d): enriched.get(d, cleaned[d]) for d in ENRICHED_DATASETS})
     return _count_layer(spark, output_root, "enriched", ENRICHED_DATASETS)
 
 
@@ -220,8 +224,7 @@ def build_star_schema(spark: SparkSession, output_root: str, currency: str = set
     table_name, kind, rows, columns read back from the written tables."""
     model = model_from_enriched(spark, output_root, currency)
     tables = model.mart_tables()
-    for name, df in tables.items():
-        write_table(df, layer_path(output_root, "mart", name))
+    write_tables({layer_path(output_root, "mart", name): df for name, df in tables.items()})
     parts = []
     for name in tables:
         back = spark.read.parquet(layer_path(output_root, "mart", name))
@@ -265,8 +268,7 @@ def run_reports(spark: SparkSession, output_root: str) -> DataFrame:
     mart_tables = read_mart(spark, output_root)
     orders = spark.read.parquet(layer_path(output_root, "enriched", "orders")).select(*ENRICHED_ORDER_COLUMNS)
     frames = report_frames(mart_tables, orders)
-    for name, df in frames.items():
-        write_table(df, layer_path(output_root, "report", name))
+    write_tables({layer_path(output_root, "report", name): df for name, df in frames.items()})
     return _count_layer(spark, output_root, "report", REPORTS).withColumnRenamed("dataset", "report")
 
 
@@ -310,6 +312,3 @@ def written_outputs(spark: SparkSession, output_root: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
-
-def enriched_columns() -> dict[str, tuple[str, ...]]:
-    return {"orders": ENRICHED_ORDER_COLUMNS, "products": ENRICHED_PRODUCT_COLUMNS}

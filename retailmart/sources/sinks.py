@@ -12,6 +12,8 @@ with the leading underscore or dot that readers skip.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -81,3 +83,22 @@ def write_csv_layer(df: DataFrame, path: str) -> str:
 
 def read_csv_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return read_table_folder(spark, path, "csv", schema)
+
+
+def run_concurrently(tasks: Iterable[Callable[[], object]], max_workers: int = 4) -> list:
+    """Run independent Spark actions (such as table writes) from a few driver
+    threads, so that small jobs overlap instead of leaving executors idle.
+    Results come back in task order; the first failure is raised."""
+    tasks = list(tasks)
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
+def write_tables(tables: dict[str, DataFrame], fmt: str = "parquet", max_workers: int = 4) -> list[str]:
+    """Replace several table folders (path -> DataFrame) concurrently."""
+    return run_concurrently(
+        [lambda p=p, df=df: write_table(df, p, fmt) for p, df in tables.items()], max_workers
+    )

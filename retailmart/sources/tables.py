@@ -55,8 +55,3 @@ def read_table(
         df = df.select(*schema.fieldNames(), parquet_position().alias(POS))
     return df
 
-
-def read_tables(
-    spark: SparkSession, source_dir: str, tables, *, position: bool = False
-) -> dict[str, DataFrame]:
-    return {t: read_table(spark, source_dir, t, position=position) for t in tables}
