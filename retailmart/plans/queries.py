@@ -272,20 +272,43 @@ def local_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total revenue, orders, fact rows, late share, duplicates removed and
-    null cells found, as one row of scalar subqueries."""
-    m = _model(spark, source_dir)
-    report = quality_report(m)
-    late = reports.late_delivery_rate(m.delivery)
-    fact = m.fact_sales
+    null cells found, as one row.
+
+    Three struct-valued scalar subqueries: the fact totals, the order
+    figures and the cleaning counters.  The order dimension has one row per
+    order id of the cleaned orders (its locality joins are left joins), so
+    its row count is the number of distinct cleaned order ids.
+    """
     from retailmart.functions.numeric import exact_money_sum
 
+    m = _model(spark, source_dir)
+    fact = m.fact_sales.agg(
+        F.struct(
+            exact_money_sum("final_price_usd").alias("revenue"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+    ).scalar()
+    delivery = m.delivery
+    orders = delivery.agg(
+        F.struct(
+            F.count_distinct("order_id").alias("orders"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col("is_late_delivery"), True)).alias("late"),
+        )
+    ).scalar()
+    counters = quality_report(m).agg(
+        F.struct(
+            F.sum("duplicates_found").cast("long").alias("duplicates"),
+            F.sum("null_cells_found").cast("long").alias("nulls"),
+        )
+    ).scalar()
     return spark.range(1).select(
-        fact.agg(exact_money_sum("final_price_usd")).scalar().alias("total_revenue"),
-        m.dim_order.agg(F.count(F.lit(1))).scalar().alias("orders"),
-        fact.agg(F.count(F.lit(1))).scalar().alias("fact_rows"),
-        late.select("late_pct").scalar().alias("late_pct"),
-        report.agg(F.sum("duplicates_found").cast("long")).scalar().alias("duplicates_removed"),
-        report.agg(F.sum("null_cells_found").cast("long")).scalar().alias("null_cells"),
+        fact["revenue"].alias("total_revenue"),
+        orders["orders"].alias("orders"),
+        fact["rows"].alias("fact_rows"),
+        F.when(orders["rows"] > 0, F.lit(100.0) * orders["late"] / orders["rows"]).alias("late_pct"),
+        counters["duplicates"].alias("duplicates_removed"),
+        counters["nulls"].alias("null_cells"),
     )
 
 

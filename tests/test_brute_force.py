@@ -174,3 +174,26 @@ def test_approximate_counts_within_five_percent(spark, case):
     for r in q.approx_product_buyers(spark, folder).collect():
         true = len(buyers[r.product_id])
         assert abs(r.buyers - true) <= 0.05 * true
+
+
+def test_quality_counters_and_kpis(spark, case):
+    folder, w = case
+    from retailmart.plans.model import RetailModel
+
+    got = {r.dataset: r.asDict() for r in q.quality_report(RetailModel.from_folder(spark, folder)).collect()}
+    dups = nulls = 0
+    for dataset in RULES:
+        _, expected = clean(folder, dataset)
+        row = {k: v for k, v in got[dataset].items() if k != "dataset"}
+        assert row == expected, dataset
+        dups += expected["duplicates_found"]
+        nulls += expected["null_cells_found"]
+    dups += got["exchange_rates"]["duplicates_found"]
+    nulls += got["exchange_rates"]["null_cells_found"]
+    kpi = q.headline_kpis(spark, folder).first()
+    o = w.c["orders"]
+    late = sum(1 for s, r in zip(o.shipped_date, o.required_date) if s is not None and r is not None and s > r)
+    assert kpi.total_revenue == money(w.fact.final_price_usd)
+    assert kpi.orders == len(w.dim_order) and kpi.fact_rows == len(w.fact)
+    assert abs(kpi.late_pct - 100.0 * late / len(o)) < 1e-9
+    assert (kpi.duplicates_removed, kpi.null_cells) == (dups, nulls)
