@@ -197,3 +197,104 @@ def test_quality_counters_and_kpis(spark, case):
     assert kpi.orders == len(w.dim_order) and kpi.fact_rows == len(w.fact)
     assert abs(kpi.late_pct - 100.0 * late / len(o)) < 1e-9
     assert (kpi.duplicates_removed, kpi.null_cells) == (dups, nulls)
+
+
+def test_fact_orphan_audit(spark, case):
+    folder, w = case
+    f = w.fact
+    dims = {
+        "date_id": set(int(x) for x in f.date_id.dropna()),
+        "customer_id": set(w.dim_customer.customer_id),
+        "product_id": set(w.dim_product.product_id),
+        "store_id": set(w.dim_store.store_id),
+        "staff_id": set(w.dim_staff.staff_id),
+        "order_id": set(w.dim_order.order_id),
+    }
+    expected = []
+    for fk, known in dims.items():
+        nulls = orphans = 0
+        revenue = []
+        for key, price in zip(f[fk], f.final_price_usd):
+            if key is None or key != key:
+                nulls += 1
+                revenue.append(price)
+            elif key not in known:
+                orphans += 1
+                revenue.append(price)
+        expected.append((fk, len(f), nulls, orphans, money(revenue)))
+    assert_same_rows(spark_rows(q.fact_orphan_audit(spark, folder)), expected, "fact_orphan_audit")
+
+
+def test_customer_revenue_top(spark, case):
+    folder, w = case
+    per = collections.defaultdict(lambda: ([], set()))
+    for cid, oid, p in zip(w.fact.customer_id, w.fact.order_id, w.fact.final_price_usd):
+        if cid is not None and cid == cid:
+            per[cid][0].append(p)
+            per[cid][1].add(oid)
+    names = dict(zip(w.dim_customer.customer_id, w.dim_customer.full_name))
+    ranked = sorted(((money(v[0]), cid, len(v[1])) for cid, v in per.items()), key=lambda t: (-t[0], t[1]))[:100]
+    expected = [(i + 1, cid, names.get(cid), rev, n) for i, (rev, cid, n) in enumerate(ranked)]
+    assert spark_rows(q.customer_revenue_top(spark, folder)) == rows_of(expected)
+
+
+def test_discount_reports(spark, case):
+    folder, w = case
+    cats = dict(zip(w.dim_product.product_id, w.dim_product.category_name))
+    per = collections.defaultdict(lambda: ([], []))
+    for pid, d, p in zip(w.fact.product_id, w.fact.discount, w.fact.final_price_usd):
+        if d is not None and p is not None and cats.get(pid) is not None:
+            per[pid][0].append(d)
+            per[pid][1].append(p)
+    expected = [(pid, cats[pid], 100.0 * sum(v[0]) / len(v[0]), money(v[1])) for pid, v in per.items()]
+    assert_same_rows(spark_rows(q.discount_vs_revenue(spark, folder)), expected, "discount_vs_revenue")
+    import numpy as np
+
+    x = np.array([e[2] for e in expected])
+    y = np.array([e[3] for e in expected])
+    r = q.discount_revenue_correlation(spark, folder).first()
+    assert r.pairs == len(expected)
+    if len(expected) >= 2 and x.std() > 0 and y.std() > 0:
+        assert abs(r.correlation - float(np.corrcoef(x, y)[0, 1])) < 1e-9
+    else:
+        assert r.correlation is None
+
+
+def test_staff_chains(spark, case):
+    folder, w = case
+    manager = dict(zip(w.dim_staff.staff_id, w.dim_staff.manager_id))
+    expected = []
+    for sid in manager:
+        cur, seen, depth, dangling, cycle = sid, {sid}, 0, False, False
+        while True:
+            nxt = manager[cur]
+            if nxt is None or nxt != nxt:
+                break
+            if nxt not in manager:
+                dangling = True
+                break
+            if nxt in seen:
+                cycle = True
+                break
+            seen.add(nxt)
+            cur, depth = nxt, depth + 1
+        expected.append((sid, depth, cur, dangling, cycle))
+    assert_same_rows(spark_rows(q.staff_reporting_chain(spark, folder)), expected, "staff_reporting_chain")
+
+
+def test_latency_quantiles_rank_bounds(spark, case):
+    folder, w = case
+    import pandas as pd
+
+    per = collections.defaultdict(list)
+    o = w.c["orders"]
+    for sid, s, d in zip(o.store_id, o.shipped_date, o.order_date):
+        if not pd.isna(s) and sid is not None:
+            per[sid].append(int((s - d).total_seconds() // 86400))
+    for r in q.approx_latency_quantiles(spark, folder).collect():
+        values = sorted(per[r.store_id])
+        n = len(values)
+        assert r.shipped_orders == n and r.p50 <= r.p90 <= r.p99
+        for qv, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - qv * n) for k in ranks) <= 0.01 * n + 1
