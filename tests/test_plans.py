@@ -46,3 +46,11 @@ def test_top_products_is_a_distributed_take(spark, sf001):
 def test_rate_is_a_scalar_subquery(spark, sf001):
     plan = _plan(q.price_conversion(spark, sf001))
     assert "Subquery" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", QUERY_FUNCTIONS)
+def test_no_cross_or_nested_loop_join(spark, sf001, name):
+    df = getattr(q, name)(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
