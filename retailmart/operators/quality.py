@@ -177,7 +177,7 @@ def quality_counts(copies: DataFrame, dataset: str) -> DataFrame:
 def rejected_rows(copies: DataFrame, dataset: str, key: str) -> DataFrame:
     """One row per removed raw row: dataset, record_key, reason."""
     crit, dom, n = F.col(CRITICAL_OK), F.col(DOMAIN_OK), F.col(COPIES)
-    record_key = F.col(key).cast("long").alias("record_key")
+    record_key = F.col(key).try_cast("long").alias("record_key")
     removed = (
         copies.filter(~crit).select(record_key, F.lit("null").alias("reason"), n.alias("_k"))
         .unionByName(

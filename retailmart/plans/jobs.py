@@ -145,9 +145,10 @@ def extract_raw(spark: SparkSession, sources: Sources, output_root: str, run_tim
     return out
 
 
-def read_raw_layer(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
+def read_raw_layer(spark: SparkSession, output_root: str, datasets=CLEANED_DATASETS) -> dict[str, DataFrame]:
+    """The raw layer's datasets without their lineage columns."""
     raw = {}
-    for name in CLEANED_DATASETS:
+    for name in datasets:
         df = spark.read.parquet(layer_path(output_root, "raw", name))
         raw[name] = df.drop(*LINEAGE_COLUMNS)
     return raw
@@ -279,9 +280,20 @@ def run_etl(spark: SparkSession, sources: Sources, output_root: str, run_time: d
     """Raw sources -> cleaned -> enriched -> mart -> reports, every layer
     written; returns layer, dataset, rows of everything written.  Any failing
     stage raises :class:`StageError` naming the stage."""
+    extracted: list[str] = []
+
+    def extract() -> None:
+        summary = extract_raw(spark, sources, output_root, run_time)
+        # one row per dataset: the catalog's names, known or not
+        extracted.extend(r.dataset for r in summary.select("dataset").collect())
+
+    def clean() -> None:
+        names = [d for d in CLEANED_DATASETS if d in extracted] + [d for d in extracted if d not in CLEANED_DATASETS]
+        clean_all(spark, read_raw_layer(spark, output_root, names), output_root)
+
     stages = [
-        ("extract", lambda: extract_raw(spark, sources, output_root, run_time)),
-        ("clean", lambda: clean_all(spark, read_raw_layer(spark, output_root), output_root)),
+        ("extract", extract),
+        ("clean", clean),
         ("enrich", lambda: enrich_all(spark, output_root, currency)),
         ("model", lambda: build_star_schema(spark, output_root, currency)),
         ("report", lambda: run_reports(spark, output_root)),

@@ -66,3 +66,24 @@ def test_rerun_overwrites(spark, sf001, etl):
 def test_failing_stage_raises(spark, tmp_path):
     with pytest.raises(jobs.StageError):
         jobs.run_etl(spark, jobs.Sources(os.path.join(str(tmp_path), "missing")), str(tmp_path / "out"), RUN_TIME)
+
+
+def test_etl_over_a_discovered_lake(spark, sf001, tmp_path):
+    from retailmart.schemas import LAKE_TABLES
+    from retailmart.sources.tables import read_table
+
+    lake_root = tmp_path / "lake"
+    for t in LAKE_TABLES:
+        read_table(spark, sf001, t).write.parquet(str(lake_root / "tables" / f"{t}.parquet"))
+    # a made-up extra dataset with an exact repeat and a null marker
+    notes = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "NULL")], "key string, note string")
+    notes.write.option("header", "true").csv(str(lake_root / "extra" / "notes.csv"))
+    root = str(tmp_path / "out")
+    jobs.run_etl(spark, jobs.Sources(sf001, lake_root=str(lake_root)), root, RUN_TIME)
+    report = {r.dataset: r for r in spark.read.parquet(layer_path(root, "cleaned", "quality_report")).collect()}
+    assert len(report) == 11
+    n = report["notes"]
+    assert (n.rows_before, n.null_cells_found, n.duplicates_found, n.rows_after) == (3, 1, 1, 2)
+    assert report["customers"].rows_after == q.clean_customers(spark, sf001).count()
+    lake_rows = spark.read.parquet(layer_path(root, "raw", "customers"))
+    assert lake_rows.select("data_source").distinct().collect()[0][0] == "DeltaLake"
