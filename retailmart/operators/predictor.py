@@ -5,7 +5,7 @@ logistic-regression model of "shipped after the required date" from what is
 known when the order is placed: store, staff member, promised lead time,
 order month and weekday, and whether the customer is local.  Open orders
 (not shipped, status pending or processing) are then scored.  Feature
-encoding, training and scoring are all distributed ML pipeline stages.
+encoding, training and scoring all run as distributed Spark ML stages.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def order_features(orders: DataFrame, dim_order: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(reg_param: float = 0.01) -> Pipeline:
+def build_model(reg_param: float = 0.01) -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
@@ -50,7 +50,7 @@ def build_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def train(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return build_pipeline(reg_param).fit(features.filter(F.col("label").isNotNull()))
+    return build_model(reg_param).fit(features.filter(F.col("label").isNotNull()))
 
 
 def score_open_orders(model: PipelineModel, features: DataFrame) -> DataFrame:

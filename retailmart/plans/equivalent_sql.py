@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what some queries return, used to test them.
+"""The results of some queries stated in DuckDB SQL, used to test them.
 
 Each constant is a complete query over the raw tables registered as views
 under their own names (shop_orders, order_items, stocks, customers,

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from retailmart.plans import queries as q
-from retailmart.plans.reference_sql import SQL_BY_QUERY
+from retailmart.plans.equivalent_sql import SQL_BY_QUERY
 from tests.compare import assert_same_rows, duck_rows, duckdb_over, spark_rows
 
 
