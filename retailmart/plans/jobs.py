@@ -9,7 +9,9 @@ Layers live under one output root::
     <root>/report/<report>      the business reports
 
 Each stage reads the layer the previous one wrote, so stages can be rerun on
-their own and no plan spans the whole job.  Tables are replaced on every run
+their own and no plan spans the whole job.  The whole job (``run_etl``)
+cleans the sources where they are instead of first copying them into the raw
+layer; ``extract_raw`` writes that layer when a stamped copy is wanted.  Tables are replaced on every run
 (``overwrite``), so a rerun after a stop yields the same outputs as an
 uninterrupted run.  Layers are Parquet; the cleaned and enriched layers keep
 the hidden ``_pos`` column (each row's input position) so that the
@@ -277,23 +279,20 @@ def run_reports(spark: SparkSession, output_root: str) -> DataFrame:
 
 def run_etl(spark: SparkSession, sources: Sources, output_root: str, run_time: dt.datetime,
             currency: str = settings.TARGET_CURRENCY) -> DataFrame:
-    """Raw sources -> cleaned -> enriched -> mart -> reports, every layer
+    """Sources -> cleaned -> enriched -> mart -> reports, each layer
     written; returns layer, dataset, rows of everything written.  Any failing
     stage raises :class:`StageError` naming the stage."""
-    extracted: list[str] = []
-
-    def extract() -> None:
-        summary = extract_raw(spark, sources, output_root, run_time)
-        # one row per dataset: the catalog's names, known or not
-        extracted.extend(r.dataset for r in summary.select("dataset").collect())
 
     def clean() -> None:
-        names = [d for d in CLEANED_DATASETS if d in extracted] + [d for d in extracted if d not in CLEANED_DATASETS]
-        clean_all(spark, read_raw_layer(spark, output_root, names), output_root)
+        # The sources are stamped lazily and cleaned where they are; the
+        # lineage columns are not part of any dataset's rules, so no copy of
+        # the raw input is written just to carry them.
+        catalog = extract_catalog(spark, sources, run_time)
+        names = [d for d in CLEANED_DATASETS if d in catalog] + [d for d in catalog if d not in CLEANED_DATASETS]
+        clean_all(spark, {n: catalog[n].drop(*LINEAGE_COLUMNS) for n in names}, output_root)
 
     stages = [
-        ("extract", extract),
-        ("clean", clean),
+        ("extract and clean", clean),
         ("enrich", lambda: enrich_all(spark, output_root, currency)),
         ("model", lambda: build_star_schema(spark, output_root, currency)),
         ("report", lambda: run_reports(spark, output_root)),

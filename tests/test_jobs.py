@@ -42,8 +42,11 @@ def test_layers_equal_queries(spark, sf001, etl):
     assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in q.monthly_revenue(spark, sf001).collect())
 
 
-def test_raw_layer_stamps(spark, etl):
-    root, _ = etl
+def test_raw_layer_stamps(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    summary = {r.dataset: (r.data_source, r.rows) for r in jobs.extract_raw(spark, jobs.Sources(sf001), root, RUN_TIME).collect()}
+    assert summary["orders"][0] == "SQLite/DB_Tables" and summary["customers"][0] == "DeltaLake"
+    assert summary["order_items"][1] == spark.read.parquet(os.path.join(sf001, "order_items.parquet")).count()
     raw = spark.read.parquet(layer_path(root, "raw", "orders"))
     stamps = raw.select("extraction_timestamp", "data_source").distinct().collect()
     assert [tuple(r) for r in stamps] == [("2024-05-06T07:08:09", "SQLite/DB_Tables")]
@@ -85,5 +88,6 @@ def test_etl_over_a_discovered_lake(spark, sf001, tmp_path):
     n = report["notes"]
     assert (n.rows_before, n.null_cells_found, n.duplicates_found, n.rows_after) == (3, 1, 1, 2)
     assert report["customers"].rows_after == q.clean_customers(spark, sf001).count()
-    lake_rows = spark.read.parquet(layer_path(root, "raw", "customers"))
-    assert lake_rows.select("data_source").distinct().collect()[0][0] == "DeltaLake"
+    catalog = jobs.extract_catalog(spark, jobs.Sources(sf001, lake_root=str(lake_root)), RUN_TIME)
+    assert catalog["customers"].select("data_source").distinct().collect()[0][0] == "DeltaLake"
+    assert catalog["orders"].select("data_source").distinct().collect()[0][0] == "SQLite/DB_Tables"
