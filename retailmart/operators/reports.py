@@ -9,7 +9,7 @@ key aggregate to the dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart import settings
@@ -184,15 +184,38 @@ def delivery_by_store(enriched_orders: DataFrame, dim_order: DataFrame, dim_stor
     enriched order row with its order's dimension status."""
     per_order = enriched_orders.groupBy("order_id", "store_id").agg(F.count(F.lit(1)).alias("_n"))
     status = dim_order.select("order_id", "delivery_status").filter(F.col("delivery_status").isNotNull())
+    per_store = per_order.join(status, "order_id").groupBy("store_id", "delivery_status").agg(
+        F.sum("_n").alias("_n")
+    )
+    return _delivery_counts(per_store, dim_store)
+
+
+def delivery_by_store_from_positions(enriched_orders: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """The same report as :func:`delivery_by_store`, from enriched orders that
+    carry ``_pos``, in one pass over them.
+
+    Rows are counted per (order, store) together with the status of the
+    group's first row; a window over each order (a few rows) then picks the
+    order's first-row status, which is what the order dimension keeps.
+    """
+    per = enriched_orders.groupBy("order_id", "store_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("delivery_status", "_pos").alias("_st"),
+        F.min("_pos").alias("_p"),
+    )
+    status = F.min_by("_st", "_p").over(Window.partitionBy("order_id"))
+    per_order = per.withColumn("delivery_status", status).filter(F.col("delivery_status").isNotNull())
+    per_store = per_order.groupBy("store_id", "delivery_status").agg(F.sum("_n").alias("_n"))
+    return _delivery_counts(per_store, dim_store)
+
+
+def _delivery_counts(per_store: DataFrame, dim_store: DataFrame) -> DataFrame:
     names = dim_store.select("store_id", "store_name").filter(F.col("store_name").isNotNull())
     s = F.col("delivery_status")
 
     def count_of(label: str) -> Column:
         return F.coalesce(F.sum(F.when(s == label, F.col("_n"))), F.lit(0)).cast("long")
 
-    per_store = per_order.join(status, "order_id").groupBy("store_id", "delivery_status").agg(
-        F.sum("_n").alias("_n")
-    )
     return (
         per_store.join(names, "store_id")
         .groupBy("store_name")
@@ -339,31 +362,44 @@ def stock_out_products(dim_product: DataFrame, stocks: DataFrame, fact: DataFram
 
 def fact_orphan_audit(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Null and dangling foreign keys of the fact table with the revenue they
-    carry.  ``dims`` maps a fact column to (dimension, its key column).  The
-    fact is aggregated per key value first, so only one row per distinct key
-    meets the dimension."""
-    parts = []
+    carry.  ``dims`` maps a fact column to (dimension, its key column).
+
+    One pass over the fact: each row becomes one (foreign key, value) pair
+    per key column, the pairs are aggregated per value (partial aggregation
+    first), and the aggregate meets the union of all dimension keys in a
+    single join on (foreign key, value).
+    """
+    spark = fact.sparkSession
+    fks = list(dims)
+    pairs = fact.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(fk).alias("fk"), F.col(fk).cast("long").alias("k")) for fk in fks])
+        ).alias("_p"),
+        _money("final_price_usd").alias("_rev"),
+    ).select("_p.fk", "_p.k", "_rev")
+    per_key = pairs.groupBy("fk", "k").agg(F.count(F.lit(1)).alias("_n"), F.sum("_rev").alias("_rev"))
+    known = None
     for fk, (dim, key) in dims.items():
-        per_key = fact.groupBy(F.col(fk).alias("_k")).agg(
-            F.count(F.lit(1)).alias("_n"), F.sum(_money("final_price_usd")).alias("_rev")
-        )
-        known = dim.select(F.col(key).alias("_k")).distinct().withColumn("_known", F.lit(True))
-        flagged = per_key.join(known, "_k", "left")
-        is_null = F.col("_k").isNull()
-        orphan = F.col("_k").isNotNull() & F.col("_known").isNull()
-        parts.append(
-            flagged.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("fact_rows"),
-                F.coalesce(F.sum(F.when(is_null, F.col("_n"))), F.lit(0)).cast("long").alias("null_keys"),
-                F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_keys"),
-                F.coalesce(F.sum(F.when(is_null | orphan, F.col("_rev"))), F.lit(0).cast(MONEY))
-                .cast("double").alias("orphan_revenue"),
-            ).select(F.lit(fk).alias("foreign_key"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        keys = dim.select(F.lit(fk).alias("fk"), F.col(key).cast("long").alias("k")).distinct()
+        known = keys if known is None else known.unionByName(keys)
+    flagged = per_key.join(known.withColumn("_known", F.lit(True)), ["fk", "k"], "left")
+    is_null = F.col("k").isNull()
+    orphan = F.col("k").isNotNull() & F.col("_known").isNull()
+    totals = flagged.groupBy("fk").agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(is_null, F.col("_n"))).alias("_nulls"),
+        F.sum(F.when(orphan, F.col("_n"))).alias("_orphans"),
+        F.sum(F.when(is_null | orphan, F.col("_rev"))).alias("_orev"),
+    )
+    # every foreign key gets a row, also when the fact table is empty
+    names = spark.createDataFrame([(fk,) for fk in fks], "fk string")
+    return names.join(totals, "fk", "left").select(
+        F.col("fk").alias("foreign_key"),
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("long").alias("fact_rows"),
+        F.coalesce(F.col("_nulls"), F.lit(0)).cast("long").alias("null_keys"),
+        F.coalesce(F.col("_orphans"), F.lit(0)).cast("long").alias("orphan_keys"),
+        F.coalesce(F.col("_orev"), F.lit(0).cast(MONEY)).cast("double").alias("orphan_revenue"),
+    )
 
 
 def conflicting_customer_keys(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -244,8 +244,10 @@ def status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late, unshipped and on-time order rows per store name, each row with
+    its order's first-row status (the order dimension's)."""
     m = _model(spark, source_dir)
-    return reports.delivery_by_store(m.enriched_orders, m.dim_order, m.dim_store)
+    return reports.delivery_by_store_from_positions(m.enriched_orders_positioned, m.dim_store)
 
 
 def top_customer_states(spark: SparkSession, source_dir: str) -> DataFrame:

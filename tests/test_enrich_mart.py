@@ -140,3 +140,13 @@ def test_reporting_chains(spark):
         4: (0, 4, True, False), 5: (1, 6, False, True), 6: (1, 5, False, True),
         7: (0, 7, False, True), 8: (2, 6, False, True),
     }
+
+
+def test_delivery_by_store_forms_agree(spark, sf001):
+    from retailmart.operators import reports
+    from retailmart.plans.model import RetailModel
+
+    m = RetailModel.from_folder(spark, sf001)
+    joined = reports.delivery_by_store(m.enriched_orders, m.dim_order, m.dim_store).collect()
+    single = reports.delivery_by_store_from_positions(m.enriched_orders_positioned, m.dim_store).collect()
+    assert [tuple(r) for r in joined] == [tuple(r) for r in single]
