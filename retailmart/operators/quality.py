@@ -175,22 +175,23 @@ def quality_counts(copies: DataFrame, dataset: str) -> DataFrame:
 
 
 def rejected_rows(copies: DataFrame, dataset: str, key: str) -> DataFrame:
-    """One row per removed raw row: dataset, record_key, reason."""
+    """One row per removed raw row: dataset, record_key, reason.
+
+    Each group yields its three removal counts in one projection (so the
+    copies are computed once): all its rows when a critical value is missing,
+    all but one as duplicates otherwise, and the kept one when it fails the
+    validator.  The counts are then expanded back into rows.
+    """
     crit, dom, n = F.col(CRITICAL_OK), F.col(DOMAIN_OK), F.col(COPIES)
-    record_key = F.col(key).try_cast("long").alias("record_key")
-    removed = (
-        copies.filter(~crit).select(record_key, F.lit("null").alias("reason"), n.alias("_k"))
-        .unionByName(
-            copies.filter(crit & (n > 1)).select(
-                record_key, F.lit("duplicate").alias("reason"), (n - 1).alias("_k")
-            )
-        )
-        .unionByName(
-            copies.filter(crit & ~dom).select(
-                record_key, F.lit("domain").alias("reason"), F.lit(1).cast("long").alias("_k")
-            )
-        )
+    zero = F.lit(0).cast("long")
+    reasons = F.array(
+        F.struct(F.lit("null").alias("reason"), F.when(~crit, n).otherwise(zero).alias("k")),
+        F.struct(F.lit("duplicate").alias("reason"), F.when(crit, n - 1).otherwise(zero).alias("k")),
+        F.struct(F.lit("domain").alias("reason"), F.when(crit & ~dom, F.lit(1).cast("long")).otherwise(zero).alias("k")),
     )
+    removed = copies.select(
+        F.col(key).try_cast("long").alias("record_key"), F.explode(reasons).alias("_r")
+    ).select("record_key", F.col("_r.reason").alias("reason"), F.col("_r.k").alias("_k"))
     return expand_counts(removed, "_k").select(
         F.lit(dataset).alias("dataset"), "record_key", "reason"
     )

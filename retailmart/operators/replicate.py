@@ -1,9 +1,10 @@
 """Turn a row carrying a multiplicity k back into k rows, at any k.
 
-Small multiplicities are exploded in place.  A row whose multiplicity exceeds
-``chunk_size`` (a hot group of copies, possibly a large share of a table) is
-first cut into chunks, the chunks are spread over tasks by a round-robin
-shuffle, and only then exploded, so no single task emits the whole group.
+Each row is first cut into chunks of at most ``chunk_size`` units (one row
+per chunk), the chunk rows are spread over tasks by a round-robin shuffle,
+and only then exploded into units.  The shuffle carries one row per chunk,
+not the expanded rows, and a hot group (possibly a large share of a table)
+is expanded by many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -19,26 +20,11 @@ def expand_counts(df: DataFrame, count_col: str, chunk_size: int = DEFAULT_CHUNK
     Rows with a count of zero or NULL produce nothing."""
     keep = [c for c in df.columns if c != count_col]
     k = F.col(count_col)
-    positive = df.filter(k > 0)
-
-    small = positive.filter(k <= chunk_size).select(
-        *keep, F.explode(F.array_repeat(F.lit(True), k.cast("int"))).alias("_unit")
-    ).drop("_unit")
-
     chunk_idx = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(k / chunk_size).cast("long") - 1))
-    big = (
-        positive.filter(k > chunk_size)
+    chunks = (
+        df.filter(k > 0)
         .select(*keep, k.alias("_k"), chunk_idx.alias("_chunk"))
         .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        .select(
-            *keep,
-            F.explode(
-                F.array_repeat(
-                    F.lit(True),
-                    F.least(F.lit(chunk_size).cast("long"), F.col("_k") - F.col("_chunk") * chunk_size).cast("int"),
-                )
-            ).alias("_unit"),
-        )
-        .drop("_unit")
     )
-    return small.unionByName(big)
+    in_chunk = F.least(F.lit(chunk_size).cast("long"), F.col("_k") - F.col("_chunk") * chunk_size).cast("int")
+    return chunks.select(*keep, F.explode(F.array_repeat(F.lit(True), in_chunk)).alias("_unit")).drop("_unit")

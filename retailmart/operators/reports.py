@@ -70,17 +70,20 @@ def yearly_revenue(fact: DataFrame) -> DataFrame:
 
 def yearly_revenue_growth(yearly: DataFrame) -> DataFrame:
     """Each year's revenue against the previous calendar year (not the
-    previous row: a gap year leaves the next year without growth)."""
-    prev = yearly.select((F.col("year") + 1).alias("year"), F.col("revenue").alias("previous_revenue"))
+    previous row: a gap year leaves the next year without growth).
+
+    The input has one row per year, so the ordered window over all of it
+    holds a handful of rows; the yearly aggregate is computed once.
+    """
+    w = Window.orderBy("year")
+    prev_year, prev_rev = F.lag("year").over(w), F.lag("revenue").over(w)
+    previous = F.when(prev_year == F.col("year") - 1, prev_rev)
+    out = yearly.select("year", "revenue", previous.alias("previous_revenue"))
     growth = F.when(
         F.col("previous_revenue") != 0,
         F.lit(100.0) * (F.col("revenue") - F.col("previous_revenue")) / F.col("previous_revenue"),
     )
-    return (
-        yearly.join(prev, "year", "left")
-        .select("year", "revenue", "previous_revenue", growth.alias("growth_pct"))
-        .orderBy("year")
-    )
+    return out.withColumn("growth_pct", growth).orderBy("year")
 
 
 def _revenue_by_product(fact: DataFrame) -> DataFrame:
@@ -172,8 +175,11 @@ def discount_revenue_correlation(discount_revenue: DataFrame) -> DataFrame:
 
 
 def status_distribution(dim_order: DataFrame) -> DataFrame:
+    """Orders per status label and each label's share in percent.  The share
+    is taken over the aggregated rows (one per label), so the window holds a
+    handful of rows and the dimension is read once."""
     counts = dim_order.groupBy("order_status_label").agg(F.count(F.lit(1)).alias("orders"))
-    total = dim_order.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("orders").over(Window.partitionBy())
     return counts.select(
         "order_status_label", "orders", (F.lit(100.0) * F.col("orders") / total).alias("share_pct")
     ).orderBy(F.col("orders").desc(), "order_status_label")
