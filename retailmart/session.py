@@ -27,13 +27,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | No
     return None
 
 
-def cut_lineage(df: DataFrame, fallback_dir: str | None = None, name: str = "stage") -> DataFrame:
+def cut_lineage(
+    df: DataFrame, fallback_dir: str | None = None, name: str = "stage", made: list[str] | None = None
+) -> DataFrame:
     """Write ``df`` once as Parquet into the shared checkpoint folder and
     return a DataFrame reading it back.
 
     Later actions then neither recompute its plan nor depend on executors
     that may be lost.  Unlike an eager ``checkpoint()``, which runs the plan
-    once to count and again to save, the plan runs exactly once.
+    once to count and again to save, the plan runs exactly once.  The folder
+    written is appended to ``made`` when given, for :func:`remove_made`.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark, fallback_dir)
@@ -41,4 +44,16 @@ def cut_lineage(df: DataFrame, fallback_dir: str | None = None, name: str = "sta
         raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir")
     path = os.path.join(folder, "retailmart", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_made(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders this run wrote with :func:`cut_lineage` (and only
+    those), once nothing reads them any more."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
