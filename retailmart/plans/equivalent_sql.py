@@ -283,6 +283,76 @@ SELECT period,
 FROM per GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+# White space stripped around a price before it is parsed: the characters
+# Python's str.isspace() accepts, as code points.
+_WS_CODES = (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196, 8197,
+             8198, 8199, 8200, 8201, 8202, 8232, 8233, 8239, 8287, 12288)
+_WS = " || ".join(f"chr({c})" for c in _WS_CODES)
+_NUMBER = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+# dataset: (table, string columns, floating columns, all columns, fills, critical, validator)
+_LEDGER_SPECS = {
+    "orders": ("shop_orders", ["order_date", "required_date", "shipped_date"], [],
+               ["order_id", "customer_id", "order_status", "order_date", "required_date", "shipped_date",
+                "store_id", "staff_id", "extraction_date"],
+               {"order_status": "1"}, ["order_id", "customer_id", "order_date", "store_id", "staff_id"],
+               f"{_ts('order_date')} BETWEEN TIMESTAMP '2015-01-01 00:00:00' AND TIMESTAMP '2020-12-31 00:00:00' "
+               "AND order_status IN (1, 2, 3, 4)"),
+    "order_items": ("order_items", [], ["quantity", "list_price", "discount"],
+                    ["order_id", "item_id", "product_id", "quantity", "list_price", "discount", "extraction_date"],
+                    {"discount": "0.0"}, ["order_id", "item_id", "product_id", "quantity", "list_price"],
+                    "list_price BETWEEN 0.01 AND 100000 AND discount BETWEEN 0 AND 1 AND quantity BETWEEN 1 AND 1000"),
+    "customers": ("customers", ["first_name", "last_name", "phone", "email", "street", "city", "state", "zip_code"], [],
+                  ["customer_id", "first_name", "last_name", "phone", "email", "street", "city", "state", "zip_code"],
+                  {c: "'unknown'" for c in ["phone", "street", "city", "state", "zip_code"]},
+                  ["customer_id", "email"], "TRUE"),
+    "products": ("products", ["product_name", "list_price"], [],
+                 ["product_id", "product_name", "brand_id", "category_id", "model_year", "list_price"], {},
+                 ["product_id", "product_name", "list_price"],
+                 f"CASE WHEN regexp_full_match(trim(list_price, {_WS}), {_NUMBER}) "
+                 f"THEN TRY_CAST(trim(list_price, {_WS}) AS DOUBLE) END BETWEEN 0.01 AND 100000"),
+    "brands": ("brands", ["brand_name"], [], ["brand_id", "brand_name"], {}, ["brand_id", "brand_name"], "TRUE"),
+    "categories": ("categories", ["category_name"], [], ["category_id", "category_name"], {},
+                   ["category_id", "category_name"], "TRUE"),
+    "stores": ("stores", ["store_name", "phone", "email", "street", "city", "state", "zip_code"], [],
+               ["store_id", "store_name", "phone", "email", "street", "city", "state", "zip_code"],
+               {c: "'unknown'" for c in ["phone", "email", "zip_code"]}, ["store_id", "store_name"], "TRUE"),
+    "staffs": ("staffs", ["first_name", "last_name", "email", "phone"], [],
+               ["staff_id", "first_name", "last_name", "email", "phone", "active", "store_id", "manager_id"],
+               {"last_name": "'unknown'", "phone": "'unknown'"}, ["staff_id", "email"], "TRUE"),
+    "stocks": ("stocks", [], [], ["store_id", "product_id", "quantity"], {}, ["store_id", "product_id", "quantity"],
+               "TRUE"),
+}
+
+
+def _ledger_part(dataset: str) -> str:
+    table, texts, floats, cols, fills, critical, valid = _LEDGER_SPECS[dataset]
+
+    def raw(c: str) -> str:
+        if c in texts:
+            return _tok(c)
+        if c in floats:
+            return _nan(c)
+        return c
+
+    filled = ", ".join(f"coalesce({raw(c)}, {fills[c]}) AS {c}" if c in fills else f"{raw(c)} AS {c}" for c in cols)
+    crit = " AND ".join(f"{c} IS NOT NULL" for c in critical)
+    key = cols[0]
+    return f"""
+SELECT '{dataset}' AS dataset, CAST({key} AS BIGINT) AS record_key, 'null' AS reason
+FROM (SELECT {filled} FROM {table}) WHERE NOT ({crit})
+UNION ALL
+SELECT '{dataset}', CAST({key} AS BIGINT), 'duplicate'
+FROM (SELECT {key}, unnest(range(n - 1)) FROM (
+  SELECT *, count(*) AS n FROM (SELECT {filled} FROM {table}) WHERE {crit} GROUP BY ALL))
+UNION ALL
+SELECT '{dataset}', CAST({key} AS BIGINT), 'domain'
+FROM (SELECT DISTINCT * FROM (SELECT {filled} FROM {table}) WHERE {crit})
+WHERE NOT coalesce({valid}, false)"""
+
+
+REJECTED_ROWS_LEDGER_SQL = "\nUNION ALL\n".join(_ledger_part(d) for d in _LEDGER_SPECS)
+
 SQL_BY_QUERY = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
@@ -305,4 +375,5 @@ SQL_BY_QUERY = {
     "store_latency_stats": STORE_LATENCY_STATS_SQL,
     "repeat_customer_rate": REPEAT_CUSTOMER_RATE_SQL,
     "order_value_bands": ORDER_VALUE_BANDS_SQL,
+    "rejected_rows_ledger": REJECTED_ROWS_LEDGER_SQL,
 }
