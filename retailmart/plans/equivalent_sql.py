@@ -325,6 +325,21 @@ _LEDGER_SPECS = {
 }
 
 
+def _filled_select(dataset: str) -> str:
+    """SELECT of a raw table's rows with null markers as NULL and fills applied."""
+    table, texts, floats, cols, fills, _, _ = _LEDGER_SPECS[dataset]
+
+    def raw(c: str) -> str:
+        if c in texts:
+            return _tok(c)
+        if c in floats:
+            return _nan(c)
+        return c
+
+    filled = ", ".join(f"coalesce({raw(c)}, {fills[c]}) AS {c}" if c in fills else f"{raw(c)} AS {c}" for c in cols)
+    return f"SELECT {filled} FROM {table}"
+
+
 def _ledger_part(dataset: str) -> str:
     table, texts, floats, cols, fills, critical, valid = _LEDGER_SPECS[dataset]
 
@@ -353,6 +368,18 @@ WHERE NOT coalesce({valid}, false)"""
 
 REJECTED_ROWS_LEDGER_SQL = "\nUNION ALL\n".join(_ledger_part(d) for d in _LEDGER_SPECS)
 
+LOCAL_CUSTOMER_RATE_SQL = f"""WITH {_CLEAN_ORDERS_CTE},
+cust AS (SELECT DISTINCT * FROM ({_filled_select('customers')}) WHERE customer_id IS NOT NULL AND email IS NOT NULL),
+stor AS (SELECT DISTINCT * FROM ({_filled_select('stores')}) WHERE store_id IS NOT NULL AND store_name IS NOT NULL),
+loc AS (
+  SELECT upper(trim(c.state, {_WS})) AS cs, upper(trim(s.state, {_WS})) AS ss
+  FROM clean_orders o LEFT JOIN cust c ON o.customer_id = c.customer_id LEFT JOIN stor s ON o.store_id = s.store_id
+)
+SELECT count(*) AS rows, count(*) FILTER (WHERE cs = ss) AS local_rows,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE cs = ss) / count(*) END AS local_pct
+FROM loc
+"""
+
 SQL_BY_QUERY = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
@@ -376,4 +403,5 @@ SQL_BY_QUERY = {
     "repeat_customer_rate": REPEAT_CUSTOMER_RATE_SQL,
     "order_value_bands": ORDER_VALUE_BANDS_SQL,
     "rejected_rows_ledger": REJECTED_ROWS_LEDGER_SQL,
+    "local_customer_rate": LOCAL_CUSTOMER_RATE_SQL,
 }
