@@ -380,6 +380,43 @@ SELECT count(*) AS rows, count(*) FILTER (WHERE cs = ss) AS local_rows,
 FROM loc
 """
 
+def _counters(dataset: str) -> str:
+    """Null cells (after markers, before fills) and duplicates removed of a dataset."""
+    table, texts, floats, cols, fills, critical, _ = _LEDGER_SPECS[dataset]
+
+    def is_null(c: str) -> str:
+        if c in texts:
+            return f"({c} IS NULL OR {c} IN {_TOKENS})"
+        if c in floats:
+            return f"({c} IS NULL OR isnan({c}))"
+        return f"{c} IS NULL"
+
+    nulls = " + ".join(f"CAST({is_null(c)} AS BIGINT)" for c in cols)
+    crit = " AND ".join(f"{c} IS NOT NULL" for c in critical)
+    return f"""SELECT (SELECT sum({nulls}) FROM {table}) AS nulls,
+  (SELECT count(*) FROM ({_filled_select(dataset)}) WHERE {crit})
+  - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({_filled_select(dataset)}) WHERE {crit})) AS dups"""
+
+
+HEADLINE_KPIS_SQL = f"""WITH {_FACT_CTE},
+counters AS (
+  {" UNION ALL ".join(_counters(d) for d in _LEDGER_SPECS)}
+  UNION ALL
+  SELECT (SELECT count(*) FILTER (WHERE currency_code IS NULL) + count(*) FILTER (WHERE rate_to_usd IS NULL)
+                 + count(*) FILTER (WHERE payload_id IS NULL) FROM rates),
+         (SELECT count(*) FROM rates WHERE currency_code IS NOT NULL AND rate_to_usd IS NOT NULL)
+         - (SELECT count(*) FROM (SELECT DISTINCT * FROM rates WHERE currency_code IS NOT NULL AND rate_to_usd IS NOT NULL))
+)
+SELECT
+  (SELECT CAST(coalesce(sum(CAST(final_price_usd AS DECIMAL(18,2))), 0) AS DOUBLE) FROM fact_sales) AS total_revenue,
+  (SELECT count(DISTINCT order_id) FROM clean_orders) AS orders,
+  (SELECT count(*) FROM fact_sales) AS fact_rows,
+  (SELECT CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE coalesce(shipped_date > required_date, false)) / count(*) END
+   FROM clean_orders) AS late_pct,
+  (SELECT CAST(sum(dups) AS BIGINT) FROM counters) AS duplicates_removed,
+  (SELECT CAST(sum(nulls) AS BIGINT) FROM counters) AS null_cells
+"""
+
 SQL_BY_QUERY = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
@@ -404,4 +441,5 @@ SQL_BY_QUERY = {
     "order_value_bands": ORDER_VALUE_BANDS_SQL,
     "rejected_rows_ledger": REJECTED_ROWS_LEDGER_SQL,
     "local_customer_rate": LOCAL_CUSTOMER_RATE_SQL,
+    "headline_kpis": HEADLINE_KPIS_SQL,
 }
