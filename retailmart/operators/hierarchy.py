@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.session import checkpoint_dir, cut_lineage
+from retailmart.session import cut_lineage
 
 CHAIN_COLUMNS = ("staff_id", "depth", "top_manager_id", "dangling", "cycle")
 
@@ -25,18 +25,12 @@ def _finish(df: DataFrame, *, dangling: bool, cycle: bool) -> DataFrame:
     )
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    if checkpoint_dir(df.sparkSession) is not None:
-        return cut_lineage(df, name="chain")
-    return df
-
-
 def reporting_chains(staff: DataFrame) -> DataFrame:
     """staff_id, depth, top_manager_id, dangling, cycle for every member of
     ``staff`` (one row per staff_id, as in the staff dimension)."""
-    staff = _materialise(staff.select("staff_id", "manager_id"))
+    staff = cut_lineage(staff.select("staff_id", "manager_id"), "chain")
     edges = staff.select(F.col("staff_id").alias("_id"), F.col("manager_id").alias("_mgr"))
-    state = _materialise(staff.select(
+    state = cut_lineage(staff.select(
         "staff_id",
         F.col("staff_id").alias("cur"),
         F.col("manager_id").alias("nxt"),
@@ -51,7 +45,7 @@ def reporting_chains(staff: DataFrame) -> DataFrame:
         seen = F.array_contains(F.col("path"), F.col("nxt"))
         finished.append(_finish(step.filter(~known), dangling=True, cycle=False))
         finished.append(_finish(step.filter(known & seen), dangling=False, cycle=True))
-        advanced = _materialise(
+        advanced = cut_lineage(
             step.filter(known & ~seen).select(
                 "staff_id",
                 F.col("nxt").alias("cur"),

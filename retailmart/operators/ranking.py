@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailmart.session import checkpoint_dir, cut_lineage
+from retailmart.session import cut_lineage
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -24,18 +24,16 @@ _LOW_BITS = (1 << 33) - 1
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``name`` (int, 1..n) numbering rows in ``order``, which must be a
     total order (ties broken) for the numbering to be deterministic."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", 33))
     )
-    if checkpoint_dir(spark) is not None:
-        # Both the counts and the numbering read the same numbered rows, so
-        # the input is computed once.
-        ids = cut_lineage(ids, name="ranked")
+    # Both the counts and the numbering read the same numbered rows, so the
+    # input is computed once.
+    ids = cut_lineage(ids, "ranked")
     counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -34,7 +34,7 @@ from retailmart.operators.enrich import ENRICHED_ORDER_COLUMNS
 from retailmart.operators.rules import rules_for
 from retailmart.plans.model import CLEANED_DATASETS, POSITIONED_TABLES, RetailModel
 from retailmart.schemas import DATASET_OF_TABLE, DB_TABLES, LAKE_TABLES
-from retailmart.session import cut_lineage, remove_made
+from retailmart.session import cut_lineage, remove_cut
 from retailmart.sources import database, lake
 from retailmart.sources import rates as rate_source
 from retailmart.sources.sinks import layer_path, run_concurrently, write_table, write_tables
@@ -166,11 +166,9 @@ def clean_all(spark: SparkSession, raw: Mapping[str, DataFrame], output_root: st
         if name not in model.rules:
             model.rules[name] = rules_for(name, tuple(c for c in raw[name].columns if c != POS))
 
-    made: list[str] = []
-
     def clean_one(name: str):
         cleaning = model.cleaning(name)
-        copies = cut_lineage(cleaning.copies, _checkpoints(output_root), f"copies-{name}", made)
+        copies = cut_lineage(cleaning.copies, f"copies-{name}", _checkpoints(output_root))
         done = type(cleaning)(cleaning.rules, copies)
         write_table(done.rows(position=True), layer_path(output_root, "cleaned", name))
         return done
@@ -189,7 +187,7 @@ def clean_all(spark: SparkSession, raw: Mapping[str, DataFrame], output_root: st
         layer_path(output_root, "cleaned", "rejected_rows"): ledger,
     })
     # the grouped copies were this run's own intermediate folders
-    remove_made(spark, made)
+    remove_cut(*(d.copies for d in finished))
     return spark.read.parquet(layer_path(output_root, "cleaned", "quality_report"))
 
 

@@ -15,7 +15,7 @@ from retailmart.operators.quality import null_cell_audit as _null_cell_audit
 from retailmart.operators.quality import nulls_from_tokens
 from retailmart.plans.model import RetailModel
 from retailmart.schemas import DATASET_OF_TABLE
-from retailmart.session import checkpoint_dir, cut_lineage
+from retailmart.session import cut_lineage
 from retailmart.sources import rates as rate_source
 from retailmart.sources.tables import read_table
 
@@ -374,8 +374,7 @@ def late_delivery_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
 
     m = _model(spark, source_dir)
     features = predictor.order_features(m.clean("orders"), m.dim_order)
-    if checkpoint_dir(spark) is not None:
-        features = cut_lineage(features, name="order-features")
+    features = cut_lineage(features, "order-features")
     model = predictor.train(features)
     return predictor.score_open_orders(model, features)
 
