@@ -8,15 +8,15 @@ documents with groups of documents instead of with each other:
 2. All shingles are put in one order, the frequent ones last.  Linked documents
    must share several of the first three tenths or so of their shingles; only
    those are dealt out, and only the ones that occur twice go on.
-3. Each document is compared with the first document of each such shingle.
-   What links forms groups of similar documents.
+3. Each document is compared with a few others that have such a shingle, in
+   rounds.  What links forms groups of similar documents.
 4. The token-group matrix keeps, for each group, the union of its members'
    first shingles.  How many of them a document shares with a group bounds how
    many it can share with any member.  Groups whose bound is too low stay
    closed; a document is compared with the members of the others.
 
 Links between members of one group change nothing about who belongs together,
-so a group of thousands of near copies costs one comparison per member rather
+so a group of thousands of near copies costs a few comparisons per member rather
 than one per pair.
 
 Letters A-Z are lower-cased, ASCII white space separates words, and whole texts
@@ -45,8 +45,14 @@ PERCENT = 75
 #: Shingles whose frequency is told to all tasks (12 bytes each); the others
 #: count as rare.  Which ones are told affects speed alone, not the links.
 FREQUENT = 1 << 19
-#: Documents of a batch that must have a shingle for it to be counted.
-FREQUENT_IN_BATCH = 4
+#: Documents counted together, and how many of them must have a shingle for it
+#: to count as frequent there.
+BATCH, FREQUENT_IN_BATCH = 3000, 4
+#: Rounds of comparisons with a few documents per shingle, at most.
+ROUNDS = 4
+#: From the second round on: documents drawn for a shingle, and how many groups
+#: must have it.
+DRAWN, MANY_GROUPS = 16, 8
 #: Ids that are broadcast at most; longer lists are joined.
 BROADCAST_IDS = 1 << 22
 
@@ -70,23 +76,33 @@ def shingles(text: bytes | None) -> np.ndarray:
     return out[np.concatenate(([True], out[1:] != out[:-1]))]
 
 
-def least_shared(size: Column | np.ndarray | int):
-    """Shingles that a document of ``size`` shares with any it links to."""
-    return (size * PERCENT + 99) // 100 if not isinstance(size, Column) else F.ceil(size * PERCENT / 100)
+def early_size(size: int) -> int:
+    """How many of its first shingles a document of ``size`` shingles deals out:
+    all but the three quarters that any partner shares, and a sixteenth of
+    those besides, so that partners meet in several."""
+    shared = -(-size * PERCENT // 100)
+    return size - shared + shared // 16 + 1 if size else 0
 
 
-def shared_early(size):
-    """How many of those are among the first of both documents, if both have
-    ``size`` shingles."""
-    return least_shared(size) // 16 + 1 if not isinstance(size, Column) else F.floor(least_shared(size) / 16) + 1
+def _meetings(n: Column, other_n: Column) -> Column:
+    """In how many dealt shingles two linked documents of these sizes meet at
+    least.  They share ``PERCENT`` of their union; what a document does not deal
+    out can hide only so many of those."""
+    shared = F.ceil((n + other_n) * PERCENT / (100 + PERCENT))
+
+    def held_back(size: Column) -> Column:
+        least = F.ceil(size * PERCENT / 100)
+        return least - F.floor(least / 16) - 1
+
+    return F.greatest(F.lit(1), shared - F.greatest(held_back(n), held_back(other_n)))
 
 
 def _count_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        sets = [shingles(t) for t in b["text"]]
-        found, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64), np.zeros(0))
-        often = n >= FREQUENT_IN_BATCH
-        yield pd.DataFrame({"shingle": found[often].astype(np.int64), "n": n[often].astype(np.int64)})
+        for at in range(0, len(b), BATCH):
+            found, n = np.unique(np.concatenate([shingles(t) for t in b["text"][at:at + BATCH]]), return_counts=True)
+            often = n >= FREQUENT_IN_BATCH
+            yield pd.DataFrame({"shingle": found[often].astype(np.int64), "n": n[often].astype(np.int64)})
 
 
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +142,7 @@ def summarise(texts: DataFrame) -> DataFrame:
             for doc, text in zip(b["doc_id"], b["text"]):
                 own = shingles(text)
                 n = len(own)
-                early = n - least_shared(n) + shared_early(n)
+                early = early_size(n)
                 mixed = own * (own | np.uint64(1))
                 rows.append((doc, n, int(own.sum(dtype=np.uint64).astype(np.int64)),
                              int(np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(31)), initial=np.uint64(0)).astype(np.int64)),
@@ -137,8 +153,8 @@ def summarise(texts: DataFrame) -> DataFrame:
 
 
 def shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
-    """(shingle, doc_id, n, other, other_n): first shingles that two or more
-    ``documents`` (doc_id, n, first) have, with the smallest such document."""
+    """(shingle, doc_id, n): the first shingles that two or more ``documents``
+    (doc_id, n, first) have."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -163,28 +179,21 @@ def shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
         at = [np.frombuffer(r, np.uint32) for r in b["row"]]
         docs = np.concatenate([np.frombuffer(d, np.int64)[r] for d, r in zip(b["docs"], at)])
         sizes = np.concatenate([np.frombuffer(s, np.int64)[r] for s, r in zip(b["sizes"], at)])
-        order = np.lexsort((docs, tokens))
+        order = np.argsort(tokens, kind="stable")
         tokens, docs, sizes = tokens[order], docs[order], sizes[order]
-        new = np.concatenate(([True], tokens[1:] != tokens[:-1]))
-        start = np.flatnonzero(new)[np.cumsum(new) - 1]
-        many = np.repeat(np.diff(np.append(np.flatnonzero(new), len(tokens))) > 1, np.diff(np.append(np.flatnonzero(new), len(tokens))))
-        return pd.DataFrame({
-            "shingle": tokens.astype(np.int64), "doc_id": docs, "n": sizes, "other": docs[start], "other_n": sizes[start],
-        })[many]
+        same = tokens[1:] == tokens[:-1]
+        many = np.concatenate((same, [False])) | np.concatenate(([False], same))
+        return pd.DataFrame({"shingle": tokens.astype(np.int64), "doc_id": docs, "n": sizes})[many]
 
     dealt = documents.select("doc_id", "n", "first").mapInPandas(
         deal, "bucket long, tokens binary, row binary, docs binary, sizes binary")
-    return dealt.groupBy("bucket").applyInPandas(meet, "shingle long, doc_id long, n long, other long, other_n long")
+    return dealt.groupBy("bucket").applyInPandas(meet, "shingle long, doc_id long, n long")
 
 
 def _sizes_fit(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
 
-def _enough(a: str, b: str, shared: str) -> Column:
-    return F.col(shared) >= shared_early(F.least(a, b))
-
-
 def _told(ids: DataFrame) -> DataFrame:
     """``ids`` marked for broadcast if they are few enough."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
@@ -225,6 +234,66 @@ def similar(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return found
 
 
+def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """(doc_id, group) for the documents that ``groups`` and ``links`` join to
+    one with a smaller id."""
+    if groups is not None:
+        links = links.unionByName(groups.withColumnRenamed("group", "other"))
+    return connected_components(links, "doc_id", "other").withColumnsRenamed({"node": "doc_id", "root": "group"})
+
+
+def _between_groups(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """(shingle, doc_id, n, group) for the shingles that more than one group
+    has; those within one group have done their work."""
+    placed = shared.withColumn("group", F.col("doc_id"))
+    if groups is not None:
+        placed = shared.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+        several = placed.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b")
+        placed = placed.join(several.select("shingle"), "shingle", "left_semi")
+    return cut_lineage(placed.select("shingle", "doc_id", "n", "group"), "between-groups")
+
+
+def _with_a_few(between: DataFrame, round_: int) -> DataFrame:
+    """(doc_id, other) to compare: each document with one document of another
+    group for each shingle.  After the first round, only shingles that many
+    groups have are left to it, with ``DRAWN`` documents each."""
+    drawn = 1
+    if round_:
+        drawn = DRAWN
+        many = between.groupBy("shingle").agg(F.count_distinct("group").alias("groups")).where(F.col("groups") > MANY_GROUPS)
+        between = between.join(many, "shingle", "left_semi")
+    order = F.xxhash64(F.lit(round_), "doc_id")
+    some = between.groupBy("shingle", F.pmod(order, F.lit(drawn)).alias("draw")).agg(F.min_by(
+        F.struct(F.col("doc_id").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("met")), order,
+    ).alias("one")).select("shingle", "one.*")
+    pairs = between.join(some, "shingle").where((F.col("group") != F.col("met")) & _sizes_fit("n", "other_n"))
+    pairs = pairs.groupBy("doc_id", "other", "n", "other_n").agg(F.count(F.lit(1)).alias("shared"))
+    return cut_lineage(pairs.where(F.col("shared") >= _meetings(F.col("n"), F.col("other_n"))).select("doc_id", "other"), "pairs")
+
+
+def _with_open_groups(between: DataFrame) -> DataFrame:
+    """(doc_id, other) to compare: each document with the members of every other
+    group whose token union shares enough of its first shingles."""
+    matrix = between.groupBy("shingle", F.col("group").alias("met")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    n = F.col("n")
+    bound = between.join(matrix, "shingle").where(F.col("group") != F.col("met")).groupBy("doc_id", "n", "met").agg(
+        F.count(F.lit(1)).alias("bound"), F.min("least").alias("least"), F.max("most").alias("most"))
+    # The fewest meetings of any partner are those of the smallest or the largest that could link.
+    least, most = F.greatest("least", F.ceil(n * PERCENT / 100)), F.least("most", F.floor(n * 100 / PERCENT))
+    fewest = F.least(_meetings(n, least), _meetings(n, most)) - 1
+    opened = cut_lineage(
+        bound.where((least <= most) & (F.col("bound") >= fewest)).select("doc_id", "met"), "opened")
+    members = between.select("shingle", F.col("doc_id").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("met"))
+    pairs = (
+        between.join(opened, "doc_id").join(members, ["shingle", "met"])
+        .where(_sizes_fit("n", "other_n") & (F.col("doc_id") < F.col("other")))
+        .groupBy("doc_id", "other", "n", "other_n").agg(F.count(F.lit(1)).alias("shared"))
+    )
+    pairs = cut_lineage(pairs.where(F.col("shared") >= _meetings(F.col("n"), F.col("other_n"))).select("doc_id", "other"), "pairs")
+    remove_cut(opened)
+    return pairs
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and
     component_id, the smallest doc_id that links lead to."""
@@ -240,37 +309,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = cut_lineage(shared_shingles(one.withColumnRenamed("n_shingles", "n"), buckets), "shared-shingles")
     texts = texts.where("doc_id is not null")
 
-    first = shared.where((F.col("doc_id") != F.col("other")) & _sizes_fit("n", "other_n")).groupBy(
-        "doc_id", "other", "n", "other_n").agg(F.count(F.lit(1)).alias("shared"))
-    links = similar(texts, cut_lineage(first.where(_enough("n", "other_n", "shared")).select("doc_id", "other"), "pairs"))
-    groups = connected_components(links, "doc_id", "other").withColumnsRenamed({"node": "doc_id", "root": "group"})
-
-    # Shingles that lie in more than one group; those within one have done their work.
-    placed = shared.select("shingle", "doc_id", "n").join(groups, "doc_id", "left").withColumn(
-        "group", F.coalesce("group", "doc_id"))
-    placed = cut_lineage(placed, "placed")
-    between = placed.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("shingle")
-    placed_between = cut_lineage(placed.join(between, "shingle"), "between")
-    matrix = placed_between.groupBy("shingle", F.col("group").alias("met")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    bound = placed_between.join(matrix, "shingle").where(
-        (F.col("group") != F.col("met")) & (F.col("most") * 100 >= F.col("n") * PERCENT)
-        & (F.col("n") * 100 >= F.col("least") * PERCENT)
-    ).groupBy("doc_id", "n", "met").agg(F.count(F.lit(1)).alias("bound"))
-    opened = cut_lineage(
-        bound.where(F.col("bound") >= shared_early(F.ceil(F.col("n") * PERCENT / 100))).select("doc_id", "met"), "opened")
-    members = placed_between.select("shingle", F.col("doc_id").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("met"))
-    pairs = (
-        placed_between.join(opened, "doc_id").join(members, ["shingle", "met"])
-        .where(_sizes_fit("n", "other_n") & (F.col("doc_id") < F.col("other")))
-        .groupBy("doc_id", "other", "n", "other_n").agg(F.count(F.lit(1)).alias("shared"))
-        .where(_enough("n", "other_n", "shared")).select("doc_id", "other")
-        .join(first.select(F.col("other").alias("doc_id"), F.col("doc_id").alias("other")), ["doc_id", "other"], "left_anti")
-    )
-    more = similar(texts, cut_lineage(pairs, "pairs"))
-    if not more.isEmpty():
-        groups = connected_components(
-            groups.toDF("doc_id", "other").unionByName(more), "doc_id", "other").withColumnsRenamed({"node": "doc_id", "root": "group"})
-    remove_cut(shared, placed, placed_between, opened)
+    groups = None
+    for round_ in range(ROUNDS):
+        between = _between_groups(shared, groups)
+        compared = _with_a_few(between, round_)
+        links = similar(texts, compared)
+        groups, before = _merged(groups, links), groups
+        none = links.isEmpty()
+        remove_cut(between, compared, links, *([before] if before else []))
+        if none:
+            break
+    between = _between_groups(shared, groups)
+    links = similar(texts, _with_open_groups(between))
+    if not links.isEmpty():
+        groups = _merged(groups, links)
+    remove_cut(shared, between, links)
     classes = one.join(groups, "doc_id", "left").select(*content, F.coalesce("group", "doc_id").alias("component_id"))
     return summary.join(classes, content, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
