@@ -21,6 +21,7 @@ from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import pandas as pd
 from pyspark import TaskContext
@@ -42,9 +43,17 @@ PIECES = (
 )
 
 
-#: A letter's or digit's full stop or comma before a blank: a word of its own to
-#: the tokenizer, set apart here so that fewer distinct words remain.
-_STOPS = re.compile(rb"(?<=[a-z0-9])([,.]) ")
+#: Signs between a letter or digit and a blank: a word of their own to the
+#: tokenizer, set apart here so that fewer distinct words remain.
+_SIGNS = re.compile(rb"(?<=[a-z0-9])([!-/:-@\[-`{-~]+)(?=\s|\Z)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """How byte-level tokenizers write each byte: printable Latin-1 characters
+    as they are, all others as the characters from 256 on."""
+    kept = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in kept]
+    return {b: chr(b) for b in kept} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class _WordIds(dict):
@@ -57,10 +66,17 @@ class _WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self._encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self._letters = _byte_letters()
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        text = word.decode("utf-8", "replace")
+        if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+            # only letters, already in the tokenizer's form: nothing is left to split
+            ids = [t.id for t in self._merge(word.decode("latin-1").translate(self._letters))]
+        else:
+            ids = self._encode(text, add_special_tokens=False).ids
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = found = array("I", ids).tobytes()
@@ -77,7 +93,7 @@ def _tokenised(batches: Iterator[pd.DataFrame], path: str, end_id: int) -> Itera
     ids, end = _word_ids(path).__getitem__, array("I", [end_id]).tobytes()
     for batch in batches:
         for doc, text in zip(batch["doc_id"], batch["text"]):
-            words = _STOPS.sub(rb" \1 ", text.lower()).split() if text else []
+            words = _SIGNS.sub(rb" \1", text.lower()).split() if text else []
             yield doc, b"".join(map(ids, words)) + end
 
 

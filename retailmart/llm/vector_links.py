@@ -32,8 +32,10 @@ from retailmart.session import cut_lineage, remove_cut
 
 #: Least cosine of a link.
 THRESHOLD = 0.93
-#: Numbers of pivots to choose from; what the sample says needs fewest comparisons is taken.
+#: Numbers of pivots to choose from by what the sample says of their cost.
 PIVOTS = (4, 8, 16, 32, 64, 128, 256)
+#: Comparisons that take as long as one copy of a vector.
+COPY_COST = 500
 #: Vectors that pivots are chosen from.
 SAMPLE = 2048
 #: Vectors of either side that a task compares at a time.
@@ -51,8 +53,9 @@ def _cells(x: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray
     return home, to_border <= radius + 1e-9
 
 
-def choose_pivots(sample: np.ndarray, radius: float) -> np.ndarray:
-    """Distinct sample vectors to serve as pivots."""
+def choose_pivots(sample: np.ndarray, radius: float, rows: int, labels: int) -> np.ndarray:
+    """Distinct sample vectors to serve as pivots for ``rows`` vectors under so
+    many ``labels``: the number that costs least in comparisons and copies."""
     found = np.unique(unit_rows(sample), axis=0) if len(sample) else sample
     order = np.random.default_rng(5).permutation(len(found))
     best, least = found[order[:1]], np.inf
@@ -60,9 +63,11 @@ def choose_pivots(sample: np.ndarray, radius: float) -> np.ndarray:
         if n <= len(found) // 4:
             pivots = found[order[:n]]
             home, near = _cells(found, pivots, radius)
-            comparisons = np.bincount(home, minlength=n) @ near.sum(axis=0)
-            if comparisons < 0.9 * least:
-                best, least = pivots, comparisons
+            scale = rows / len(found)
+            comparisons = np.bincount(home, minlength=n) @ near.sum(axis=0) * scale**2 / max(labels, 1)
+            cost = comparisons + COPY_COST * near.sum() * scale
+            if cost < least:
+                best, least = pivots, cost
     return best
 
 
@@ -94,7 +99,8 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     known = vectors.where(comparable(F.col("embedding")) & F.col("label").isNotNull())
     groups = cut_lineage(
         known.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    pivots = choose_pivots(bounded_sample(groups, SAMPLE), radius)
+    size = groups.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("label").alias("labels")).first()
+    pivots = choose_pivots(bounded_sample(groups, SAMPLE), radius, size["rows"], size["labels"])
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
