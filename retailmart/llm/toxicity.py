@@ -38,7 +38,7 @@ DICTIONARY_BYTES = 1600
 #: A run marks one class if it is so many times as frequent there.
 CONTRAST = 25.0
 #: Least number of documents a run must occur in.
-MIN_DOCUMENTS = 4
+MIN_DOCUMENTS = 7
 #: Longest window in bytes; longer words are read as overlapping windows.
 WINDOW = 64
 #: Distances from 1 to this are counted apart, larger ones with it.
