@@ -127,12 +127,11 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, recall: float =
     excepted."""
     of = lambda df: df.select("vec_id", "embedding").where(comparable(F.col("embedding")))
     vectors, queries = of(vectors), of(queries)
-    sample_of = vectors
     lengths = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths:
-        sample_of = vectors.where(F.size("embedding") == lengths["n"])
-        queries = queries.where(F.size("embedding") == lengths["n"])
-    model = fit_partitions(bounded_sample(sample_of, SAMPLE), k, recall)
+    if lengths is None:
+        return queries.limit(0).selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score")
+    vectors, queries = (df.where(F.size("embedding") == lengths["n"]) for df in (vectors, queries))
+    model = fit_partitions(bounded_sample(vectors, SAMPLE), k, recall)
 
     def route(probes: int):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,7 +143,7 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, recall: float =
     kind = "vec_id long, embedding array<float>, parts array<int>"
     indexed, asked = (
         cut_lineage(df.mapInPandas(route(n), kind).select("vec_id", "embedding", F.explode("parts").alias("part")), name)
-        for df, n, name in ((sample_of, 1, "indexed"), (queries, model.probes, "queries"))
+        for df, n, name in ((vectors, 1, "indexed"), (queries, model.probes, "queries"))
     )
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:

@@ -25,9 +25,10 @@ def unit_rows(x: np.ndarray) -> np.ndarray:
 
 
 def bounded_sample(vectors: DataFrame, rows: int) -> np.ndarray:
-    """At most ``rows`` vectors, chosen by a hash of their ids, on the driver."""
-    found = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).select("embedding").toPandas()
-    return matrix(found["embedding"]) if len(found) else np.zeros((0, 1))
+    """At most ``rows`` vectors, chosen by a hash of their ids, on the driver;
+    of them, those as long as most."""
+    found = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(rows).select("embedding").toPandas()["embedding"]
+    return matrix(found[found.map(len) == found.map(len).mode()[0]]) if len(found) else np.zeros((0, 1))
 
 
 def deal_blocks(left: DataFrame, right: DataFrame, keys: list[str], rows: int) -> DataFrame:
