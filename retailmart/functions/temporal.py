@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailmart import settings
 
-_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -29,7 +29,7 @@ def epoch_seconds_to_ntz(c: str | Column, limit: int = settings.MAX_EPOCH_SECOND
     """
     c = _col(c)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.when(F.abs(c) <= F.lit(limit), epoch + F.make_dt_interval(secs=c))
+    return F.when(c.between(-limit, limit), epoch + F.make_dt_interval(secs=c))
 
 
 def floor_days_between(start: str | Column, end: str | Column) -> Column:

@@ -51,6 +51,7 @@ REPORTS = (
     "delivery_by_store", "top_customer_states", "yearly_revenue", "discount_vs_revenue",
 )
 ENRICHED_DATASETS = CLEANED_DATASETS
+_DB_DATASETS = {DATASET_OF_TABLE[t] for t in DB_TABLES}
 
 
 class StageError(RuntimeError):
@@ -137,8 +138,10 @@ def extract_raw(spark: SparkSession, sources: Sources, output_root: str, run_tim
     parts = []
     for name in catalog:
         back = spark.read.parquet(layer_path(output_root, "raw", name))
+        # an empty table has no row to take its label from
+        label = settings.DB_SOURCE_LABEL if name in _DB_DATASETS else settings.LAKE_SOURCE_LABEL
         parts.append(
-            back.groupBy("data_source").agg(F.count(F.lit(1)).alias("rows"))
+            back.agg(F.coalesce(F.max("data_source"), F.lit(label)).alias("data_source"), F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("dataset"), "data_source", "rows")
         )
     out = parts[0]
@@ -197,8 +200,8 @@ def read_cleaned_layer(spark: SparkSession, output_root: str, datasets=CLEANED_D
 
 # enrichment --------------------------------------------------------------
 
-def enrich_all(spark: SparkSession, output_root: str, currency: str = settings.TARGET_CURRENCY) -> DataFrame:
-    """Turn the cleaned layer into the enriched layer; return dataset, rows."""
+def write_enriched(spark: SparkSession, output_root: str, currency: str = settings.TARGET_CURRENCY) -> None:
+    """Turn the cleaned layer into the enriched layer."""
     cleaned = read_cleaned_layer(spark, output_root)
     model = RetailModel(stages={f"cleaned:{d}": df for d, df in cleaned.items()}, currency=currency)
     enriched = {
@@ -207,6 +210,11 @@ def enrich_all(spark: SparkSession, output_root: str, currency: str = settings.T
         "products": model.enriched_products_positioned,
     }
     write_tables({layer_path(output_root, "enriched", d): enriched.get(d, cleaned[d]) for d in ENRICHED_DATASETS})
+
+
+def enrich_all(spark: SparkSession, output_root: str, currency: str = settings.TARGET_CURRENCY) -> DataFrame:
+    """Write the enriched layer; return dataset, rows."""
+    write_enriched(spark, output_root, currency)
     return _count_layer(spark, output_root, "enriched", ENRICHED_DATASETS)
 
 
@@ -224,14 +232,18 @@ def model_from_enriched(spark: SparkSession, output_root: str, currency: str = s
 
 # star schema -------------------------------------------------------------
 
-def build_star_schema(spark: SparkSession, output_root: str, currency: str = settings.TARGET_CURRENCY) -> DataFrame:
-    """Write the seven mart tables from the enriched layer; return
-    table_name, kind, rows, columns read back from the written tables."""
-    model = model_from_enriched(spark, output_root, currency)
-    tables = model.mart_tables()
+def write_star_schema(spark: SparkSession, output_root: str, currency: str = settings.TARGET_CURRENCY) -> None:
+    """Write the seven mart tables from the enriched layer."""
+    tables = model_from_enriched(spark, output_root, currency).mart_tables()
     write_tables({layer_path(output_root, "mart", name): df for name, df in tables.items()})
+
+
+def build_star_schema(spark: SparkSession, output_root: str, currency: str = settings.TARGET_CURRENCY) -> DataFrame:
+    """Write the star schema; return table_name, kind, rows, columns read back
+    from the written tables."""
+    write_star_schema(spark, output_root, currency)
     parts = []
-    for name in tables:
+    for name in MART_KINDS:
         back = spark.read.parquet(layer_path(output_root, "mart", name))
         parts.append(
             back.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -267,13 +279,17 @@ def report_frames(mart_tables: Mapping[str, DataFrame], enriched_orders: DataFra
     }
 
 
-def run_reports(spark: SparkSession, output_root: str) -> DataFrame:
-    """Compute the eight business reports from the mart and the enriched
-    orders, write them, and return report, rows."""
+def write_reports(spark: SparkSession, output_root: str) -> None:
+    """Compute the eight business reports from the mart and the enriched orders."""
     mart_tables = read_mart(spark, output_root)
     orders = spark.read.parquet(layer_path(output_root, "enriched", "orders")).select(*ENRICHED_ORDER_COLUMNS)
     frames = report_frames(mart_tables, orders)
     write_tables({layer_path(output_root, "report", name): df for name, df in frames.items()})
+
+
+def run_reports(spark: SparkSession, output_root: str) -> DataFrame:
+    """Write the business reports; return report, rows."""
+    write_reports(spark, output_root)
     return _count_layer(spark, output_root, "report", REPORTS).withColumnRenamed("dataset", "report")
 
 
@@ -295,9 +311,9 @@ def run_etl(spark: SparkSession, sources: Sources, output_root: str, run_time: d
 
     stages = [
         ("extract and clean", clean),
-        ("enrich", lambda: enrich_all(spark, output_root, currency)),
-        ("model", lambda: build_star_schema(spark, output_root, currency)),
-        ("report", lambda: run_reports(spark, output_root)),
+        ("enrich", lambda: write_enriched(spark, output_root, currency)),
+        ("model", lambda: write_star_schema(spark, output_root, currency)),
+        ("report", lambda: write_reports(spark, output_root)),
     ]
     for name, run in stages:
         try:

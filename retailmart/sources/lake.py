@@ -11,7 +11,6 @@ Spark needs to plan one reader per dataset.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,6 @@ from retailmart.sources.files import read_csv_file, read_json_records
 from retailmart.sources.tables import POS, parquet_position, split_position
 
 FORMATS = ("parquet", "json", "csv")  # precedence, highest first
-_PRECEDENCE = {fmt: i for i, fmt in enumerate(FORMATS)}
 
 
 class NoLakeFilesError(FileNotFoundError):
@@ -37,52 +35,34 @@ class LakeDataset:
     paths: tuple[str, ...]
 
 
-def _unit_of(path: str, root: str) -> tuple[str, str] | None:
-    """(unit path, format) of a listed file: the first path component below
-    the root that carries a known extension."""
-    rel = path[len(root):].lstrip("/") if path.startswith(root) else path
-    parts = rel.split("/")
-    for i, part in enumerate(parts):
-        stem, ext = os.path.splitext(part)
-        fmt = ext.lstrip(".").lower()
-        if fmt in _PRECEDENCE and stem and not stem.startswith(("_", ".")):
-            return root.rstrip("/") + "/" + "/".join(parts[: i + 1]), fmt
-    return None
+#: The first part of a path below the root that ends in a known extension; its
+#: stem names the dataset.  Hidden files and folders are none.
+_UNIT = r"(?i)^((?:[^/]+/)*?([^/_.][^/]*)\.(parquet|json|csv))(?:/|$)"
 
 
 def list_lake(spark: SparkSession, root: str) -> list[LakeDataset]:
-    """Datasets of the lake at ``root``, one per stem, by format precedence."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path")
+    """Datasets of the lake at ``root``, one per stem, by format precedence.
+
+    Only the distinct dataset locations reach the driver, not every file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    base = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/") + "/"
+    below = F.substring("path", len(base) + 1, 1 << 20)
+    units = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        .where(F.startswith("path", F.lit(base)))
+        .select(*[F.regexp_extract(below, _UNIT, i).alias(n) for i, n in ((1, "unit"), (2, "stem"), (3, "format"))])
+        .where("unit <> ''").distinct().collect()
     )
-    qualified = _qualified_root(listing, root)
-    units: dict[str, dict[str, set[str]]] = {}
-    for (path,) in listing.toLocalIterator():
-        found = _unit_of(path, qualified)
-        if found is None:
-            continue
-        unit, fmt = found
-        stem = os.path.splitext(os.path.basename(unit))[0]
-        units.setdefault(stem, {}).setdefault(fmt, set()).add(unit)
     if not units:
         raise NoLakeFilesError(f"no CSV, JSON or Parquet file under {root}")
     out = []
-    for stem, by_fmt in sorted(units.items()):
-        fmt = min(by_fmt, key=_PRECEDENCE.__getitem__)
-        out.append(LakeDataset(stem, fmt, tuple(sorted(by_fmt[fmt]))))
+    for stem in sorted({u["stem"] for u in units}):
+        own = [(u["format"].lower(), base + u["unit"]) for u in units if u["stem"] == stem]
+        fmt = min((f for f, _ in own), key=FORMATS.index)
+        out.append(LakeDataset(stem, fmt, tuple(sorted(p for f, p in own if f == fmt))))
     return out
 
 
-def _qualified_root(listing: DataFrame, root: str) -> str:
-    """The root as the listing spells it (with its file system scheme)."""
-    if "://" in root or root.startswith("file:"):
-        return root.rstrip("/")
-    return "file:" + os.path.abspath(root).rstrip("/")
-
-
 def read_lake_dataset(spark: SparkSession, ds: LakeDataset, *, position: bool = False) -> DataFrame:
     """Read one discovered dataset with its declared schema when known; with
     ``position``, add ``_pos`` (file path, then place in the file)."""

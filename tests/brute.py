@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 
 TOKENS = {"", "NULL", "null", "None", "none", "N/A", "n/a"}
-ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$")
+ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\Z")
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 LABELS = {1: "Pending", 2: "Processing", 3: "Rejected", 4: "Completed"}
 

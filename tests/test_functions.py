@@ -94,3 +94,17 @@ def test_floor_days_between(spark):
     df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
     got = [r[0] for r in df.select(floor_days_between("a", "b")).collect()]
     assert got == [0, -1, 3, None]
+
+
+def test_date_text_with_a_trailing_line_break_is_null(spark):
+    from retailmart.functions.temporal import parse_timestamp_text
+
+    rows = spark.createDataFrame([("2019-01-01",), ("2019-01-01\n",), ("2019-01-01 10:00:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_timestamp_text("t")).collect()] == [False, True, True]
+
+
+def test_smallest_epoch_is_null(spark):
+    from retailmart.functions.temporal import epoch_seconds_to_ntz
+
+    rows = spark.createDataFrame([(-(2**63),), (2**63 - 1,), (0,)], "s long")
+    assert [r[0] is None for r in rows.select(epoch_seconds_to_ntz("s")).collect()] == [True, True, False]

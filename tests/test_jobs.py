@@ -91,3 +91,28 @@ def test_etl_over_a_discovered_lake(spark, sf001, tmp_path):
     catalog = jobs.extract_catalog(spark, jobs.Sources(sf001, lake_root=str(lake_root)), RUN_TIME)
     assert catalog["customers"].select("data_source").distinct().collect()[0][0] == "DeltaLake"
     assert catalog["orders"].select("data_source").distinct().collect()[0][0] == "SQLite/DB_Tables"
+
+
+def test_raw_summary_lists_empty_datasets(spark, sf001, scratch):
+    import datetime as dt
+    import os
+
+    from retailmart.plans import jobs
+
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    for name in os.listdir(sf001):
+        os.symlink(os.path.join(sf001, name), os.path.join(tables, name))
+    os.unlink(os.path.join(tables, "stocks.parquet"))
+    spark.read.parquet(os.path.join(sf001, "stocks.parquet")).limit(0).write.parquet(os.path.join(tables, "stocks.parquet"))
+    found = jobs.extract_raw(spark, jobs.Sources(tables), os.path.join(scratch, "out"), dt.datetime(2020, 1, 1)).collect()
+    assert len(found) == 10
+    assert [(r.data_source, r.rows) for r in found if r.dataset == "stocks"] == [("DeltaLake", 0)]
+
+
+def test_jobs_leave_the_session_as_it_is(spark, sf001, scratch):
+    from retailmart.plans import queries
+
+    before = spark.sparkContext.getCheckpointDir()
+    queries.staff_reporting_chain(spark, sf001).count()
+    assert spark.sparkContext.getCheckpointDir() == before

@@ -98,3 +98,11 @@ def test_positions_follow_file_order(spark, sf001):
     df = read_table(spark, sf001, "customers", position=True)
     rows = df.select(F.col("_pos.row").alias("row")).collect()
     assert sorted(r.row for r in rows) == list(range(len(rows)))
+
+
+def test_lake_root_with_a_scheme(spark, scratch):
+    rows = spark.range(3)
+    rows.write.parquet(f"{scratch}/a/b/things.parquet")
+    rows.write.csv(f"{scratch}/a/things.csv", header=True)
+    for root in (scratch, f"file:{scratch}", f"file://{scratch}/"):
+        assert [tuple(r) for r in lake.discovery_summary(spark, root).collect()] == [("things", "parquet", 3)]
