@@ -387,3 +387,10 @@ def repeat_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_value_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and revenue per month and order-value band."""
     return reports.order_value_bands(_model(spark, source_dir).fact_sales)
+
+
+def linked_customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer accounts joined by shared email addresses or phone numbers."""
+    from retailmart.operators.accounts import linked_accounts
+
+    return linked_accounts(clean_customers(spark, source_dir))
