@@ -13,7 +13,8 @@ documents with groups of documents instead of with each other:
 4. The token-group matrix keeps, for each group, the union of its members'
    first shingles.  How many of them a document shares with a group bounds how
    many it can share with any member.  Groups whose bound is too low stay
-   closed; a document is compared with the members of the others.
+   closed; a document is compared with the members of the others that also open
+   its own.
 
 Links between members of one group change nothing about who belongs together,
 so a group of thousands of near copies costs a few comparisons per member rather
@@ -272,24 +273,23 @@ def _with_a_few(between: DataFrame, round_: int) -> DataFrame:
 
 
 def _with_open_groups(between: DataFrame) -> DataFrame:
-    """(doc_id, other) to compare: each document with the members of every other
-    group whose token union shares enough of its first shingles."""
+    """(doc_id, other) to compare: each document with those members of another
+    group that share enough of their first shingles with its own group's token
+    union, if it does so with theirs."""
     matrix = between.groupBy("shingle", F.col("group").alias("met")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
     n = F.col("n")
-    bound = between.join(matrix, "shingle").where(F.col("group") != F.col("met")).groupBy("doc_id", "n", "met").agg(
+    bound = between.join(matrix, "shingle").where(F.col("group") != F.col("met")).groupBy(
+        "doc_id", "n", "group", "met").agg(
         F.count(F.lit(1)).alias("bound"), F.min("least").alias("least"), F.max("most").alias("most"))
     # The fewest meetings of any partner are those of the smallest or the largest that could link.
     least, most = F.greatest("least", F.ceil(n * PERCENT / 100)), F.least("most", F.floor(n * 100 / PERCENT))
     fewest = F.least(_meetings(n, least), _meetings(n, most)) - 1
     opened = cut_lineage(
-        bound.where((least <= most) & (F.col("bound") >= fewest)).select("doc_id", "met"), "opened")
-    members = between.select("shingle", F.col("doc_id").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("met"))
-    pairs = (
-        between.join(opened, "doc_id").join(members, ["shingle", "met"])
-        .where(_sizes_fit("n", "other_n") & (F.col("doc_id") < F.col("other")))
-        .groupBy("doc_id", "other", "n", "other_n").agg(F.count(F.lit(1)).alias("shared"))
-    )
-    pairs = cut_lineage(pairs.where(F.col("shared") >= _meetings(F.col("n"), F.col("other_n"))).select("doc_id", "other"), "pairs")
+        bound.where((least <= most) & (F.col("bound") >= fewest)).select("doc_id", "n", "group", "met"), "opened")
+    # Linked documents open each other's groups.
+    back = opened.toDF("other", "other_n", "met", "group")
+    pairs = opened.join(back, ["group", "met"]).where(_sizes_fit("n", "other_n") & (F.col("doc_id") < F.col("other")))
+    pairs = cut_lineage(pairs.select("doc_id", "other"), "pairs")
     remove_cut(opened)
     return pairs
 
