@@ -8,17 +8,17 @@ documents with groups of documents instead of with each other:
 2. All shingles are put in one order, the frequent ones last.  Linked documents
    must share several of the first three tenths or so of their shingles; only
    those are dealt out, and only the ones that occur twice go on.
-3. Each document is compared with a few others that have such a shingle, in
-   rounds.  What links forms groups of similar documents.
-4. The token-group matrix keeps, for each group, the union of its members'
-   first shingles.  How many of them a document shares with a group bounds how
-   many it can share with any member.  Groups whose bound is too low stay
-   closed; a document is compared with the members of the others that also open
-   its own.
-
-Links between members of one group change nothing about who belongs together,
-so a group of thousands of near copies costs a few comparisons per member rather
-than one per pair.
+3. Each document is compared with one other that has such a shingle, in rounds.
+   What links becomes a class; shingles within one class have done their work.
+4. Documents that have the same most common shingle left form a group.  The
+   token-group matrix keeps the union of each group's first shingles.  How many
+   of them a document shares with a group bounds how many it can share with any
+   member.  Groups whose bound is too low stay closed to it.
+5. The members of a group and the documents that open it are compared in blocks
+   of bounded size.  A document that is known to belong to a class is not
+   compared again, and a block returns only links that hold classes together,
+   so neither a group of thousands of near copies nor one of thousands that just
+   miss the threshold turns into a row per pair.
 
 Letters A-Z are lower-cased, ASCII white space separates words, and whole texts
 are read.  A shorter text is one shingle; a text without words, or NULL, links
@@ -49,11 +49,10 @@ FREQUENT = 1 << 19
 #: Documents counted together, and how many of them must have a shingle for it
 #: to count as frequent there.
 BATCH, FREQUENT_IN_BATCH = 3000, 4
-#: Rounds of comparisons with a few documents per shingle, at most.
-ROUNDS = 4
-#: From the second round on: documents drawn for a shingle, and how many groups
-#: must have it.
-DRAWN, MANY_GROUPS = 16, 8
+#: Rounds of comparisons with one document per shingle, at most.
+ROUNDS = 2
+#: Shingles that a block of documents has, about.
+BLOCK = 1 << 17
 #: Ids that are broadcast at most; longer lists are joined.
 BROADCAST_IDS = 1 << 22
 
@@ -98,6 +97,16 @@ def _meetings(n: Column, other_n: Column) -> Column:
     return F.greatest(F.lit(1), shared - F.greatest(held_back(n), held_back(other_n)))
 
 
+def _fewest_meetings(n: Column, least: Column | None = None, most: Column | None = None) -> Column:
+    """At most the meetings of a document with any partner of ``least`` to
+    ``most`` shingles: those of the smallest or the largest that could link."""
+    smallest, largest = F.ceil(n * PERCENT / 100), F.floor(n * 100 / PERCENT)
+    smallest = smallest if least is None else F.greatest(least, smallest)
+    largest = largest if most is None else F.least(most, largest)
+    fewest = F.least(_meetings(n, smallest), _meetings(n, largest)) - 1
+    return F.when(smallest <= largest, fewest)
+
+
 def _count_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         for at in range(0, len(b), BATCH):
@@ -254,17 +263,11 @@ def _between_groups(shared: DataFrame, groups: DataFrame | None) -> DataFrame:
     return cut_lineage(placed.select("shingle", "doc_id", "n", "group"), "between-groups")
 
 
-def _with_a_few(between: DataFrame, round_: int) -> DataFrame:
+def _with_one_each(between: DataFrame, round_: int) -> DataFrame:
     """(doc_id, other) to compare: each document with one document of another
-    group for each shingle.  After the first round, only shingles that many
-    groups have are left to it, with ``DRAWN`` documents each."""
-    drawn = 1
-    if round_:
-        drawn = DRAWN
-        many = between.groupBy("shingle").agg(F.count_distinct("group").alias("groups")).where(F.col("groups") > MANY_GROUPS)
-        between = between.join(many, "shingle", "left_semi")
+    class for each shingle."""
     order = F.xxhash64(F.lit(round_), "doc_id")
-    some = between.groupBy("shingle", F.pmod(order, F.lit(drawn)).alias("draw")).agg(F.min_by(
+    some = between.groupBy("shingle").agg(F.min_by(
         F.struct(F.col("doc_id").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("met")), order,
     ).alias("one")).select("shingle", "one.*")
     pairs = between.join(some, "shingle").where((F.col("group") != F.col("met")) & _sizes_fit("n", "other_n"))
@@ -272,26 +275,73 @@ def _with_a_few(between: DataFrame, round_: int) -> DataFrame:
     return cut_lineage(pairs.where(F.col("shared") >= _meetings(F.col("n"), F.col("other_n"))).select("doc_id", "other"), "pairs")
 
 
-def _with_open_groups(between: DataFrame) -> DataFrame:
-    """(doc_id, other) to compare: each document with those members of another
-    group that share enough of their first shingles with its own group's token
-    union, if it does so with theirs."""
-    matrix = between.groupBy("shingle", F.col("group").alias("met")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    n = F.col("n")
-    bound = between.join(matrix, "shingle").where(F.col("group") != F.col("met")).groupBy(
+def _opened_groups(between: DataFrame) -> DataFrame:
+    """(home, doc_id, n, group): the members of each token group, and the
+    documents of later groups that share enough of their first shingles with its
+    token union to link with a member."""
+    common = between.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"))
+    homes = between.join(common, "shingle").groupBy("doc_id", "n", "group").agg(
+        F.max_by("shingle", F.struct("documents", "shingle")).alias("home"), F.count(F.lit(1)).alias("left"))
+    # The others have too few shingles left to link with any other class.
+    homes = cut_lineage(homes.where(F.col("left") >= _fewest_meetings(F.col("n"))).drop("left"), "homes")
+    placed = cut_lineage(between.select("shingle", "doc_id").join(homes, "doc_id"), "placed")
+    matrix = placed.groupBy("shingle", F.col("home").alias("met")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    bound = placed.join(matrix, (placed["shingle"] == matrix["shingle"]) & (F.col("met") < F.col("home"))).groupBy(
         "doc_id", "n", "group", "met").agg(
         F.count(F.lit(1)).alias("bound"), F.min("least").alias("least"), F.max("most").alias("most"))
-    # The fewest meetings of any partner are those of the smallest or the largest that could link.
-    least, most = F.greatest("least", F.ceil(n * PERCENT / 100)), F.least("most", F.floor(n * 100 / PERCENT))
-    fewest = F.least(_meetings(n, least), _meetings(n, most)) - 1
-    opened = cut_lineage(
-        bound.where((least <= most) & (F.col("bound") >= fewest)).select("doc_id", "n", "group", "met"), "opened")
-    # Linked documents open each other's groups.
-    back = opened.toDF("other", "other_n", "met", "group")
-    pairs = opened.join(back, ["group", "met"]).where(_sizes_fit("n", "other_n") & (F.col("doc_id") < F.col("other")))
-    pairs = cut_lineage(pairs.select("doc_id", "other"), "pairs")
-    remove_cut(opened)
-    return pairs
+    visitors = bound.where(F.col("bound") >= _fewest_meetings(F.col("n"), F.col("least"), F.col("most"))).select(
+        F.col("met").alias("home"), "doc_id", "n", "group")
+    opened = cut_lineage(homes.select("home", "doc_id", "n", "group").unionByName(visitors), "opened")
+    remove_cut(homes, placed)
+    return opened
+
+
+def _link_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Links among the documents of a block (doc_id, group, text) that join all
+    those that links or common classes lead to."""
+    ids, classes = block["doc_id"].to_numpy(), block["group"].to_numpy()
+    sets = [shingles(t) for t in block["text"]]
+    sizes = np.array([len(s) for s in sets])
+    tokens = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+    own = np.zeros(tokens.max() + 1, np.uint8)
+    waiting, links = np.ones(len(ids), bool), []
+    for first in range(len(ids)):
+        if not waiting[first]:
+            continue
+        reached = list(np.flatnonzero(waiting & (classes == classes[first])))
+        waiting[reached] = False
+        while reached and waiting.any():
+            at = reached.pop()
+            mine = tokens[starts[at]:starts[at] + sizes[at]]
+            own[mine] = 1
+            shared = np.add.reduceat(own[tokens], starts, dtype=np.int64)
+            own[mine] = 0
+            for other in np.flatnonzero(waiting & (100 * shared >= PERCENT * (sizes + sizes[at] - shared))):
+                links.append((ids[at], ids[other]))
+                more = np.flatnonzero(waiting & (classes == classes[other]))
+                waiting[more] = False
+                reached.extend(more)
+    return pd.DataFrame(links, columns=["doc_id", "other"], dtype=np.int64)
+
+
+def _links_in_groups(texts: DataFrame, opened: DataFrame) -> DataFrame:
+    """(doc_id, other): links between the classes that meet in a group."""
+    blocks = opened.groupBy("home").agg(
+        F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.min("group").alias("a"), F.max("group").alias("b"))
+    # Every two blocks of a group meet once, in the task (lower, upper).
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("_other")
+    dealt = (
+        opened.join(blocks.where("a < b").select("home", "blocks"), "home")
+        .select("home", "doc_id", "group", own.alias("_own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("_other"))
+        .select("home", "doc_id", "group", F.least("_own", other).alias("lower"), F.greatest("_own", other).alias("upper"))
+    )
+    dealt = cut_lineage(dealt, "dealt")
+    known = texts.join(_told(dealt.select("doc_id").distinct()), "doc_id", "left_semi")
+    found = dealt.join(known, "doc_id").groupBy("home", "lower", "upper").applyInPandas(_link_block, "doc_id long, other long")
+    found = cut_lineage(found, "group-links")
+    remove_cut(dealt)
+    return found
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -312,7 +362,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = None
     for round_ in range(ROUNDS):
         between = _between_groups(shared, groups)
-        compared = _with_a_few(between, round_)
+        compared = _with_one_each(between, round_)
         links = similar(texts, compared)
         groups, before = _merged(groups, links), groups
         none = links.isEmpty()
@@ -320,10 +370,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if none:
             break
     between = _between_groups(shared, groups)
-    links = similar(texts, _with_open_groups(between))
+    opened = _opened_groups(between)
+    links = _links_in_groups(texts, opened)
     if not links.isEmpty():
         groups = _merged(groups, links)
-    remove_cut(shared, between, links)
+    remove_cut(shared, between, opened, links)
     classes = one.join(groups, "doc_id", "left").select(*content, F.coalesce("group", "doc_id").alias("component_id"))
     return summary.join(classes, content, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
