@@ -316,9 +316,8 @@ def customer_revenue_top(fact: DataFrame, dim_customer: DataFrame, k: int = 100)
     )
     top = top_k(per_customer, [F.col("revenue").desc(), F.col("customer_id").asc()], k)
     names = dim_customer.select("customer_id", "full_name")
-    # The left side is at most k rows, a proven bound, so it is broadcast.
     return (
-        F.broadcast(top).join(names, "customer_id", "left")
+        top.join(names, "customer_id", "left")
         .select("rank", "customer_id", "full_name", "revenue", "orders")
         .orderBy("rank")
     )
@@ -439,15 +438,17 @@ def approx_monthly_active_customers(fact: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
-def approx_product_buyers(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_product_buyers(fact: DataFrame, log_registers: int = 14) -> DataFrame:
     """Distinct buyers per product, estimated with mergeable sketches: a
-    product holding a large share of all lines costs one sketch per task."""
+    product holding a large share of all lines costs one sketch per task, and
+    the sketch of a product with few buyers stays small.  The standard error is
+    below 1% with 2^14 registers."""
     return (
         fact.filter(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_registers)).cast("double").alias("buyers"),
         )
         .orderBy("product_id")
     )
