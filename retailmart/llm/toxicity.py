@@ -4,9 +4,11 @@ Two zstandard dictionaries are trained from labelled documents: one holds the
 character runs that mark toxic text, the other those that mark ordinary text.
 A window of text that the toxic dictionary shortens more than the ordinary one
 speaks for toxicity, and the difference of the two compressed lengths is its
-distance.  Windows are whole words set between the same known context, so
-that a distance depends on the word alone and is computed once per distinct
-word.  How many windows of a document reach each distance decides its score,
+distance.  Only windows that hold a whole run of the toxic dictionary have one:
+shorter shared pieces are chance, most of all in languages with long words.
+Windows are whole words set between the same known context, so that a distance
+depends on the word alone and is computed once per distinct word.  ASCII
+punctuation separates words.  How many windows of a document reach each distance decides its score,
 through thresholds calibrated on labelled documents that the dictionaries have
 not seen.
 
@@ -31,27 +33,33 @@ from pyspark.sql import functions as F
 
 from retailmart.llm.labelled import labelled_sample
 
-#: Length of the character runs that dictionaries are made of, in bytes.
-RUN = 6
+#: Length of the character runs that dictionaries are made of, in bytes.  This
+#: and the two thresholds below had the least calibration loss on labelled rows
+#: of four languages; shorter runs of toxic words are common inside ordinary
+#: words of languages that build long ones.
+RUN = 9
 #: Bytes of each dictionary's own part.
 DICTIONARY_BYTES = 1600
 #: A run marks one class if it is so many times as frequent there.
 CONTRAST = 25.0
 #: Least number of documents a run must occur in.
-MIN_DOCUMENTS = 7
+MIN_DOCUMENTS = 3
 #: Longest window in bytes; longer words are read as overlapping windows.
 WINDOW = 64
-#: Distances from 1 to this are counted apart, larger ones with it.
+#: Distances from 1 to this are told apart, larger ones count as this.
 DISTANCES = 8
 #: Distinct words whose distance a Python worker remembers.
 REMEMBERED = 1_000_000
 
+_SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
+_TO_BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """``toxic`` and ``ordinary``: dictionary contents; ``context``: the known
     text around each window; ``weights``: of the bias and of the number of
-    windows at each distance."""
+    windows that reach each distance."""
 
     toxic: bytes
     ordinary: bytes
@@ -60,7 +68,7 @@ class ToxicityModel:
 
 
 def _words(text: bytes | None) -> list[bytes]:
-    return text.lower().split() if text else []
+    return text.lower().translate(_TO_BLANKS).split() if text else []
 
 
 def _runs(word: bytes) -> Iterator[bytes]:
@@ -118,7 +126,7 @@ class _Distances(dict):
             window_log=15, chain_log=12, hash_log=13, search_log=5, min_match=5, target_length=64,
             strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_checksum=False, write_dict_id=False,
         )
-        self._context = model.context
+        self._context, self._toxic = model.context, model.toxic
         self._lengths = []
         for own in (model.ordinary, model.toxic):
             dictionary = zstandard.ZstdCompressionDict(own + model.context, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -126,6 +134,8 @@ class _Distances(dict):
             self._lengths.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress)
 
     def _distance(self, window: bytes) -> int:
+        if not any(run in self._toxic for run in _runs(window)):
+            return 0
         framed = self._context + b" " + window + b" " + self._context[:24]
         ordinary, toxic = self._lengths
         return len(ordinary(framed)) - len(toxic(framed))
@@ -145,7 +155,7 @@ def _distances(model: ToxicityModel) -> _Distances:
 
 
 def _evidence(texts: pd.Series, model: ToxicityModel) -> np.ndarray:
-    """Per text: 1, then log(1 + windows) at each distance from 1 up."""
+    """Per text: 1, then log(1 + windows that reach it) for each distance from 1 up."""
     distance = _distances(model).__getitem__
     out = np.zeros((len(texts), DISTANCES + 1))
     out[:, 0] = 1
@@ -153,7 +163,7 @@ def _evidence(texts: pd.Series, model: ToxicityModel) -> np.ndarray:
         for d, n in Counter(map(distance, _words(text))).items():
             if d > 0:
                 row[min(d, DISTANCES)] += n
-    out[:, 1:] = np.log1p(out[:, 1:])
+    out[:, 1:] = np.log1p(out[:, :0:-1].cumsum(axis=1)[:, ::-1])
     return out
 
 

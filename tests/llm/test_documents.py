@@ -171,12 +171,14 @@ def test_classifiers_on_held_out_documents(spark, data_root, odd_documents, oper
     labels = spark.read.parquet(os.path.join(data_root, "sf0.1", "labels.parquet"))
     model = operator.fit(docs, labels, in_fold(*fold))
     held = [r.doc_id for r in labels.collect() if zlib.crc32(str(r.doc_id).encode()) % fold[0] == fold[1]]
-    # the other languages have about a dozen labelled toxic documents each, too few to learn from
-    truth = labels.where(F.col("doc_id").isin(held)).join(docs.where("lang = 'en'").select("doc_id"), "doc_id")
-    rows = operator.score(docs, model, "score").join(truth, "doc_id").select("score", label).collect()
+    truth = labels.where(F.col("doc_id").isin(held))
+    rows = operator.score(docs, model, "score").join(truth, "doc_id").select("score", "lang", label).collect()
     right = [(r.score >= 0.5) == r[label] for r in rows]
-    of_class = lambda c: np.mean([ok for ok, r in zip(right, rows) if r[label] == c])
-    assert of_class(0) > 0.98 and of_class(1) > 0.8
+    of_class = lambda c, *langs: np.mean([ok for ok, r in zip(right, rows) if r[label] == c and r.lang in langs])
+    others = ("de", "es", "fr")
+    for langs in (("en",), ("en", *others)):
+        assert of_class(0, *langs) > 0.98 and of_class(1, *langs) > 0.8
+    assert of_class(1, *others) > 0.7 and all(of_class(1, lang) > 0 for lang in others)
     odd = operator.score(odd_documents, model, "size")
     assert odd.columns == odd_documents.columns
     scores = odd.collect()
