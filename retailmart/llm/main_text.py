@@ -9,7 +9,11 @@ notices, adverts, forms, scripts, styles, comments) become stretches of empty
 lines, so that they force a dive.  Where a page marks its article, text outside
 counts as empty too and any text inside is a surge; elsewhere a surge needs as
 much text as a short paragraph has, or the most that the page offers, and text
-inside links does not count.
+inside links does not count.  Shorter text, such as a heading, is kept too if
+only furniture stands between it and kept text.
+
+End tags that HTML lets a page leave out are supplied where the next tag ends
+the element.
 
 Whole pages are read.  A NULL or empty page, or one with only furniture, gives
 the empty string.
@@ -52,6 +56,25 @@ _INLINE = {
     "time", "tt", "u", "var", "wbr",
 }
 _ARTICLE = {"article", "main"}
+_CELLS = {"td", "th"}
+_ROW_GROUPS = {"thead", "tbody", "tfoot"}
+#: Elements that may stand between a list item and the next tag that ends it.
+_IN_ITEM = _INLINE | {"address", "div", "p"}
+#: Elements whose end tag may be left out -> the start tags that end them.
+_ENDED_BY = {
+    frozenset({"p"}): {
+        "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+        "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr",
+        "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul",
+    },
+    frozenset({"li"}): {"li"}, frozenset({"dd", "dt"}): {"dd", "dt"},
+    frozenset({"option"}): {"option", "optgroup"}, frozenset({"optgroup"}): {"optgroup"},
+    frozenset(_CELLS): _CELLS | {"tr"} | _ROW_GROUPS, frozenset({"tr"}): {"tr"} | _ROW_GROUPS, frozenset(_ROW_GROUPS): _ROW_GROUPS,
+}
+#: Start tag -> the groups of elements that it ends.
+_ENDS = {tag: [e for e, by in _ENDED_BY.items() if tag in by] for tag in set().union(*_ENDED_BY.values())}
+#: Elements that keep a tag inside from ending what is open around them.
+_SCOPES = {"button", "caption", "table", "select"}
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -63,6 +86,22 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         _FURNITURE_NAMES.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
 
 
+def _ended(tag: str, open_tags: list[str]) -> int:
+    """How many of ``open_tags`` are left when ``tag`` starts."""
+    left = len(open_tags)
+    for ended in _ENDS.get(tag, ()):
+        if ended.isdisjoint(open_tags):
+            continue
+        for i in range(left - 1, -1, -1):
+            if open_tags[i] in ended:
+                left = i
+                break
+            if open_tags[i] in _SCOPES or "p" in ended and open_tags[i] in _CELLS or (
+                    ended & {"li", "dd"} and open_tags[i] not in _IN_ITEM):
+                break
+    return left
+
+
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """(text, length outside links, whether inside the article) of each block in
     page order; furniture is ``LINES`` empty lines."""
@@ -73,6 +112,15 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     furniture = 0  # depth of the outermost furniture element, 0 outside
     links = articles = 0
 
+    def close_to(left: int) -> None:
+        nonlocal links, articles, furniture
+        while len(open_tags) > left:
+            closed = open_tags.pop()
+            links -= closed == "a"
+            articles -= closed in _ARTICLE
+        if left < furniture:
+            furniture = 0
+
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
@@ -93,17 +141,10 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if tag not in _INLINE and not furniture:
             end_line()
         if match[1]:
-            if tag not in open_tags:
-                continue
-            while True:
-                closed = open_tags.pop()
-                links -= closed == "a"
-                articles -= closed in _ARTICLE
-                if len(open_tags) < furniture:
-                    furniture = 0
-                if closed == tag:
-                    break
+            if tag in open_tags:
+                close_to(len(open_tags) - 1 - open_tags[::-1].index(tag))
             continue
+        close_to(_ended(tag, open_tags))
         if tag in _RAW:
             close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)
@@ -131,27 +172,21 @@ def main_text(page: str | None) -> str:
     lengths = [(len(text) if inside else 0) if marked else plain for text, plain, inside in lines]
     windows = [sum(lengths[i:i + LINES]) for i in range(len(lengths))]
     surge = 1 if marked else max(1, min(SURGE, max(windows, default=0)))
-    kept: list[str] = []
-    run: list[int] = []  # lines since the last window without text
-    peak = 0
-
-    def end_run() -> None:
-        nonlocal peak
-        if peak >= surge:
-            while run and not lengths[run[-1]]:
-                run.pop()
-            kept.extend(lines[i][0] for i in run if lines[i][0] and (lines[i][2] or not marked))
-        run.clear()
-        peak = 0
-
-    for i, (length, window) in enumerate(zip(lengths, windows)):
-        if length or run:
-            run.append(i)
-            peak = max(peak, window)
-        if not window:
-            end_run()
-    end_run()
-    return " ".join(kept)
+    runs: list[list[int]] = []  # first and last line, with text in every window between
+    for i, length in enumerate(lengths):
+        if length and runs and i - runs[-1][1] <= LINES:
+            runs[-1][1] = i
+        elif length:
+            runs.append([i, i])
+    kept = [max(windows[first:last + 1]) >= surge for first, last in runs]
+    joined = [not any(text for text, _, _ in lines[a[1] + 1:b[0]]) for a, b in zip(runs, runs[1:])]
+    for i, near in enumerate(joined):
+        kept[i + 1] |= near and kept[i]
+    for i in reversed(range(len(joined))):
+        kept[i] |= joined[i] and kept[i + 1]
+    return " ".join(
+        text for (first, last), keep in zip(runs, kept) if keep
+        for text, _, inside in lines[first:last + 1] if text and (inside or not marked))
 
 
 def extract_main_text(pages: DataFrame, name: str = "text") -> DataFrame:

@@ -22,6 +22,13 @@ VECTOR = "vec_id long, embedding array<float>, label int"
      "<div><a href=/y>More</a></div>", ("Long text. " * 20) + "End."),
     ("<p>Only a line</p>", "Only a line"), ("plain text, no tags", "plain text, no tags"),
     ("<article><p>Never closed <a href='x", "Never closed <a href='x"),
+    ("<article><p class='ad'>Ad<p>Text<p>More</article>", "Text More"),
+    ("<article><ul><li class=ad>Ad<ul><li>Inner</ul>ad<li>One</ul><dl><dt class=ad>Ad<dd>Two</dl><p class=ad>Ad<div>Three</div>"
+     "<table><tr><td class=ad>Ad<table><tr><td>ad</table><td>Four<tr class=ad><td>Ad<tr><td>Five</table></article>",
+     "One Two Three Four Five"),
+    ("<h1>Title</h1><div class='share'>Share</div><p>" + "Long text. " * 20 + "</p><div class=ad>Ad</div><p>Short.</p>"
+     "<div class=ad>Ad</div><p>End.</p><ul><li><a href=/1>1</a><li><a href=/2>2</a><li><a href=/3>3</a></ul><p>Imprint</p>",
+     "Title " + "Long text. " * 20 + "Short. End."),
 ])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text
