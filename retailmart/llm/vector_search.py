@@ -9,7 +9,8 @@ the sample.
 
 Nearness is the inner product in double precision; ties go to the smaller id.
 Vectors that are NULL, zero or have NULL or non-finite components take no part,
-nor do vectors of another length than most.
+nor do vectors of another length than most.  Repeated rows count once, and of
+several vectors with one id the nearest.
 """
 
 from __future__ import annotations
@@ -105,19 +106,22 @@ def fit_partitions(sample: np.ndarray, k: int, recall: float = RECALL, seed: int
 
 
 def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
-    """The ``k`` nearest of ``rows`` for each query."""
+    """The ``k`` nearest ids of ``rows`` for each query."""
+    rows = rows.sort_values("vec_id")
     ids, x = rows["vec_id"].to_numpy(), matrix(rows["embedding"])
+    firsts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
     for at in range(0, len(queries), 512):
         own = queries["vec_id"].to_numpy()[at:at + 512]
         q = matrix(queries["embedding"].iloc[at:at + 512])
         scores = np.where(own[:, None] == ids, -np.inf, q @ x.T)
-        least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+        best = scores if len(firsts) == len(ids) else np.maximum.reduceat(scores, firsts, axis=1)
+        least = np.partition(best, -min(k, len(firsts)), axis=1)[:, -min(k, len(firsts))]
         # All that may tie with the last one are scored again, in one fixed order of summing.
         slack = 1e-9 * np.abs(np.where(np.isfinite(scores), scores, 0)).max(axis=1)
         i, j = np.nonzero((scores >= (least - slack)[:, None]) & np.isfinite(scores))
         found = pd.DataFrame({"query_id": own[i], "vec_id": ids[j], "score": (q[i] * x[j]).sum(axis=1)})
-        found = found.drop_duplicates(["query_id", "vec_id"]).sort_values(
-            ["query_id", "score", "vec_id"], ascending=[True, False, True])
+        found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).drop_duplicates(
+            ["query_id", "vec_id"])
         yield found.groupby("query_id").head(k)
 
 
@@ -125,7 +129,7 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, recall: float =
     """(query_id, rank, vec_id, score) of the ``k`` nearest rows of ``vectors``
     found for each row of ``queries`` (both vec_id, embedding), itself
     excepted."""
-    of = lambda df: df.select("vec_id", "embedding").where(comparable(F.col("embedding")))
+    of = lambda df: df.select("vec_id", "embedding").where(comparable(F.col("embedding"))).distinct()
     vectors, queries = of(vectors), of(queries)
     lengths = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if lengths is None:
@@ -154,4 +158,5 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, recall: float =
     found = deal_blocks(asked, indexed, ["part"], BLOCK).groupBy("part", "block").applyInPandas(
         compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -124,3 +124,16 @@ def test_search_among_odd_vectors(spark):
     few = vector_search.search(vectors.where("vec_id in (1, 932)"), vectors.where("vec_id < 4 or vec_id > 931"), 20).collect()
     assert sorted(r.vec_id for r in few) == [0, 2, 3]
     assert vector_search.search(vectors, vectors.limit(0), 20).count() == 0
+
+
+def test_search_among_repeated_vectors(spark):
+    """Every row three times, and ids with a second vector further off."""
+    vectors, _ = vectors_for_tests(spark)
+    vectors = vectors.where("vec_id < 900")
+    asked = vectors.where("vec_id % 90 = 0")
+    ranked = lambda found: sorted((r.query_id, r["rank"], r.vec_id, round(r.score, 9)) for r in found.collect())
+    once = ranked(vector_search.search(asked, vectors, 20))
+    assert len(once) == 10 * 20
+    assert ranked(vector_search.search(asked.union(asked), vectors.union(vectors).union(vectors), 20)) == once
+    halves = vectors.withColumn("embedding", F.transform("embedding", lambda x: (x / 2).cast("float")))
+    assert ranked(vector_search.search(asked, vectors.union(halves), 20)) == once
