@@ -60,7 +60,9 @@ class _WordIds(dict):
     """Word -> its ids as little-endian 32-bit numbers, found when first asked.
 
     The tokenizer lower-cases and joins nothing across white space, so a text's
-    ids are those of its words one after the other."""
+    ids are those of its words one after the other.  Only its added tokens may
+    be spelled with other letters or signs: texts that hold one are encoded
+    whole."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -69,6 +71,15 @@ class _WordIds(dict):
         tokenizer = Tokenizer.from_file(path)
         self._letters = _byte_letters()
         self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+        added = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(b"|".join(map(re.escape, added)) or rb"(?!)", re.I)
+
+    def of_text(self, text: bytes | None) -> bytes:
+        if not text:
+            return b""
+        if self._added.search(text):
+            return array("I", self._encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.__getitem__, _SIGNS.sub(rb" \1", text.lower()).split()))
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
@@ -90,11 +101,10 @@ def _word_ids(path: str) -> _WordIds:
 
 def _tokenised(batches: Iterator[pd.DataFrame], path: str, end_id: int) -> Iterator[tuple[int, bytes]]:
     """(doc_id, ids) of each row."""
-    ids, end = _word_ids(path).__getitem__, array("I", [end_id]).tobytes()
+    ids, end = _word_ids(path).of_text, array("I", [end_id]).tobytes()
     for batch in batches:
         for doc, text in zip(batch["doc_id"], batch["text"]):
-            words = _SIGNS.sub(rb" \1", text.lower()).split() if text else []
-            yield doc, b"".join(map(ids, words)) + end
+            yield doc, ids(text) + end
 
 
 class _Packer:

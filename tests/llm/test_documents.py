@@ -113,6 +113,17 @@ def test_packed_pieces_are_the_documents_tokens(odd_documents, tokenizer_file):
         assert length <= 2048 and length & (length - 1) == 0
 
 
+def test_added_tokens_keep_their_ids(spark, tokenizer_file):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    texts = [text for t in added for text in (f"One{t} two", f"{t}", f"A, {t.upper()} b{t}")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(list)
+    for p in sorted(packing.pack(docs, tokenizer_file).collect(), key=lambda p: p.start):
+        found[p.doc_id] += np.frombuffer(bytes(p.ids), "<u4").tolist()
+    assert added and found == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+
+
 def test_license_places_match_a_plain_search(spark):
     texts = [
         "Under the GNU General\nPublic License. And gnu general public license, again", "MIT license mit License",
