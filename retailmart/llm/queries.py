@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.llm import (
-    license_scan, main_text, packing, quality, shingle_join, source_mix, toxicity, url_filter, vector_links, vector_search,
+    collocations, decontamination, license_scan, main_text, packing, quality, shingle_join, source_mix, toxicity, url_filter, vector_links, vector_search,
 )
 from retailmart.llm.labelled import in_fold
 from retailmart.session import cut_lineage, ship_package
@@ -106,3 +106,18 @@ def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the crawl keeps each page's URL, and by which rule."""
     pages = read(spark, source_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages).select("page_id", "host", "path", "rule", "verdict")
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document occurs in benchmark items, and in which."""
+    found = decontamination.find_contamination(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    items = F.array_sort(F.array_distinct("items"))
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that most exceed chance."""
+    return collocations.find_collocations(read(spark, source_dir, "documents"))
