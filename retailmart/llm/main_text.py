@@ -7,9 +7,8 @@ text begins and dives where it ends, and the lines between the two are kept.
 Parts that are never article text (menus, page headers and footers, sidebars,
 notices, adverts, forms, scripts, styles, comments) become stretches of empty
 lines, so that they force a dive.  Where a page marks its article, text outside
-counts as empty too and any text inside is a surge; elsewhere a surge needs as
-much text as a short paragraph has, or the most that the page offers, and text
-inside links does not count.  Shorter text, such as a heading, is kept too if
+counts as empty too; elsewhere text inside links does.  A surge needs as much
+text as a short paragraph has, or the most that the page offers.  Shorter text, such as a heading, is kept too if
 only furniture stands between it and kept text.
 
 End tags that HTML lets a page leave out are supplied where the next tag ends
@@ -36,19 +35,30 @@ SURGE = 80
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>", re.S
 )
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 #: Elements whose content is text for machines.
 _RAW = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe", "object", "math"}
 #: Elements that hold no article text, wherever they stand.
 _FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "label", "fieldset"}
-#: Words in an element's class, id or role that say the same.
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|advertising|banner|sponsor|sponsored|promo|nav|navbar|navigation"
-    r"|menu|breadcrumb|breadcrumbs|sidebar|side-bar|footer|header|masthead|comment|comments|disqus|replies|respond"
-    r"|cookie|cookies|consent|notice|alert|popup|modal|newsletter|subscribe|subscription|share|sharing|social|related"
-    r"|recommended|login|signup|search|widget|contentinfo|complementary|dialog|pagination|pager)(?:$|[\s_-])", re.I
+#: Names that say the same in an element's class, id, role or label.
+_FURNITURE_NAMES = set(
+    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo nav navbar navigation menu breadcrumb"
+    " breadcrumbs sidebar footer header masthead comment comments disqus replies respond cookie cookies consent notice alert"
+    " popup modal newsletter subscribe subscription share sharing social related recommended login signup search widget"
+    " contentinfo complementary dialog pagination pager".split()
 )
+#: Names of reader comments, which may be marked as articles.
+_COMMENTS = {"comment", "comments", "disqus", "replies", "respond"}
+#: Parts of longer names that leave the meaning of the others as it is.
+_FILLERS = set(
+    "area bar block body bottom box button buttons container content form group icons inner item items left links list main"
+    " message outer page panel policy post posts primary right secondary section side site slot this thread top unit us wrap"
+    " wrapper".split()
+)
+_NAME_PARTS = re.compile(r"[^\W\d_]+")
+#: Elements that lay out a page; a form around them is the page itself.
+_LAYOUT = re.compile(r"<(?:article|main|nav|header|footer|h1)\b|</form\b", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -77,13 +87,22 @@ _ENDS = {tag: [e for e, by in _ENDED_BY.items() if tag in by] for tag in set().u
 _SCOPES = {"button", "caption", "table", "select"}
 
 
+def _says(name: str, furniture: set[str]) -> bool:
+    """Whether a name such as ``site-footer`` consists of furniture words and
+    fillers alone; ``has-sidebar`` and ``related-work`` do not."""
+    parts = [p.lower() for p in _NAME_PARTS.findall(name)]
+    return not furniture.isdisjoint(parts) and all(p in _FURNITURE_NAMES or p in _FILLERS for p in parts)
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _FURNITURE or tag == "header" and not in_article:
         return True
-    if not attributes or tag in _ARTICLE or tag in ("html", "body"):
+    if not attributes or tag in ("html", "body", "main"):
         return False
-    return bool(_HIDDEN.search(attributes)) or any(
-        _FURNITURE_NAMES.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
+    names = _COMMENTS if tag == "article" else _FURNITURE_NAMES
+    return tag != "article" and bool(_HIDDEN.search(attributes)) or any(
+        _says(name, names) for kind, a, b, c in _NAMES.findall(attributes)
+        for name in ([a or b or c] if kind.lower() == "aria-label" else (a or b or c).split()))
 
 
 def _ended(tag: str, open_tags: list[str]) -> int:
@@ -145,6 +164,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                 close_to(len(open_tags) - 1 - open_tags[::-1].index(tag))
             continue
         close_to(_ended(tag, open_tags))
+        if tag in ("svg", "math") and match[3].endswith("/"):
+            continue
         if tag in _RAW:
             close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)
@@ -155,6 +176,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         open_tags.append(tag)
         links += tag == "a"
         articles += tag in _ARTICLE
+        if tag == "form" and not furniture and (inner := _LAYOUT.search(page, at)) and inner[0][1] != "/":
+            continue
         if not furniture and _is_furniture(tag, match[3], articles > 0):
             end_line()
             lines.extend([("", 0, False)] * LINES)
@@ -171,7 +194,7 @@ def main_text(page: str | None) -> str:
     marked = any(inside and text for text, _, inside in lines)
     lengths = [(len(text) if inside else 0) if marked else plain for text, plain, inside in lines]
     windows = [sum(lengths[i:i + LINES]) for i in range(len(lengths))]
-    surge = 1 if marked else max(1, min(SURGE, max(windows, default=0)))
+    surge = max(1, min(SURGE, max(windows, default=0)))
     runs: list[list[int]] = []  # first and last line, with text in every window between
     for i, length in enumerate(lengths):
         if length and runs and i - runs[-1][1] <= LINES:

@@ -34,6 +34,21 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<article><svg class='i'/>", "</article>"), ("<section id='related-work'>", "</section>"),
+    ("<div class='layout has-sidebar'>", "</div>"), ("<div class='layout no-sidebar'><main>", "</main></div>"),
+    ("<form id=aspnetForm><nav>Menu</nav><article>", "</article><footer>Foot</footer></form><form>Ask us</form>"),
+    ("<article>", "<article class='comment'><p>A reader's comment</p></article></article>"),
+    ("<article class='post'>", "<div class='share-buttons'>Share</div><div class='site-footer'>Foot</div></article>"),
+    ("<article>", "<section aria-label='Related posts'>More</section><div class='cookie-banner'>Cookies</div></article>"),
+])
+def test_no_article_is_taken_for_furniture(before, after):
+    """Names that only contain a furniture word, and elements around the page."""
+    body = "<h2 id='search-algorithms'>Search</h2><div class='entry-header'>By A. Writer</div>" + f"<p>{'Long text. ' * 20}</p>" * 2
+    page = f"<html><body>{before}{body}{after}</body></html>"
+    assert main_text.main_text(page) == "Search By A. Writer " + " ".join([("Long text. " * 20).strip()] * 2)
+
+
 def test_very_long_broken_page():
     assert main_text.main_text("<p " * 200_000 + "<article>x" + "</div>" * 100_000) is not None
 
