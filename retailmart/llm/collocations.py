@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailmart.llm.words import Numbers, Words, read_words, separators
+from retailmart.llm.words import Numbers, Words, in_parts, read_words, separators
 from retailmart.session import cut_lineage, remove_cut
 
 #: Words of the longest phrases.
@@ -127,7 +127,7 @@ def _own(words: Words, languages: pa.Array) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         words = read_words(batch["text"], _BETWEEN)
         own, at, n = np.unique(_own(words, batch["language"]), return_index=True, return_counts=True)
         text = words.data.tobytes()
@@ -152,7 +152,7 @@ def _count_phrases(texts: DataFrame, candidates: Candidates) -> DataFrame:
         numbers, length = Numbers(c.known), c.length
         first = c.trie.advance(np.zeros(len(c.known), np.int32), np.arange(len(c.known), dtype=np.int32))
         total = np.zeros(len(c.ids), np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             words = read_words(batch["text"], _BETWEEN)
             own, left = _own(words, batch["language"]), _pieces(words)
             number = numbers(own)

@@ -19,7 +19,7 @@ over the documents.
 Letters A-Z are lower-cased; words are runs of letters, digits and non-ASCII
 characters, and are compared by 64-bit hashes.  NULL and empty texts have no
 words.  An item without id marks words but is not listed.  A document lies whole
-in one shard; a shard takes about 60 bytes of memory a word.
+in one shard of about ``words.PART`` bytes, which takes some 60 bytes of memory a word.
 """
 
 from __future__ import annotations
@@ -33,13 +33,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailmart.llm.words import Numbers, read_words, separators
+from retailmart.llm.words import Numbers, in_parts, read_words, separators
 from retailmart.session import cut_lineage
 
 #: Words of a window.
 WINDOW = 10
-#: Words of a shard, about.
-SHARD = 1 << 20
 #: Words of the test items that are broadcast together, about (8 bytes each).
 BLOCK = 1 << 18
 #: Every such word's position is stored.
@@ -250,22 +248,17 @@ def _search(docs: DataFrame, items: Items) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sought, names = windows(told.value), pa.array(told.value.ids, pa.string())
         numbers = Numbers(sought.known)
-        for batch in batches:
-            words = read_words(batch["text"], _BETWEEN)
-            shard = words.first[:-1] // SHARD
-            bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
-            for low, high in zip(bounds[:-1], bounds[1:]):
-                rows = np.arange(high - low + 1)
-                per_row = words.per_row[low:high]
-                doc, first, end, found, item = search_shard(
-                    words.hashes[words.first[low]:words.first[high]], per_row, sought, numbers)
-                yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(low, high - low), batch["mark"].slice(low, high - low), pa.array(per_row, pa.int64()),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.searchsorted(doc, rows), pa.int32()),
-                        pa.StructArray.from_arrays([pa.array(first), pa.array(end)], ["first_word", "end_word"])),
-                    pa.ListArray.from_arrays(pa.array(np.searchsorted(found, rows), pa.int32()), names.take(pa.array(item))),
-                ], ["doc_id", "mark", "n_words", "spans", "items"])
+        for shard in in_parts(batches):
+            words = read_words(shard["text"], _BETWEEN)
+            doc, first, end, found, item = search_shard(words.hashes, words.per_row, sought, numbers)
+            rows = np.arange(shard.num_rows + 1)
+            yield pa.RecordBatch.from_arrays([
+                shard["doc_id"], shard["mark"], pa.array(words.per_row, pa.int64()),
+                pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(doc, rows), pa.int32()),
+                    pa.StructArray.from_arrays([pa.array(first), pa.array(end)], ["first_word", "end_word"])),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(found, rows), pa.int32()), names.take(pa.array(item))),
+            ], ["doc_id", "mark", "n_words", "spans", "items"])
 
     kept = docs.select("doc_id", F.xxhash64("text").alias("mark"), F.col("text").cast("binary").alias("text"))
     found = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(

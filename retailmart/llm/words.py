@@ -8,13 +8,17 @@ per byte value; A-Z count as a-z.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed at once; longer words are taken whole.
 CHUNK = 1 << 20
+#: Bytes of text in a part of a batch, about.
+PART = 1 << 23
 
 _FACTOR = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(20).integers(1 << 62, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,6 +83,17 @@ def read_words(column: pa.Array, separator: np.ndarray) -> Words:
     return Words(data, begin, end, hashes, np.searchsorted(begin, offsets))
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts whose ``column`` is about ``PART`` bytes long,
+    so that arrays over their words stay small."""
+    for batch in batches:
+        sizes = np.array(pc.binary_length(batch[column]).fill_null(0), np.int64)
+        part = (np.cumsum(sizes) - sizes) // PART
+        bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            yield batch.slice(low, high - low)
+
+
 class Numbers:
     """The place of each hash in a sorted list of distinct ones, or -1."""
 

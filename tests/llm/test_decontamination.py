@@ -54,12 +54,11 @@ def rows(found):
     return sorted((r["doc_id"], r["n_words"], [tuple(s) for s in r["spans"]], sorted(r["items"])) for r in found.collect())
 
 
-@pytest.mark.parametrize("block, shard", [(1 << 18, 1 << 20), (128, 1 << 20), (1 << 18, 90)])
-def test_equals_a_search_of_every_place(tables, monkeypatch, block, shard):
-    """In one block of items, in several, and in many small shards."""
+@pytest.mark.parametrize("block", [1 << 18, 128])
+def test_equals_a_search_of_every_place(tables, monkeypatch, block):
+    """In one block of items, and in several."""
     docs, items, doc_rows, item_rows = tables
     monkeypatch.setattr(decontamination, "BLOCK", block)
-    monkeypatch.setattr(decontamination, "SHARD", shard)
     found = decontamination.find_contamination(docs, items)
     assert rows(found) == sorted((d[0], *searched(d[1], item_rows)) for d in doc_rows)
 

@@ -34,3 +34,10 @@ def test_numbers():
         asked = np.concatenate((known[::-1], r.integers(0, 1 << 63, 500, np.uint64) * np.uint64(2) + np.uint64(1), [np.uint64(2**64 - 1), np.uint64(0)]))
         place = {h: i for i, h in enumerate(known.tolist())}
         assert Numbers(known)(asked).tolist() == [place.get(h, -1) for h in asked.tolist()]
+
+
+def test_parts_hold_every_row_once(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"id": list(range(9)), "text": [b"a" * n if n else None for n in (0, 3, 9, 30, 0, 1, 1, 1, 8)]})
+    monkeypatch.setattr(words, "PART", 10)
+    parts = list(words.in_parts(iter([batch, batch.slice(0, 0)])))
+    assert pa.Table.from_batches(parts)["id"].to_pylist() == list(range(9)) and len(parts) > 2
