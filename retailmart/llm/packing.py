@@ -34,8 +34,8 @@ WINDOWS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 16
 #: Remainders a task holds before it packs them.
 POOL = 8192
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED = 1_500_000
+#: Distinct words whose ids a Python worker remembers, about 90 bytes each.
+REMEMBERED = 600_000
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "

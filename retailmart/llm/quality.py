@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,8 +31,6 @@ WORD_BUCKETS = 4096
 RANGES = 16
 #: Length of a feature's vector.
 RANK = 6
-#: Distinct words whose bucket a Python worker remembers.
-REMEMBERED = 1_000_000
 
 _LETTERS = bytes(b for b in range(256) if chr(b).isascii() and chr(b).isalpha() or b >= 128)
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
@@ -43,19 +40,6 @@ STATISTICS = 9
 FEATURES = WORD_BUCKETS + STATISTICS * RANGES
 
 
-class _Buckets(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = bucket = zlib.crc32(word) % WORD_BUCKETS
-        return bucket
-
-
-@lru_cache(maxsize=1)
-def _buckets() -> _Buckets:
-    return _Buckets()
-
-
 def _features(text: bytes | None) -> tuple[list[int], int]:
     """Feature numbers, the words' first, and how many are words."""
     text = text or b""
@@ -70,7 +54,7 @@ def _features(text: bytes | None) -> tuple[list[int], int]:
         len(distinct) / n if words else 0.0, min(1.0, size / n / 24), min(1.0, np.log1p(size / (1 + text.count(b"\n"))) / 10),
         min(1.0, 4 * text.count(b"!") / n),
     )
-    found = list(set(map(_buckets().__getitem__, distinct)))
+    found = list({zlib.crc32(word) % WORD_BUCKETS for word in distinct})
     ranges = [WORD_BUCKETS + k * RANGES + min(RANGES - 1, int(RANGES * v)) for k, v in enumerate(statistics)]
     return found + ranges, len(found)
 

@@ -159,8 +159,11 @@ def _more() -> Column:
 
 def apply_mix(docs: DataFrame, plan: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``docs`` (doc_id, source, size and others) with source_size, target, rate
-    and copies, the number of times the mix takes the row."""
+    and copies, the number of times the mix takes the row.  Columns of these four
+    names are replaced, all others kept."""
     closes = F.coalesce(F.col("doc_id") == F.col("closing"), F.lit(False)) & F.col("place").isNotNull()
     copies = F.when(F.col("size") > 0, F.col("whole") + (_more() | closes).cast("long")).otherwise(0)
-    added = ["source_size", "target", "rate"]
-    return _placed(docs, plan, max_repeats).select(*docs.columns, *added, copies.cast("int").alias("copies"))
+    added = ["source_size", "target", "rate", "copies"]
+    own = docs.select("doc_id", "source", "size", F.struct(*docs.columns).alias("row"))
+    return _placed(own, plan, max_repeats).withColumn("copies", copies.cast("int")).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)

@@ -23,7 +23,6 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -48,8 +47,8 @@ MIN_DOCUMENTS = 3
 WINDOW = 64
 #: Distances from 1 to this are told apart, larger ones count as this.
 DISTANCES = 8
-#: Distinct words whose distance a Python worker remembers.
-REMEMBERED = 1_000_000
+#: Distinct words whose distance a task remembers, about 120 bytes each.
+REMEMBERED = 300_000
 
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 _TO_BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -149,14 +148,9 @@ class _Distances(dict):
         return found
 
 
-@lru_cache(maxsize=1)
-def _distances(model: ToxicityModel) -> _Distances:
-    return _Distances(model)
-
-
-def _evidence(texts: pd.Series, model: ToxicityModel) -> np.ndarray:
+def _evidence(texts: pd.Series, distances: _Distances) -> np.ndarray:
     """Per text: 1, then log(1 + windows that reach it) for each distance from 1 up."""
-    distance = _distances(model).__getitem__
+    distance = distances.__getitem__
     out = np.zeros((len(texts), DISTANCES + 1))
     out[:, 0] = 1
     for row, text in zip(out, texts):
@@ -207,8 +201,9 @@ def train(sample: DataFrame) -> ToxicityModel:
     counts.unpersist()
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        distances = _Distances(model)
         for b in batches:
-            yield pd.DataFrame({"label": b["label"], "evidence": list(_evidence(b["text"], model))})
+            yield pd.DataFrame({"label": b["label"], "evidence": list(_evidence(b["text"], distances))})
 
     seen = sample.where(third).drop("doc_id").mapInPandas(measure, "label int, evidence array<double>").toPandas()
     weights = _logistic(np.stack(seen["evidence"]), seen["label"].to_numpy(float))
@@ -220,9 +215,11 @@ def score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> Data
     column of that name is replaced."""
 
     @F.pandas_udf("double")
-    def toxicity(texts: pd.Series) -> pd.Series:
-        z = _evidence(texts, model) @ np.array(model.weights)
-        return pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        distances = _Distances(model)  # gone with the task
+        for texts in batches:
+            z = _evidence(texts, distances) @ np.array(model.weights)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
     return docs.withColumn(name, toxicity(F.col("text").cast("binary")))
 
