@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailmart.llm import packing, quality, shingle_join, source_mix, toxicity
 from retailmart.llm.queries import read, tokenizer_path
-from retailmart.session import cut_lineage
+from retailmart.session import cut_lineage, remove_cut
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
     sizes = cut_lineage(docs.select("doc_id", "source", source_mix.word_count().alias("size")), "sizes")
     plan = source_mix.plan_mix(sizes)
-    mixed = source_mix.apply_mix(docs.withColumn("size", source_mix.word_count()), plan)
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    whole = F.struct(*docs.columns).alias("document")
+    mixed = source_mix.apply_mix(docs.select("doc_id", "source", source_mix.word_count().alias("size"), whole), plan)
+    return mixed.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +63,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents``."""
+    """All stages over the table ``documents``.  Each stage's output goes as soon
+    as the next one is written."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        before, docs = docs, cut_lineage(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        remove_cut(before)
     return docs
