@@ -23,7 +23,7 @@ def _money(c: str) -> Column:
     return F.col(c).cast(MONEY)
 
 
-def _period_of_date_id(c: str = "date_id") -> Column:
+def period_of_date_id(c: str = "date_id") -> Column:
     d = F.col(c)
     return F.make_date(F.floor(d / 10000).cast("int"), (F.floor(d / 100) % 100).cast("int"), F.lit(1))
 
@@ -40,7 +40,7 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Revenue per first-of-month period of the order date, all statuses."""
     return (
         fact.filter(F.col("date_id").isNotNull())
-        .groupBy(_period_of_date_id().alias("period"))
+        .groupBy(period_of_date_id().alias("period"))
         .agg(exact_money_sum("final_price_usd").alias("revenue"))
         .orderBy("period")
     )
@@ -49,7 +49,7 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
 def monthly_revenue_local_currency(fact: DataFrame, currency: str = settings.TARGET_CURRENCY) -> DataFrame:
     return (
         fact.filter(F.col("date_id").isNotNull())
-        .groupBy(_period_of_date_id().alias("period"))
+        .groupBy(period_of_date_id().alias("period"))
         .agg(
             exact_money_sum("final_price_usd").alias("revenue_usd"),
             exact_money_sum(f"final_price_{currency}").alias(f"revenue_{currency.lower()}"),
@@ -300,7 +300,7 @@ def staff_revenue(fact: DataFrame, dim_staff: DataFrame) -> DataFrame:
 def store_monthly_revenue(fact: DataFrame) -> DataFrame:
     return (
         fact.filter(F.col("store_id").isNotNull() & F.col("date_id").isNotNull())
-        .groupBy("store_id", _period_of_date_id().alias("period"))
+        .groupBy("store_id", period_of_date_id().alias("period"))
         .agg(
             exact_money_sum("final_price_usd").alias("revenue"),
             F.count_distinct("order_id").alias("orders"),
@@ -429,7 +429,7 @@ def approx_monthly_active_customers(fact: DataFrame, rsd: float = 0.01) -> DataF
     sketches that merge across partitions (relative error ``rsd``)."""
     return (
         fact.filter(F.col("date_id").isNotNull() & F.col("customer_id").isNotNull())
-        .groupBy(_period_of_date_id().alias("period"))
+        .groupBy(period_of_date_id().alias("period"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers"),
@@ -501,7 +501,7 @@ def order_value_bands(fact: DataFrame, bands=ORDER_VALUE_BANDS) -> DataFrame:
     out."""
     per_order = (
         fact.filter(F.col("date_id").isNotNull())
-        .groupBy("order_id", _period_of_date_id().alias("period"))
+        .groupBy("order_id", period_of_date_id().alias("period"))
         .agg(F.sum(_money("final_price_usd")).alias("_value"))
     )
     v = F.col("_value")

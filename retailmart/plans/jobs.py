@@ -194,6 +194,14 @@ def clean_all(spark: SparkSession, raw: Mapping[str, DataFrame], output_root: st
     return spark.read.parquet(layer_path(output_root, "cleaned", "quality_report"))
 
 
+def cleaned_datasets(spark: SparkSession, output_root: str) -> list[str]:
+    """Datasets of the cleaned layer, known ones first, as its quality report
+    names them."""
+    report = spark.read.parquet(layer_path(output_root, "cleaned", "quality_report"))
+    found = {r["dataset"] for r in report.select("dataset").collect()}
+    return [d for d in CLEANED_DATASETS if d in found] + sorted(found.difference(CLEANED_DATASETS))
+
+
 def read_cleaned_layer(spark: SparkSession, output_root: str, datasets=CLEANED_DATASETS) -> dict[str, DataFrame]:
     return {d: spark.read.parquet(layer_path(output_root, "cleaned", d)) for d in datasets}
 
@@ -201,21 +209,46 @@ def read_cleaned_layer(spark: SparkSession, output_root: str, datasets=CLEANED_D
 # enrichment --------------------------------------------------------------
 
 def write_enriched(spark: SparkSession, output_root: str, currency: str = settings.TARGET_CURRENCY) -> None:
-    """Turn the cleaned layer into the enriched layer."""
-    cleaned = read_cleaned_layer(spark, output_root)
+    """Turn the cleaned layer into the enriched layer.  Datasets without
+    enrichments, undeclared ones included, pass through unchanged."""
+    cleaned = read_cleaned_layer(spark, output_root, cleaned_datasets(spark, output_root))
     model = RetailModel(stages={f"cleaned:{d}": df for d, df in cleaned.items()}, currency=currency)
     enriched = {
-        "orders": model.enriched_orders_positioned,
-        "order_items": model.priced_items,
-        "products": model.enriched_products_positioned,
+        "orders": lambda: model.enriched_orders_positioned,
+        "order_items": lambda: model.priced_items,
+        "products": lambda: model.enriched_products_positioned,
     }
-    write_tables({layer_path(output_root, "enriched", d): enriched.get(d, cleaned[d]) for d in ENRICHED_DATASETS})
+    write_tables({
+        layer_path(output_root, "enriched", d): enriched[d]() if d in enriched else df for d, df in cleaned.items()
+    })
 
 
 def enrich_all(spark: SparkSession, output_root: str, currency: str = settings.TARGET_CURRENCY) -> DataFrame:
     """Write the enriched layer; return dataset, rows."""
     write_enriched(spark, output_root, currency)
-    return _count_layer(spark, output_root, "enriched", ENRICHED_DATASETS)
+    return _count_layer(spark, output_root, "enriched", cleaned_datasets(spark, output_root))
+
+
+def carry_lake(spark: SparkSession, lake_root: str, output_root: str, run_time: dt.datetime) -> DataFrame:
+    """Take every dataset found in a lake through the raw, cleaned and enriched
+    layers, declared or not, and account for its rows: dataset, format,
+    own_columns, rows_before, null_cells_found, duplicates_found and
+    rows_enriched.
+
+    An undeclared dataset only has null tokens turned to NULL and exact copies
+    removed, so its ``rows_before = duplicates_found + rows_enriched``."""
+    found = lake.extract_lake(spark, lake_root)
+    stamp = F.lit(format_run_time(run_time))
+    write_tables({
+        layer_path(output_root, "raw", name): df.withColumn("extraction_timestamp", stamp) for name, (_, df) in found.items()
+    })
+    raw = read_raw_layer(spark, output_root, found)
+    report = clean_all(spark, raw, output_root)
+    rows = enrich_all(spark, output_root).withColumnRenamed("rows", "rows_enriched")
+    known = [(name, ds.format, len([c for c in raw[name].columns if c != POS])) for name, (ds, _) in found.items()]
+    about = spark.createDataFrame(known, "dataset string, format string, own_columns long")
+    return about.join(report, "dataset").join(rows, "dataset").select(
+        "dataset", "format", "own_columns", "rows_before", "null_cells_found", "duplicates_found", "rows_enriched")
 
 
 def model_from_enriched(spark: SparkSession, output_root: str, currency: str = settings.TARGET_CURRENCY) -> RetailModel:
@@ -326,9 +359,10 @@ def run_etl(spark: SparkSession, sources: Sources, output_root: str, run_time: d
 def written_outputs(spark: SparkSession, output_root: str) -> DataFrame:
     """layer, dataset, rows for every table of the cleaned, enriched, mart and
     report layers."""
+    datasets = cleaned_datasets(spark, output_root)
     layers = {
-        "cleaned": list(CLEANED_DATASETS) + ["quality_report"],
-        "enriched": list(ENRICHED_DATASETS),
+        "cleaned": [*datasets, "quality_report"],
+        "enriched": datasets,
         "mart": list(MART_KINDS),
         "report": list(REPORTS),
     }

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.operators import enrich, reports
+from retailmart.operators import baskets, enrich, planning, reports
 from retailmart.operators.quality import null_cell_audit as _null_cell_audit
 from retailmart.operators.quality import nulls_from_tokens
 from retailmart.plans.model import RetailModel
@@ -394,3 +394,30 @@ def linked_customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     from retailmart.operators.accounts import linked_accounts
 
     return linked_accounts(clean_customers(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often customers buy each two products in one order."""
+    return baskets.product_pairs(clean_order_items(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's new customers who order again in later months."""
+    return planning.cohort_retention(clean_orders(spark, source_dir))
+
+
+def monthly_rate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currencies that each month's latest usable rate payload covers."""
+    return planning.rate_coverage(read_table(spark, source_dir, "rate_payloads"))
+
+
+def stock_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days that the stock of each store and product lasts."""
+    m = _model(spark, source_dir)
+    return planning.stock_cover(m.clean("stocks"), m.fact_sales, m.dim_date)
+
+
+def store_staff_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each staff member's orders and revenue against their store's mean."""
+    m = _model(spark, source_dir)
+    return planning.staff_load(m.dim_staff, m.fact_sales)

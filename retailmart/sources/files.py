@@ -45,7 +45,7 @@ def read_json_records(
 
 
 def read_json_column_form(
-    spark: SparkSession, paths: str | list[str], schema: T.StructType
+    spark: SparkSession, paths: str | list[str], schema: T.StructType, position: str | None = None
 ) -> DataFrame:
     """JSON documents in column form, ``{column: {row position: value}}``,
     as ordinary rows with the declared ``schema``.
@@ -53,7 +53,8 @@ def read_json_column_form(
     Each document is parsed once as a VARIANT and exploded into
     (position, column, value) cells; the cells are then grouped by document
     and position across tasks and cast to the declared types.  Cells missing
-    for a position read as NULL.
+    for a position read as NULL.  ``position`` names a column for each row's
+    file and place in it.
     """
     docs = spark.read.option("wholetext", "true").text(paths).select(
         F.input_file_name().alias("_doc"),
@@ -72,4 +73,5 @@ def read_json_column_form(
     for field in schema.fields:
         as_variant = F.try_parse_json(F.col(field.name))
         out.append(F.try_variant_get(as_variant, "$", field.dataType.simpleString()).alias(field.name))
-    return grouped.select(*out)
+    place = F.struct(F.col("_doc").alias("file"), F.lit(0).cast("long").alias("block"), F.col("_row").try_cast("long").alias("row"))
+    return grouped.select(*out, *([place.alias(position)] if position else []))

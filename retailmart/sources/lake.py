@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from retailmart import settings
 from retailmart.schemas import RAW_SCHEMAS
-from retailmart.sources.files import read_csv_file, read_json_records
+from retailmart.sources.files import read_csv_file, read_json_column_form, read_json_records
+from retailmart.sources.infer import infer_columns, is_column_form, read_json_inferred, with_types
 from retailmart.sources.tables import POS, parquet_position, split_position
 
 FORMATS = ("parquet", "json", "csv")  # precedence, highest first
@@ -64,21 +65,29 @@ def list_lake(spark: SparkSession, root: str) -> list[LakeDataset]:
 
 
 def read_lake_dataset(spark: SparkSession, ds: LakeDataset, *, position: bool = False) -> DataFrame:
-    """Read one discovered dataset with its declared schema when known; with
-    ``position``, add ``_pos`` (file path, then place in the file)."""
+    """Read one discovered dataset with its declared schema when known, else
+    with inferred types; with ``position``, add ``_pos`` (file path, then place
+    in the file).  JSON may hold records or columns; undeclared JSON gets no
+    position, as only declared datasets have rules that need one."""
     schema = RAW_SCHEMAS.get(ds.name)
     paths = list(ds.paths)
     if ds.format == "parquet":
         reader = spark.read if schema is None else spark.read.schema(schema)
         df = reader.parquet(*paths)
         pos = parquet_position()
+    elif ds.format == "json" and schema is None:
+        return read_json_inferred(spark, paths)
+    elif ds.format == "json" and is_column_form(spark, paths):
+        return read_json_column_form(spark, paths, schema, POS if position else None)
     elif ds.format == "json":
         df = read_json_records(spark, paths, schema)
         pos = split_position()
     else:
         df = read_csv_file(spark, paths, schema)
         pos = split_position()
-    return df.withColumn(POS, pos) if position else df
+    columns = infer_columns(df) if ds.format == "csv" and schema is None else []
+    df = df.withColumn(POS, pos) if position else df
+    return with_types(df, columns) if columns else df
 
 
 def extract_lake(spark: SparkSession, root: str) -> dict[str, tuple[LakeDataset, DataFrame]]:
