@@ -27,8 +27,8 @@ def product_pairs(lines: DataFrame, share: int = SHARE) -> DataFrame:
     pairs = own.join(all_, ["order_id", "_share"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("baskets"))
     each = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = items.select("order_id").distinct().agg(F.count(F.lit(1)).alias("_total"))
+    total = items.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
     side = lambda s: each.select(F.col("product_id").alias(f"product_{s}"), F.col("n").alias(f"baskets_{s}"))
-    joined = pairs.join(side("a"), "product_a").join(side("b"), "product_b").join(F.broadcast(total))
-    lift = F.col("baskets").cast("double") * F.col("_total") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    joined = pairs.join(side("a"), "product_a").join(side("b"), "product_b")
+    lift = F.col("baskets").cast("double") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return joined.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailmart.functions.numeric import exact_money_sum
+from retailmart.functions.numeric import MONEY_TYPE
 from retailmart.sources.rates import explode_rates, usable_payloads
 
 #: Days of sales that stock is compared with.
@@ -34,14 +34,13 @@ def rate_coverage(payloads: DataFrame) -> DataFrame:
     month = lambda c: F.trunc(F.to_date(c), "month")
     usable = usable_payloads(payloads)
     rates = explode_rates(usable, "payload_id")
-    codes = rates.select("currency_code").distinct()
+    codes = rates.agg(F.collect_set("currency_code")).scalar()
     latest = usable.groupBy(month("fetched_at").alias("period")).agg(F.max(F.struct("fetched_at", "payload_id")).alias("last"))
     months = payloads.agg(month(F.min("fetched_at")).alias("a"), month(F.max("fetched_at")).alias("b")).where("a is not null").select(
         F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("period"))
     known = rates.select("payload_id", "currency_code", F.lit(True).alias("covered")).distinct()
-    # one row per month and currency: a calendar of a few hundred months
-    grid = months.join(latest.select("period", "last.payload_id"), "period", "left").withColumn("_all", F.lit(1))
-    return grid.join(F.broadcast(codes.withColumn("_all", F.lit(1))), "_all").join(known, ["payload_id", "currency_code"], "left").select(
+    grid = months.join(latest.select("period", "last.payload_id"), "period", "left").withColumn("currency_code", F.explode(codes))
+    return grid.join(known, ["payload_id", "currency_code"], "left").select(
         "period", "currency_code", "payload_id", F.coalesce("covered", F.lit(False)).alias("covered"))
 
 
@@ -50,10 +49,10 @@ def stock_cover(stocks: DataFrame, fact: DataFrame, dim_date: DataFrame, days: i
     ``days`` days: store_id, product_id, units_on_hand, units_sold and
     days_of_cover."""
     pair = ["store_id", "product_id"]
-    window = dim_date.agg(F.max("date").alias("_last"))
+    last = dim_date.agg(F.max("date")).scalar()
     sold_on = F.make_date(F.floor(F.col("date_id") / 10000).cast("int"), (F.floor(F.col("date_id") / 100) % 100).cast("int"), F.col("date_id") % 100)
-    sold = fact.select(*pair, "quantity", sold_on.alias("_day")).join(F.broadcast(window)).where(
-        (F.col("_day") > F.date_sub("_last", days)) & (F.col("_day") <= F.col("_last")))
+    sold = fact.select(*pair, "quantity", sold_on.alias("_day")).where(
+        (F.col("_day") > F.date_sub(last, days)) & (F.col("_day") <= last))
     # one aggregate over both sides keeps pairs that only one of them has
     both = stocks.select(*pair, F.col("quantity").cast("long").alias("on_hand"), F.lit(None).cast("double").alias("sold")).unionByName(
         sold.select(*pair, F.lit(None).cast("long").alias("on_hand"), F.col("quantity").cast("double").alias("sold")))
@@ -66,7 +65,7 @@ def stock_cover(stocks: DataFrame, fact: DataFrame, dim_date: DataFrame, days: i
 def staff_load(dim_staff: DataFrame, fact: DataFrame) -> DataFrame:
     """Orders and revenue of each staff member against the mean of their store."""
     own = fact.where("staff_id is not null").groupBy("staff_id", "order_id").agg(
-        F.sum(F.col("final_price_usd").cast("decimal(38,10)")).alias("_r")).groupBy("staff_id").agg(
+        F.sum(F.col("final_price_usd").cast(MONEY_TYPE)).alias("_r")).groupBy("staff_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("_r").cast("double").alias("revenue"))
     staff = dim_staff.select("staff_id", "full_name", "active", "store_id").join(own, "staff_id", "left").fillna({"orders": 0, "revenue": 0.0})
     store = Window.partitionBy("store_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.operators import baskets, enrich, planning, reports
+from retailmart.operators import baskets, enrich, forecast, planning, reports
 from retailmart.operators.quality import null_cell_audit as _null_cell_audit
 from retailmart.operators.quality import nulls_from_tokens
 from retailmart.plans.model import RetailModel
@@ -421,3 +421,10 @@ def store_staff_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each staff member's orders and revenue against their store's mean."""
     m = _model(spark, source_dir)
     return planning.staff_load(m.dim_staff, m.fact_sales)
+
+
+def store_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast and actual units per store, category and month of the last year,
+    and the forecast for the month to come."""
+    m = _model(spark, source_dir)
+    return forecast.forecast_units(forecast.monthly_units(m.fact_sales, m.dim_product, m.dim_date))
