@@ -3,7 +3,8 @@
 Orders with a known outcome (shipped, with a required date) train a
 logistic-regression model of "shipped after the required date" from what is
 known when the order is placed: store, staff member, promised lead time,
-order month and weekday, and whether the customer is local.  Open orders
+order month and weekday, and whether the customer is local.  Stores, staff, months and weekdays are hashed to features of
+a fixed number, so no list of ids is gathered and new ones need no care.  Open orders
 (not shipped, status pending or processing) are then scored.  Feature
 encoding, training and scoring all run as distributed Spark ML stages.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 CATEGORICAL = ("store_key", "staff_key", "month_key", "weekday_key")
 NUMERIC = ("lead_days", "local")
 OPEN_STATUSES = (1, 2)
+#: Features that the categorical values are hashed to.
+HASHED_FEATURES = 1 << 14
 
 
 def order_features(orders: DataFrame, dim_order: DataFrame) -> DataFrame:
@@ -41,12 +44,10 @@ def order_features(orders: DataFrame, dim_order: DataFrame) -> DataFrame:
 
 
 def build_model(reg_param: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
-                        outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
+    hashed = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="hashed", numFeatures=HASHED_FEATURES)
+    vec = VectorAssembler(inputCols=["hashed", *NUMERIC], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[hashed, vec, lr])
 
 
 def train(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
