@@ -1,10 +1,12 @@
 """Enrichment, rates, dimensions and the fact table on small made-up rows."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from retailmart.operators import enrich, mart
+from retailmart.operators import hierarchy
 from retailmart.operators.hierarchy import reporting_chains
 from retailmart.sources import rates
 from retailmart.sources.tables import POS
@@ -142,6 +144,28 @@ def test_reporting_chains(spark):
     }
 
 
+def test_random_and_deep_reporting_chains(spark, monkeypatch):
+    """Equal to walking every chain, in few rounds for a chain of 300."""
+    r = random.Random(8)
+    staff = {i: r.choice([None, i, 999, *[r.randrange(60)] * 12]) for i in range(60)}
+    staff |= {1000 + i: 1000 + i + 1 if i < 299 else None for i in range(300)}
+    staff |= {2000 + i: 2000 + (i + 1) % 37 for i in range(37)}
+
+    def walked(i):
+        seen, at = {i}, i
+        while staff[at] is not None and staff[at] in staff and staff[at] not in seen:
+            at = staff[at]
+            seen.add(at)
+        return len(seen) - 1, at, staff[at] is not None and staff[at] not in staff, staff[at] in seen
+
+    rounds = []
+    doubled = hierarchy._doubled
+    monkeypatch.setattr(hierarchy, "_doubled", lambda p: rounds.append(1) or doubled(p))
+    found = reporting_chains(spark.createDataFrame(list(staff.items()), "staff_id bigint, manager_id bigint")).collect()
+    assert {x.staff_id: (x.depth, x.top_manager_id, x.dangling, x.cycle) for x in found} == {i: walked(i) for i in staff}
+    assert len(found) == len(staff) and len(rounds) < 20
+
+
 def test_delivery_by_store_forms_agree(spark, sf001):
     from retailmart.operators import reports
     from retailmart.plans.model import RetailModel
