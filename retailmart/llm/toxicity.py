@@ -1,16 +1,16 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained from labelled documents: one holds the
-character runs that mark toxic text, the other those that mark ordinary text.
-A window of text that the toxic dictionary shortens more than the ordinary one
-speaks for toxicity, and the difference of the two compressed lengths is its
-distance.  Only windows that hold a whole run of the toxic dictionary have one:
-shorter shared pieces are chance, most of all in languages with long words.
+character runs that mark toxic text, the other those that are common in
+ordinary text.  Every window of text is compressed with both.  One that the
+toxic dictionary shortens more speaks for toxicity, and the difference of the
+two compressed lengths is its distance.  Pieces that toxic and ordinary words
+share by chance shorten both, so that the ordinary dictionary must be large.
 Windows are whole words set between the same known context, so that a distance
 depends on the word alone and is computed once per distinct word.  ASCII
-punctuation separates words.  How many windows of a document reach each distance decides its score,
-through thresholds calibrated on labelled documents that the dictionaries have
-not seen.
+punctuation separates words.  How many windows of a document reach each distance,
+in bytes and as a share of the window, decides its score, through thresholds
+calibrated on labelled documents that the dictionaries have not seen.
 
 Every window of every text is scored; a NULL or empty text has no window and
 gets the score of a text without evidence.  Without labelled rows of both
@@ -37,15 +37,17 @@ from retailmart.llm.labelled import labelled_sample
 #: of four languages; shorter runs of toxic words are common inside ordinary
 #: words of languages that build long ones.
 RUN = 9
-#: Bytes of each dictionary's own part.
-DICTIONARY_BYTES = 1600
-#: A run marks one class if it is so many times as frequent there.
+#: Most bytes of each dictionary's own part.
+TOXIC_BYTES = 1600
+ORDINARY_BYTES = 110_000
+#: A run marks toxic text if it is so many times as frequent there.
 CONTRAST = 25.0
 #: Least number of documents a run must occur in.
 MIN_DOCUMENTS = 3
 #: Longest window in bytes; longer words are read as overlapping windows.
 WINDOW = 64
-#: Distances from 1 to this are told apart, larger ones count as this.
+#: Distances from 1 to this are told apart, larger ones count as this; so are
+#: tenths of the window that they make up.
 DISTANCES = 8
 #: Distinct words whose distance a task remembers, about 120 bytes each.
 REMEMBERED = 300_000
@@ -57,8 +59,8 @@ _TO_BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 @dataclass(frozen=True)
 class ToxicityModel:
     """``toxic`` and ``ordinary``: dictionary contents; ``context``: the known
-    text around each window; ``weights``: of the bias and of the number of
-    windows that reach each distance."""
+    text around each window; ``weights``: of the bias, of the number of windows
+    that reach each distance, and of the number that reach each share."""
 
     toxic: bytes
     ordinary: bytes
@@ -107,39 +109,46 @@ def _joined(runs: list[bytes]) -> bytes:
     return b"".join(reversed(pieces))
 
 
-def _telling_runs(counts: DataFrame, of: str, against: str, n_of: int, n_against: int) -> list[bytes]:
-    share, other = F.col(of) / n_of, (F.col(against) + 0.5) / n_against
+def _toxic_runs(counts: DataFrame, toxic: int, ordinary: int) -> list[bytes]:
+    """The most telling runs of toxic text, of so many documents of each class."""
+    share, other = F.col("toxic") / toxic, (F.col("ordinary") + 0.5) / ordinary
     rows = (
-        counts.where((F.col(of) >= MIN_DOCUMENTS) & (share > CONTRAST * other))
-        .orderBy((F.col(of) * F.log(share / other)).desc(), "run").limit(DICTIONARY_BYTES // RUN).collect()
+        counts.where((F.col("toxic") >= MIN_DOCUMENTS) & (share > CONTRAST * other))
+        .orderBy((F.col("toxic") * F.log(share / other)).desc(), "run").limit(TOXIC_BYTES // RUN).collect()
     )
     return [bytes(r["run"]) for r in rows]
 
 
+def _common_runs(counts: DataFrame) -> list[bytes]:
+    """The runs that most ordinary documents have."""
+    rows = counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "run").limit(ORDINARY_BYTES // RUN).collect()
+    return [bytes(r["run"]) for r in rows]
+
+
 class _Distances(dict):
-    """Word -> ordinary minus toxic compressed length, found when first asked."""
+    """Word -> how much shorter the toxic dictionary makes it than the ordinary
+    one, in bytes and in tenths of the word; found when first asked."""
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
         settings = zstandard.ZstdCompressionParameters(
-            window_log=15, chain_log=12, hash_log=13, search_log=5, min_match=5, target_length=64,
+            window_log=18, chain_log=16, hash_log=17, search_log=6, min_match=6, target_length=64,
             strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_checksum=False, write_dict_id=False,
         )
-        self._context, self._toxic = model.context, model.toxic
+        self._context = model.context
         self._lengths = []
         for own in (model.ordinary, model.toxic):
             dictionary = zstandard.ZstdCompressionDict(own + model.context, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
             self._lengths.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress)
 
-    def _distance(self, window: bytes) -> int:
-        if not any(run in self._toxic for run in _runs(window)):
-            return 0
+    def _distance(self, window: bytes) -> tuple[int, int]:
         framed = self._context + b" " + window + b" " + self._context[:24]
         ordinary, toxic = self._lengths
-        return len(ordinary(framed)) - len(toxic(framed))
+        distance = max(0, len(ordinary(framed)) - len(toxic(framed)))
+        return min(distance, DISTANCES), min(math.ceil(10 * distance / (len(window) + 2)), DISTANCES)
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> tuple[int, int]:
         if len(word) > WINDOW:
             return max(self._distance(word[i:i + WINDOW]) for i in range(0, len(word), WINDOW // 2))
         if len(self) >= REMEMBERED:
@@ -149,16 +158,16 @@ class _Distances(dict):
 
 
 def _evidence(texts: pd.Series, distances: _Distances) -> np.ndarray:
-    """Per text: 1, then log(1 + windows that reach it) for each distance from 1 up."""
+    """Per text: 1, then log(1 + windows that reach it) for each distance from 1
+    up, then the same for each share."""
     distance = distances.__getitem__
-    out = np.zeros((len(texts), DISTANCES + 1))
-    out[:, 0] = 1
-    for row, text in zip(out, texts):
-        for d, n in Counter(map(distance, _words(text))).items():
-            if d > 0:
-                row[min(d, DISTANCES)] += n
-    out[:, 1:] = np.log1p(out[:, :0:-1].cumsum(axis=1)[:, ::-1])
-    return out
+    windows = np.zeros((len(texts), 2, DISTANCES + 1))
+    for row, text in zip(windows, texts):
+        for (size, share), n in Counter(map(distance, _words(text))).items():
+            row[0, size] += n
+            row[1, share] += n
+    reached = windows[:, :, :0:-1].cumsum(axis=2)[:, :, ::-1]
+    return np.hstack([np.ones((len(texts), 1)), np.log1p(reached).reshape(len(texts), 2 * DISTANCES)])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.5, steps: int = 30) -> np.ndarray:
@@ -186,18 +195,16 @@ def train(sample: DataFrame) -> ToxicityModel:
     share = sum(v for (_, label), v in n.items() if label == 1) / total if total else 0.0
     prior = math.log(max(share, 1e-6) / max(1 - share, 1e-6))
     if len(n) < 4:
-        return ToxicityModel(b"", b"", b" ", (prior, *[0.0] * DISTANCES))
+        return ToxicityModel(b"", b"", b" ", (prior, *[0.0] * 2 * DISTANCES))
     counts = (
         sample.where(~third).drop("doc_id")
         .mapInPandas(_count_runs, "run binary, toxic long, ordinary long")
         .groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     ).cache()
     context = b"".join(bytes(r["run"]) for r in counts.orderBy(F.desc("ordinary"), "run").limit(16).collect())
-    model = ToxicityModel(
-        _joined(_telling_runs(counts, "toxic", "ordinary", toxic, ordinary)),
-        _joined(_telling_runs(counts, "ordinary", "toxic", ordinary, toxic)),
-        context, (prior,),
-    )
+    marking = _joined(_toxic_runs(counts, toxic, ordinary))
+    common = b"".join(r for r in reversed(_common_runs(counts)) if r not in marking)
+    model = ToxicityModel(marking, common, context, (prior,))
     counts.unpersist()
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

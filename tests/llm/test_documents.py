@@ -196,6 +196,17 @@ def test_classifiers_on_held_out_documents(spark, data_root, odd_documents, oper
     assert len(scores) == 12 and all(0 <= r["size"] <= 1 for r in scores)
 
 
+def test_a_misspelt_word_is_still_close_to_the_toxic_dictionary(spark):
+    # the words are made up for the test
+    model = toxicity.ToxicityModel(
+        b" grumblewort ", b" meadow  river ", b" and the of ", (-1.0, *[1.0] * 2 * toxicity.DISTANCES))
+    texts = {"whole": "a grumblewort", "misspelt": "a grumblxwort", "clean": "a meadow", "unknown": "a quixotism", "empty": ""}
+    docs = spark.createDataFrame(list(texts.items()), "name string, text string")
+    scores = {r["name"]: r.toxicity for r in toxicity.score(docs, model).collect()}
+    assert scores["whole"] > scores["misspelt"] > scores["empty"]
+    assert scores["clean"] == scores["unknown"] == scores["empty"]
+
+
 @pytest.mark.parametrize("operator, label", [(toxicity, "toxic"), (quality, "quality")])
 def test_classifiers_without_labels(spark, odd_documents, operator, label):
     labels = spark.createDataFrame([], f"doc_id long, {label} int")
