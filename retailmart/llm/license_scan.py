@@ -7,6 +7,8 @@ template words are ordered by how many documents have them, the rarest first.
 A matching block must hold one of a template's first few words (prefix filter),
 have enough template words at all (length filter), and have enough of them left
 after the first shared one (positional filter); only what passes is compared.
+Every matching block is reported, overlapping ones as one stretch of text.  Some licenses differ in a word or two, so that
+a notice matches the templates of several; the closest of them is marked.
 
 Short phrases are templates that must be there whole, word after word; every
 place of one is reported.  Letters A-Z are lower-cased and all other ASCII
@@ -39,15 +41,29 @@ TEMPLATES = {
     "license as published by the free software foundation": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
     "following conditions are met": "bsd",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general "
+    "public license as published by the free software foundation": "agpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+    "public license as published by the free software foundation": "lgpl",
     "this work is licensed under a creative commons attribution international license": "cc-by",
+    "this work is licensed under a creative commons attribution sharealike international license": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noderivatives international license": "cc-by-nd",
+    "this work is licensed under a creative commons attribution noncommercial international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial sharealike international license":
+        "cc-by-nc-sa",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives international license":
+        "cc-by-nc-nd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted": "isc",
 }
 #: Share of a template's distinct words that a block must hold.
 THRESHOLD = 0.8
 
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 _TO_BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
-SCAN = "n_words long, places array<struct<label:string,word:long>>, matches array<struct<label:string,word:long,share:double>>"
+SCAN = "n_words long, places array<struct<label:string,word:long>>, matches array<struct<label:string,word:long,end_word:long,share:double,closest:boolean>>"
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -85,6 +101,7 @@ class TemplateIndex:
             words = text.encode().split()
             rarest = min(words, key=self._rank.__getitem__)
             self._phrases.setdefault(rarest, []).append((words.index(rarest), words, label))
+        self._threshold = threshold
         self._templates: dict[bytes, list] = {}
         longest = 1
         for text, label in templates.items():
@@ -108,26 +125,57 @@ class TemplateIndex:
                         found.append((label, at - offset))
         return sorted(found, key=lambda f: f[1])
 
-    def _matches(self, words: list[bytes], present: frozenset[bytes]) -> list[tuple[str, int, float]]:
-        """The best block of each label."""
+    def _compare(self, held: list[bytes]) -> dict[tuple[str, frozenset], tuple[float, int]]:
+        """The templates that a block with these words matches: the share of the
+        template's words that it holds, and their number."""
+        found = {}
+        for position, word in enumerate(held):
+            for place, template, needed, label in self._templates.get(word, ()):
+                if (label, template) in found or min(len(template) - place, len(held) - position) < needed:
+                    continue
+                shared = len(template.intersection(held))
+                if shared >= needed:
+                    found[label, template] = (shared / len(template), shared)
+        return found
+
+    def _matches(self, words: list[bytes], present: frozenset[bytes]) -> list[tuple[str, int, int, float, bool]]:
+        """The stretches of blocks that match a template, in order."""
         blocks = set()
         for word in present & self._templates.keys():
             at = -1
             for _ in range(words.count(word)):
                 at = words.index(word, at + 1)
                 blocks.update((max(0, at // self._half - 1), at // self._half))
-        best: dict[str, tuple[float, int]] = {}
+        stretches: list[list] = []  # label, template, first block, last block, closeness
+        latest: dict[tuple[str, frozenset], list] = {}
         for block in sorted(blocks):
             start = block * self._half
             held = sorted(self._rank.keys() & words[start:start + 2 * self._half], key=self._rank.__getitem__)
-            for position, word in enumerate(held):
-                for place, template, needed, label in self._templates.get(word, ()):
-                    if min(len(template) - place, len(held) - position) < needed:
-                        continue
-                    shared = len(template.intersection(held))
-                    if shared >= needed and shared / len(template) > best.get(label, (0.0, 0))[0]:
-                        best[label] = (shared / len(template), start)
-        return [(label, start, share) for label, (share, start) in sorted(best.items())]
+            for key, closeness in self._compare(held).items():
+                if key in latest and latest[key][3] >= block - 1:
+                    latest[key][3:] = block, max(latest[key][4], closeness)
+                else:
+                    latest[key] = [*key, block, block, closeness]
+                    stretches.append(latest[key])
+        stretches.sort(key=lambda s: (s[2], s[0]))
+        return [
+            (label, first * self._half, min((last + 2) * self._half, len(words)), closeness[0], not beaten)
+            for (label, _, first, last, closeness), beaten in zip(stretches, self._beaten(stretches))
+        ]
+
+    def _beaten(self, stretches: list[list]) -> list[bool]:
+        """Whether another wording of nearly the same notice is closer to the
+        text of each stretch.  ``stretches`` are in order of their first block."""
+        beaten, open_ones = [False] * len(stretches), []
+        for i, (_, template, first, _, closeness) in enumerate(stretches):
+            open_ones = [j for j in open_ones if stretches[j][3] >= first - 1]
+            for j in open_ones:
+                _, other, _, _, others = stretches[j]
+                if len(template & other) >= self._threshold * max(len(template), len(other)):
+                    beaten[i] |= others > closeness
+                    beaten[j] |= closeness > others
+            open_ones.append(i)
+        return beaten
 
     def scan(self, text: bytes | None) -> tuple[int, list, list]:
         words = _split(text)
@@ -140,8 +188,11 @@ def scan_licenses(
     threshold: float = THRESHOLD, name: str = "licenses",
 ) -> DataFrame:
     """``docs`` with the struct ``name``: the text's number of words, the places
-    of phrases in order of their first word, and for each label the block that
-    holds most of a template."""
+    of phrases in order of their first word, and every stretch of blocks
+    that match a template: its first word and the one behind its last, the most
+    of the template's words that a block has, as a share, and whether that
+    template is the closest of those with nearly the same words.  Two such
+    notices side by side count as the closer one."""
     vocabulary = frozenset(w for t in (*phrases, *templates) for w in t.encode().split())
     index = TemplateIndex(phrases, templates, word_frequencies(docs, vocabulary), threshold)
 
@@ -151,7 +202,9 @@ def scan_licenses(
         return pd.DataFrame({
             "n_words": [n for n, _, _ in rows],
             "places": [[{"label": a, "word": b} for a, b in p] for _, p, _ in rows],
-            "matches": [[{"label": a, "word": b, "share": c} for a, b, c in m] for _, _, m in rows],
+            "matches": [
+                [{"label": a, "word": b, "end_word": c, "share": d, "closest": e} for a, b, c, d, e in m]
+                for _, _, m in rows],
         })
 
     return docs.withColumn(name, scan(F.col("text").cast("binary")))

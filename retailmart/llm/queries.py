@@ -65,7 +65,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     found = license_scan.scan_licenses(read(spark, source_dir, "documents").select("doc_id", "text"))
-    places, matches = F.col("licenses.places"), F.col("licenses.matches")
+    places, matches = F.col("licenses.places"), F.filter("licenses.matches", lambda m: m["closest"])
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     words = F.transform(places, lambda p: p["word"])
     best = F.array_max(F.transform(matches, lambda m: m["share"]))

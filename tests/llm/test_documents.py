@@ -143,6 +143,31 @@ def test_license_places_match_a_plain_search(spark):
     assert not any(found[d].matches for d in range(7))
 
 
+def test_license_stretches_match_every_block_compared_with_every_template(spark):
+    notices = {label: text for text, label in license_scan.TEMPLATES.items()}
+    half = max(len(t.split()) for t in license_scan.TEMPLATES) * 5 // 4
+    filler = [f"{w}{i}" for i in range(20) for w in WORDS]
+    # block borders cut each notice at every place
+    texts = [(" ".join(filler[:n] + [text] + filler), label) for label, text in notices.items() for n in range(half, 2 * half)]
+    far = " ".join(filler)
+    texts += [(f"{notices['mit']} {far} {notices['mit']}", "mit"), (far, ""), (None, ""), ("", ""),
+              (f"{notices['mit']} {notices['agpl']}", "agpl,mit"), (notices["gpl"].replace("modify", "alter"), "gpl")]
+    docs = spark.createDataFrame(texts, "text string, label string").repartition(8)
+    for row in license_scan.scan_licenses(docs).collect():
+        words, expected = (row.text or "").split(), set()
+        for start in range(0, len(words), half):
+            block = set(words[start:start + 2 * half])
+            expected |= {(label, start) for text, label in license_scan.TEMPLATES.items()
+                         if len(block & set(text.split())) >= license_scan.THRESHOLD * len(set(text.split()))}
+        firsts = sorted((label, at) for label, at in expected if (label, at - half) not in expected)
+        last = lambda label, at: last(label, at + half) if (label, at + half) in expected else at
+        stretches = [(label, at, min(last(label, at) + 2 * half, len(words))) for label, at in firsts]
+        assert sorted((m.label, m.word, m.end_word) for m in row.licenses.matches) == stretches, row.text
+        assert ",".join(sorted({m.label for m in row.licenses.matches if m.closest})) == row.label
+        if row.text and row.text.count(notices["mit"]) == 2:
+            assert len([m for m in row.licenses.matches if m.label == "mit"]) == 2
+
+
 def test_mix_meets_its_targets(spark):
     rng = np.random.default_rng(1)
     rows = [(i, ["a", "b", None, "d"][i % 4 if i % 3 else 0], int(rng.integers(0, 400))) for i in range(3000)]
