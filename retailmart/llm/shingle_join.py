@@ -51,12 +51,16 @@ FREQUENT = 1 << 19
 BATCH, FREQUENT_IN_BATCH = 3000, 4
 #: Rounds of comparisons with one document per shingle, at most.
 ROUNDS = 2
+#: Rarer shingles that are matched in one Python call, about.
+BUCKET = 1 << 20
 #: Shingles that a block of documents has, about.
 BLOCK = 1 << 17
 #: Ids that are broadcast at most; longer lists are joined.
 BROADCAST_IDS = 1 << 22
 
 _HASH_BITS = np.uint64((1 << 56) - 1)
+#: Bits below a shingle's frequency.
+_LEVEL = np.uint64(56)
 _digest = xxhash.xxh3_64_intdigest
 
 
@@ -131,7 +135,7 @@ def _ordered(own: np.ndarray, frequent: np.ndarray, levels: np.ndarray) -> np.nd
     if len(frequent) and len(own):
         at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
         known = frequent[at] == own
-        own = own | np.where(known, levels[at], 0).astype(np.uint64) << np.uint64(56)
+        own = own | np.where(known, levels[at], 0).astype(np.uint64) << _LEVEL
         own.sort()
     return own
 
@@ -162,26 +166,43 @@ def summarise(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(run, SUMMARY)
 
 
-def shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
+def shared_shingles(documents: DataFrame) -> DataFrame:
     """(shingle, doc_id, n): the first shingles that two or more ``documents``
-    (doc_id, n, first) have."""
+    (doc_id, n, first) have.
+
+    Shingles known to be frequent are listed as they are, so none of them gathers
+    in one place; a few may turn out to have one document only.  The others are
+    dealt to as many buckets as keep each near ``BUCKET`` shingles."""
+    total = documents.agg(F.sum(F.length("first")) / 8).first()[0] or 0
+    buckets = max(2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(total // BUCKET))
+
+    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            own = [np.frombuffer(f, np.uint64) for f in b["first"]]
+            own = [o[o >> _LEVEL > 0] for o in own]
+            sizes = [len(o) for o in own]
+            yield pd.DataFrame({
+                "shingle": np.concatenate([*own, np.zeros(0, np.uint64)]).astype(np.int64),
+                "doc_id": np.repeat(b["doc_id"].to_numpy(), sizes), "n": np.repeat(b["n"].to_numpy(), sizes)})
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             own = [np.frombuffer(f, np.uint64) for f in b["first"]]
+            own = [o[o >> _LEVEL == 0] for o in own]
             if not own:
                 continue
             tokens = np.concatenate(own)
             row = np.repeat(np.arange(len(own), dtype=np.uint32), [len(o) for o in own])
             bucket = (tokens % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            bucket = bucket[order]
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
             ids, sizes = b["doc_id"].to_numpy(), b["n"].to_numpy()
             out = []
-            for k in np.flatnonzero(np.diff(ends)):
-                part = order[ends[k]:ends[k + 1]]
+            for start, end in zip(starts, np.append(starts[1:], len(order))):
+                part = order[start:end]
                 docs, at = np.unique(row[part], return_inverse=True)
-                out.append((k, tokens[part].tobytes(), at.astype(np.uint32).tobytes(), ids[docs].tobytes(), sizes[docs].tobytes()))
+                out.append((bucket[start], tokens[part].tobytes(), at.astype(np.uint32).tobytes(), ids[docs].tobytes(), sizes[docs].tobytes()))
             yield pd.DataFrame(out, columns=["bucket", "tokens", "row", "docs", "sizes"])
 
     def meet(b: pd.DataFrame) -> pd.DataFrame:
@@ -195,9 +216,9 @@ def shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
         many = np.concatenate((same, [False])) | np.concatenate(([False], same))
         return pd.DataFrame({"shingle": tokens.astype(np.int64), "doc_id": docs, "n": sizes})[many]
 
-    dealt = documents.select("doc_id", "n", "first").mapInPandas(
-        deal, "bucket long, tokens binary, row binary, docs binary, sizes binary")
-    return dealt.groupBy("bucket").applyInPandas(meet, "shingle long, doc_id long, n long")
+    first, found = documents.select("doc_id", "n", "first"), "shingle long, doc_id long, n long"
+    dealt = first.mapInPandas(deal, "bucket long, tokens binary, row binary, docs binary, sizes binary")
+    return first.mapInPandas(frequent, found).unionByName(dealt.groupBy("bucket").applyInPandas(meet, found))
 
 
 def _sizes_fit(a: str, b: str) -> Column:
@@ -220,24 +241,17 @@ def similar(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"id": b["doc_id"], "own": [shingles(t).tobytes() for t in b["text"]]})
-
-    known = cut_lineage(texts.join(_told(ids), "doc_id", "left_semi").mapInPandas(sets, "id long, own binary"), "pair-sets")
+            for at in range(0, len(b), BATCH):
+                part = b[at:at + BATCH]
+                yield pd.DataFrame({"id": part["doc_id"], "own": [shingles(t).astype(np.int64) for t in part["text"]]})
 
-    @F.pandas_udf("boolean")
-    def link(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b):
-            both = np.concatenate((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)))
-            both.sort(kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            out.append(100 * shared >= PERCENT * (len(both) - shared))
-        return pd.Series(out)
+    known = cut_lineage(texts.join(_told(ids), "doc_id", "left_semi").mapInPandas(sets, "id long, own array<long>"), "pair-sets")
 
+    shared = F.size(F.array_intersect("a", "b"))
     found = (
         pairs.join(known.withColumnsRenamed({"id": "doc_id", "own": "a"}), "doc_id")
         .join(known.withColumnsRenamed({"id": "other", "own": "b"}), "other")
-        .where(link("a", "b")).select("doc_id", "other")
+        .where(100 * shared >= PERCENT * (F.size("a") + F.size("b") - shared)).select("doc_id", "other")
     )
     found = cut_lineage(found, "similar")
     remove_cut(ids, known)
@@ -355,8 +369,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "first")).alias("one"))
         .select(*content, F.col("one.doc_id").alias("doc_id"), F.col("one.first").alias("first")),
         "distinct-sets")
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = cut_lineage(shared_shingles(one.withColumnRenamed("n_shingles", "n"), buckets), "shared-shingles")
+    shared = cut_lineage(shared_shingles(one.withColumnRenamed("n_shingles", "n")), "shared-shingles")
     texts = texts.where("doc_id is not null")
 
     groups = None

@@ -80,6 +80,18 @@ def test_a_cluster_of_borderline_copies_matches_brute_force(spark):
     assert found == classes_by_brute_force(texts)
 
 
+def test_shared_shingles_are_found_whether_frequent_or_rare(spark, monkeypatch):
+    """One shingle of all documents, which is known to be frequent, and rare ones
+    of one or two documents, over several buckets."""
+    monkeypatch.setattr(shingle_join, "BUCKET", 16)
+    frequent = 7 | 5 << 56
+    first = {doc: [100 + doc, 1000 + doc // 2, frequent] for doc in range(60)}
+    rows = [(doc, 3, np.array(own, np.uint64).tobytes()) for doc, own in first.items()]
+    documents = spark.createDataFrame(rows, "doc_id long, n long, first binary").repartition(4)
+    found = {(r.shingle, r.doc_id) for r in shingle_join.shared_shingles(documents).collect()}
+    assert found == {(shingle, doc) for doc in first for shingle in (1000 + doc // 2, frequent)}
+
+
 def test_no_documents(no_documents, tokenizer_file):
     assert shingle_join.near_duplicates(no_documents).count() == 0
     assert packing.pack(no_documents, tokenizer_file).count() == 0
