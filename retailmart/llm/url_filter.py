@@ -21,6 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,8 @@ BITS_PER_KEY = 10
 HASHES = 7
 #: Keys that one shard of a cascade may encode: 40 MB of filter at most.
 SHARD_KEYS = 1 << 25
+#: Bits of a level that one task puts together.
+PART_BITS = 1 << 20
 #: Words in a host's labels that mark gambling, adult and pharmacy spam.
 SPAM_WORDS = ("casino", "poker", "betting", "porn", "xxx", "viagra", "cialis", "payday")
 
@@ -60,11 +64,15 @@ RULES = (
 )
 
 
+def _lower(text: Column) -> Column:
+    """``text`` with A-Z lower-cased."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def url_parts(url: str = "url") -> tuple[Column, Column]:
     """Host and path."""
     rest = F.regexp_extract(F.col(url), r"(?s)^.*?://(.*)$", 1)
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    host = F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), upper, lower)
+    host = _lower(F.regexp_extract(rest, r"^[^/?#]*", 0))
     path = F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
 
@@ -103,20 +111,29 @@ class Cascade:
 
 
 def _encode(keys: DataFrame, level: int, n: int) -> np.ndarray:
-    """A level's bytes.  Tasks set the bits of their own keys; what reaches the
-    driver is at most the filter itself, once per byte."""
+    """A level's bytes.  Each part of them is put together in a task of its own,
+    so what reaches the driver is the filter itself."""
     size = 8 * max(8, -(-n * BITS_PER_KEY // 8))
 
     def positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            bits = np.unique(_bits(b["h1"].to_numpy(), b["h2"].to_numpy(), level, size))
-            yield pd.DataFrame({"byte": bits >> 3, "mask": 1 << (bits & 7)})
+            part, bit = np.divmod(np.unique(_bits(b["h1"].to_numpy(), b["h2"].to_numpy(), level, size)), PART_BITS)
+            parts, starts = np.unique(part, return_index=True)
+            own = np.split(bit.astype(np.uint32), starts[1:]) if len(parts) else []
+            yield pd.DataFrame({"part": parts, "bits": [o.tobytes() for o in own]})
+
+    def merge(b: pd.DataFrame) -> pd.DataFrame:
+        on = np.zeros(PART_BITS, bool)
+        for bits in b["bits"]:
+            on[np.frombuffer(bits, np.uint32)] = True
+        return pd.DataFrame({"part": b["part"][:1], "bytes": [np.packbits(on, bitorder="little").tobytes()]})
 
-    rows = keys.select("h1", "h2").mapInPandas(positions, "byte long, mask long").groupBy("byte").agg(
-        F.bit_or("mask").alias("mask")).toPandas()
-    out = np.zeros(size // 8, np.uint8)
-    out[rows["byte"].to_numpy()] = rows["mask"].to_numpy()
-    return out
+    dealt = keys.select("h1", "h2").mapInPandas(positions, "part long, bits binary")
+    out = np.zeros(-(-size // PART_BITS) * PART_BITS // 8, np.uint8)
+    for row in dealt.groupBy("part").applyInPandas(merge, "part long, bytes binary").toLocalIterator():
+        at = row["part"] * PART_BITS // 8
+        out[at:at + PART_BITS // 8] = np.frombuffer(row["bytes"], np.uint8)
+    return out[:size // 8].copy()
 
 
 def _passes(cascade: Cascade, level: int) -> Column:
@@ -186,23 +203,42 @@ def rule_keys(host: Column, path: Column, rules: Sequence[Rule]) -> list[Column]
     ]
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+def _listed_hosts(hosts: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The keys of a table of hosts, and the numbers of labels that these have
+    (a host has 127 at most)."""
+    keys = hosts.where("host <> ''").select(F.concat(F.lit("host:"), _lower(F.col("host"))).alias("key"), F.lit(True).alias("_listed"))
+    counts = keys.select(F.size(F.split("key", r"\.", -1)).alias("n")).distinct().collect()
+    return keys.distinct(), sorted(row["n"] for row in counts)
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, spam_words: Sequence[str] = SPAM_WORDS,
+               blocked_hosts: DataFrame | None = None) -> DataFrame:
     """``pages`` with host, path, rule (the longest that fits, or NULL) and
     verdict: the rule's, else ``block`` for a spam host and ``allow`` for any
-    other.  Columns of these names are replaced."""
+    other.  Columns of these names are replaced.
+
+    ``blocked_hosts`` is a block list of any length in a column ``host``.  It
+    covers each host's subdomains; NULL and empty entries block nothing."""
     host, path = url_parts()
     pages = pages.withColumns({"host": host, "path": path})
-    keys = F.array(*rule_keys(F.col("host"), F.col("path"), rules), F.concat(F.lit("host:"), F.col("host")))
-    universe = cut_lineage(pages.select(F.explode(keys).alias("key")).where("key is not null").distinct(), "universe")
+    listed, counts = _listed_hosts(blocked_hosts) if blocked_hosts is not None else (None, [])
+    labels = F.split("host", r"\.", -1)
+    domains = [F.concat(F.lit("host:"), F.col("host"))] + [
+        F.when(F.size(labels) > n, F.concat(F.lit("host:"), F.array_join(F.slice(labels, -n, n), "."))) for n in counts]
+    keys = F.array(*rule_keys(F.col("host"), F.col("path"), rules), *domains)
+    universe = pages.select(F.explode(keys).alias("key")).where("key is not null").distinct()
+    universe = universe.withColumn("_listed", F.lit(False)) if listed is None else universe.join(listed, "key", "left")
+    universe = cut_lineage(universe, "universe")
     spam = F.col("key").rlike(rf"^host:(.*[.-])?({'|'.join(spam_words)})([.-]|$)")
     on = {a: F.col("key").isin([r.key for r in rules if r.allow == a]) for a in (True, False)}
-    allowed, blocked = KeyList(universe, on[True]), KeyList(universe, on[False] | spam)
+    allowed = KeyList(universe, on[True])
+    blocked = KeyList(universe, on[False] | spam | F.coalesce("_listed", F.lit(False)))
     remove_cut(universe)
     names = [f"_key{i}" for i in range(len(rule_keys(F.col("host"), F.col("path"), rules)))]
     asked = pages.withColumns(dict(zip(names, rule_keys(F.col("host"), F.col("path"), rules))))
     answers = {n: (allowed.contains(F.col(n)), blocked.contains(F.col(n))) for n in names}
     asked = asked.withColumns({f"{n}_{k}": a[k] for n, a in answers.items() for k in (0, 1)} | {
-        "_spam": blocked.contains(F.concat(F.lit("host:"), F.col("host")))})
+        "_spam": reduce(or_, [d.isNotNull() & blocked.contains(d) for d in domains])})
     fits = lambda n: F.col(n).isNotNull() & (F.col(f"{n}_0") | F.col(f"{n}_1"))
     best = F.greatest(*[F.when(fits(n), F.struct(
         F.length(n).alias("length"), F.col(n).alias("rule"), F.col(f"{n}_0").alias("allow"))) for n in names], F.lit(None))

@@ -90,6 +90,33 @@ def test_cascade_is_exact_on_its_universe(spark):
     assert keys.where(none.contains(F.col("key"))).count() == 0
 
 
+def test_a_long_block_list_covers_hosts_and_their_subdomains(spark):
+    """A made-up list of a million hosts, some with other letter case, repeats
+    and empty rows.  Rules still come first."""
+    listed = spark.range(1_000_000).select(F.concat(F.lit("Site"), F.col("id") * 3, F.lit(".net")).alias("host"))
+    extra = spark.createDataFrame([("site3.net",), ("deep.shop.example",), ("allowed.org",), ("",), (None,)], "host string")
+    n = F.col("id")
+    pages = spark.range(5000).select(
+        n.alias("page_id"), F.concat(F.lit("http://"), F.when(n % 2 == 0, "www.").otherwise(""), F.lit("site"), n, F.lit(".net/a")).alias("url"))
+    odd = {"http://a.deep.shop.example/": "block", "http://shop.example/": "allow", "http://notsite3.net": "allow",
+           "http://allowed.org/": "allow", "": "allow"}
+    pages = pages.union(spark.createDataFrame([(-1, url) for url in odd], "page_id long, url string"))
+    found = url_filter.judge_urls(pages, blocked_hosts=listed.union(extra)).collect()
+    assert len(found) == 5000 + len(odd)
+    for r in found:
+        assert r.verdict == (odd[r.url] if r.page_id < 0 else "allow" if r.page_id % 3 else "block"), r.url
+
+
+def test_a_level_of_several_parts_holds_every_key(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "PART_BITS", 1 << 12)
+    keys = spark.range(5000).select(*(h.alias(f"h{i}") for i, h in enumerate(url_filter.hashes(F.col("id").cast("string")), 1)))
+    cascade = url_filter.Cascade([url_filter._encode(keys, 0, 5000)])
+    rows = keys.toPandas()
+    assert len(cascade.levels[0]) == 6250
+    assert cascade.passes(rows["h1"].to_numpy(), rows["h2"].to_numpy(), 0).all()
+    assert cascade.passes(rows["h2"].to_numpy(), rows["h1"].to_numpy(), 0).mean() < 0.05
+
+
 def vectors_for_tests(spark):
     """Clusters of near copies, equal vectors, and rows that cannot be compared."""
     rng = np.random.default_rng(2)
