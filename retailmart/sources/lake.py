@@ -91,11 +91,12 @@ def read_lake_dataset(spark: SparkSession, ds: LakeDataset, *, position: bool =
 
 
 def extract_lake(spark: SparkSession, root: str) -> dict[str, tuple[LakeDataset, DataFrame]]:
-    """Every lake dataset, read and stamped with data_source 'DeltaLake'."""
+    """Every lake dataset, read and stamped with data_source 'DeltaLake'.  Only
+    declared ones carry positions, as no rule of others needs them."""
     return {
         ds.name: (
             ds,
-            read_lake_dataset(spark, ds, position=True).withColumn(
+            read_lake_dataset(spark, ds, position=ds.name in RAW_SCHEMAS).withColumn(
                 "data_source", F.lit(settings.LAKE_SOURCE_LABEL)
             ),
         )

@@ -11,7 +11,7 @@ from retailmart.schemas import RAW_SCHEMAS
 from retailmart.sources import lake
 from retailmart.sources.files import read_csv_file, read_json_column_form, read_json_records
 from retailmart.sources.sinks import layer_path, read_csv_layer, write_csv_layer
-from retailmart.sources.tables import read_table
+from retailmart.sources.tables import POS, number_positions, read_table
 
 # Made-up customer rows with awkward text: separators, quotes, tabs,
 # no-break spaces, line breaks, padding, non-ASCII letters and nulls.
@@ -106,3 +106,14 @@ def test_lake_root_with_a_scheme(spark, scratch):
     rows.write.csv(f"{scratch}/a/things.csv", header=True)
     for root in (scratch, f"file:{scratch}", f"file://{scratch}/"):
         assert [tuple(r) for r in lake.discovery_summary(spark, root).collect()] == [("things", "parquet", 3)]
+
+
+def test_numbered_positions_keep_the_order_of_files_and_rows(spark, scratch):
+    folder = os.path.join(scratch, "a folder, 100%")
+    spark.range(0, 90, 1, 3).selectExpr("id as brand_id", "'x' as brand_name").write.parquet(os.path.join(folder, "brands.parquet"))
+    plain = read_table(spark, folder, "brands", position=True)
+    numbered = number_positions(plain)
+    assert dict(numbered.dtypes)[POS] == "bigint"
+    order = lambda df: [r.brand_id for r in df.orderBy(POS).collect()]
+    assert order(numbered) == order(plain) and len(order(plain)) == 90
+    assert numbered.select(POS).distinct().count() == 90
