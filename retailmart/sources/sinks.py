@@ -18,7 +18,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Text may hold line breaks, so one task reads a whole CSV file; a bounded
+# number of rows keeps each file small, however large the table.
 CSV_WRITE_OPTIONS = {
+    "maxRecordsPerFile": "1000000",
     "header": "true",
     "quote": '"',
     "escape": '"',

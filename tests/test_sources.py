@@ -117,3 +117,9 @@ def test_numbered_positions_keep_the_order_of_files_and_rows(spark, scratch):
     order = lambda df: [r.brand_id for r in df.orderBy(POS).collect()]
     assert order(numbered) == order(plain) and len(order(plain)) == 90
     assert numbered.select(POS).distinct().count() == 90
+
+
+def test_csv_files_stay_small_when_one_task_writes_many_rows(spark, scratch):
+    path = os.path.join(scratch, "numbers")
+    write_csv_layer(spark.range(1_000_001).coalesce(1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 2
