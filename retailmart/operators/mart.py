@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retailmart import settings
 from retailmart.functions.text import strip_unicode
+from retailmart.operators.enrich import attach_locality, delivery_columns, status_label
 from retailmart.sources.tables import POS
 
 
@@ -113,8 +114,24 @@ DIM_ORDER_COLUMNS = (
 )
 
 
-def dim_order(enriched_orders: DataFrame) -> DataFrame:
-    return keep_first(enriched_orders, "order_id", list(DIM_ORDER_COLUMNS))
+#: What an order row itself gives to its dimension row, all of fixed width.
+_ORDER_VALUES = ("customer_id", "store_id", "order_status", "order_date", "required_date", "shipped_date")
+
+
+def dim_order(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per order id: its first order row with the first customer and
+    store row that match it.
+
+    The order's values are kept one by one with a numbered position, which
+    Spark does in a hash table without sorting; states and labels are added to
+    the kept rows only."""
+    first = orders.groupBy("order_id").agg(*[F.min_by(c, POS).alias(c) for c in _ORDER_VALUES])
+    located = attach_locality(
+        first, keep_first(customers, "customer_id", ["customer_id", "state"]), keep_first(stores, "store_id", ["store_id", "state"]))
+    return located.withColumns({
+        "order_status_label": status_label("order_status"),
+        **dict(zip(("latency_days", "is_late_delivery", "delivery_status"), delivery_columns())),
+    }).select(*DIM_ORDER_COLUMNS)
 
 
 FACT_COLUMNS = (

@@ -32,7 +32,7 @@ from retailmart import settings
 from retailmart.operators import reports
 from retailmart.operators.enrich import ENRICHED_ORDER_COLUMNS
 from retailmart.operators.rules import rules_for
-from retailmart.plans.model import CLEANED_DATASETS, POSITIONED_TABLES, RetailModel
+from retailmart.plans.model import CLEANED_DATASETS, RetailModel, read_positioned
 from retailmart.schemas import DATASET_OF_TABLE, DB_TABLES, LAKE_TABLES
 from retailmart.session import cut_lineage, remove_cut
 from retailmart.sources import database, lake
@@ -110,7 +110,7 @@ def extract_catalog(spark: SparkSession, sources: Sources, run_time: dt.datetime
             catalog[DATASET_OF_TABLE[table]] = df
     else:
         for table in DB_TABLES:
-            df = read_table(spark, sources.tables_dir, table, position=table in POSITIONED_TABLES)
+            df = read_positioned(spark, sources.tables_dir, table)
             catalog[DATASET_OF_TABLE[table]] = df.withColumns({
                 "extraction_timestamp": F.lit(stamp), "data_source": F.lit(settings.DB_SOURCE_LABEL),
             })
@@ -119,7 +119,7 @@ def extract_catalog(spark: SparkSession, sources: Sources, run_time: dt.datetime
             catalog[name] = df.withColumn("extraction_timestamp", F.lit(stamp))
     else:
         for table in LAKE_TABLES:
-            df = read_table(spark, sources.tables_dir, table, position=table in POSITIONED_TABLES)
+            df = read_positioned(spark, sources.tables_dir, table)
             catalog[DATASET_OF_TABLE[table]] = df.withColumns({
                 "extraction_timestamp": F.lit(stamp), "data_source": F.lit(settings.LAKE_SOURCE_LABEL),
             })

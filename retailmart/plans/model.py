@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailmart import settings
 from retailmart.operators import enrich, mart
@@ -19,7 +20,7 @@ from retailmart.operators.quality import CleanedDataset, clean_dataset
 from retailmart.operators.rules import CleaningRules, default_rules
 from retailmart.schemas import DATASET_OF_TABLE
 from retailmart.sources import rates as rate_source
-from retailmart.sources.tables import POS, read_table
+from retailmart.sources.tables import POS, number_positions, read_table
 
 # Datasets whose dimensions or enrichments keep a key's first row in input
 # order; only these carry the input position.
@@ -31,6 +32,13 @@ CLEANED_DATASETS = (
 )
 
 
+def read_positioned(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A raw table, with numbered positions where first-row rules need them."""
+    if table not in POSITIONED_TABLES:
+        return read_table(spark, source_dir, table)
+    return number_positions(read_table(spark, source_dir, table, position=True))
+
+
 class RetailModel:
     """Raw datasets -> cleaned -> enriched -> star schema, all lazy.
 
@@ -192,7 +200,15 @@ class RetailModel:
 
     @property
     def dim_order(self) -> DataFrame:
-        return self._stage("dim_order", lambda: mart.dim_order(self.enriched_orders_positioned))
+        def build() -> DataFrame:
+            if "orders" in self._raw or "cleaned:orders" in self._stages:
+                orders = self.clean("orders", position=True)
+            else:
+                # the rows that repeat an order row share its position
+                orders = self.enriched_orders_positioned.withColumn(POS, F.col(f"{POS}.o"))
+            return mart.dim_order(orders, self.clean("customers", position=True), self.clean("stores", position=True))
+
+        return self._stage("dim_order", build)
 
     @property
     def fact_sales(self) -> DataFrame:
@@ -220,4 +236,4 @@ class _LazyTable:
         self.spark, self.source_dir, self.table = spark, source_dir, table
 
     def load(self) -> DataFrame:
-        return read_table(self.spark, self.source_dir, self.table, position=self.table in POSITIONED_TABLES)
+        return read_positioned(self.spark, self.source_dir, self.table)

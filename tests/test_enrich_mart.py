@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retailmart.operators import enrich, mart
 from retailmart.operators import hierarchy
 from retailmart.operators.hierarchy import reporting_chains
+from retailmart.plans.model import RetailModel
 from retailmart.sources import rates
 from retailmart.sources.tables import POS
 
@@ -174,3 +175,13 @@ def test_delivery_by_store_forms_agree(spark, sf001):
     joined = reports.delivery_by_store(m.enriched_orders, m.dim_order, m.dim_store).collect()
     single = reports.delivery_by_store_from_positions(m.enriched_orders_positioned, m.dim_store).collect()
     assert [tuple(r) for r in joined] == [tuple(r) for r in single]
+
+
+def test_dim_order_needs_no_sort_of_orders(spark, sf001):
+    """The first row of each order is kept in a hash table."""
+    orders = RetailModel.from_folder(spark, sf001).clean("orders", position=True)
+    customers = spark.createDataFrame([(1, "a", 1)], f"customer_id long, state string, {POS} long")
+    stores = spark.createDataFrame([(1, "a", 1)], f"store_id long, state string, {POS} long")
+    plan = mart.dim_order(orders, customers, stores)._jdf.queryExecution().executedPlan().toString()
+    sorted_ = [l for l in plan.splitlines() if "SortAggregate" in l]
+    assert sorted_ and not any("order_id" in l for l in sorted_)
