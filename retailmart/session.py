@@ -49,7 +49,7 @@ def cut_lineage(df: DataFrame, name: str = "stage", folder: str | None = None) -
     spark = df.sparkSession
     path = os.path.join(work_folder(spark, folder), "retailmart", f"{name}-{uuid.uuid4().hex}")
     _written.append(path)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     back = spark.read.schema(df.schema).parquet(path)
     back._cut_path = path
     return back

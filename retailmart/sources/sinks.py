@@ -32,6 +32,9 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Layers are written once and read by every later stage.
+PARQUET_WRITE_OPTIONS = {"compression": "zstd"}
+
 # An unquoted empty field is read as NULL and a quoted empty field ("") as the
 # empty string; the null marker is set to a character that never occurs in
 # text so that the two stay apart.
@@ -60,7 +63,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     if fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
     elif fmt == "parquet":
-        writer.parquet(path)
+        writer.options(**PARQUET_WRITE_OPTIONS).parquet(path)
     else:
         raise ValueError(f"unknown layer format {fmt!r}")
     return path

@@ -116,3 +116,13 @@ def test_jobs_leave_the_session_as_it_is(spark, sf001, scratch):
     before = spark.sparkContext.getCheckpointDir()
     queries.staff_reporting_chain(spark, sf001).count()
     assert spark.sparkContext.getCheckpointDir() == before
+
+
+def test_layers_are_written_compactly(spark, scratch):
+    from retailmart.session import cut_lineage
+    from retailmart.sources.sinks import write_table
+
+    layer = write_table(spark.range(10), os.path.join(scratch, "layer"))
+    stage = cut_lineage(spark.range(10), "stage", scratch)._cut_path
+    for path in (layer, stage):
+        assert all(".zstd." in f for f in os.listdir(path) if f.startswith("part-"))
