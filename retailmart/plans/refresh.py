@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart import settings
@@ -24,13 +24,15 @@ from retailmart.functions.numeric import exact_money_sum
 from retailmart.operators.reports import period_of_date_id
 from retailmart.plans.model import RetailModel
 from retailmart.session import cut_lineage, remove_cut
+from retailmart.sources.sinks import PARQUET_WRITE_OPTIONS
 
 PERIOD = "period"
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Store a whole sales fact at ``path``, by month."""
-    fact.withColumn(PERIOD, period_of_date_id()).hint("rebalance", PERIOD).write.partitionBy(PERIOD).mode("overwrite").parquet(path)
+    fact.withColumn(PERIOD, period_of_date_id()).hint("rebalance", PERIOD).write.partitionBy(PERIOD).mode("overwrite").options(
+        **PARQUET_WRITE_OPTIONS).parquet(path)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +51,32 @@ def _in_months(df: DataFrame, months: DataFrame) -> DataFrame:
     return df.join(F.broadcast(months), df[PERIOD].eqNullSafe(months["_month"]), "left_semi")
 
 
+#: Groups of 64 marks; a table of all of them takes some tens of MB.
+MARK_GROUPS = 1 << 20
+
+
+def _mark_place() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(MARK_GROUPS * 64))
+
+
+def order_marks(orders: DataFrame) -> DataFrame:
+    """One bit for each order at a place hashed from its id, in groups of 64.
+
+    However many orders there are, the marks are few enough to reach every
+    task, so rows of other orders need not be shuffled to be told apart."""
+    return orders.select(_mark_place().alias("_place")).groupBy(F.shiftright("_place", 6).alias("_group")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(_place & 63 as int))")).alias("_bits"))
+
+
+def split_by_marks(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose order may be marked, and those whose order is not.  A few
+    unmarked orders share a place with a marked one."""
+    place = _mark_place()
+    found = rows.join(F.broadcast(marks), F.shiftright(place, 6) == marks["_group"], "left")
+    marked = F.coalesce(F.getbit("_bits", F.pmod(place, F.lit(64)).cast("int")) == 1, F.lit(False))
+    return found.where(marked).select(*rows.columns), found.where(~marked).select(*rows.columns)
+
+
 def refresh_fact(
     spark: SparkSession, path: str, raw: Mapping[str, DataFrame], exported: DataFrame,
     currency: str = settings.TARGET_CURRENCY,
@@ -60,34 +88,41 @@ def refresh_fact(
     exported header and line.  Returns each month that gained rows: period,
     lines_before, lines_after, revenue_before and revenue_after."""
     exported = cut_lineage(exported.select("order_id").distinct(), "exported-orders")
-    touched = {d: raw[d].join(exported, "order_id", "left_semi") for d in ("orders", "order_items")}
+    marks = cut_lineage(order_marks(exported), "order-marks")
+
+    def of_exported(rows: DataFrame) -> DataFrame:
+        return split_by_marks(rows, marks)[0].join(exported, "order_id", "left_semi").select(*rows.columns)
+
+    touched = {d: of_exported(raw[d]) for d in ("orders", "order_items")}
     new = RetailModel({**raw, **touched}, currency=currency).fact_sales.withColumn(PERIOD, period_of_date_id())
     new = cut_lineage(new, "refreshed-orders")
     stored = _stored(spark, path)
-    old = stored.join(exported, "order_id", "left_semi").select(*new.columns)
+    old = of_exported(stored).select(*new.columns)
 
     changes = new.withColumn("_n", F.lit(1)).unionByName(old.withColumn("_n", F.lit(-1)))
     changes = changes.groupBy(*new.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
-    months = cut_lineage(changes.groupBy(F.col(PERIOD).alias("_month")).agg((F.max("_n") > 0).alias("gained")), "changed-months")
-
-    before = _in_months(stored, months).select(*new.columns)
-    after = cut_lineage(
-        before.join(exported, "order_id", "left_anti").select(*new.columns).unionByName(_in_months(new, months)), "changed-fact")
+    months = cut_lineage(changes.groupBy(F.col(PERIOD).alias("_month")).agg(
+        (F.max("_n") > 0).alias("gained"), F.sum("_n").alias("_more")), "changed-months")
 
     def figures(rows: DataFrame, when: str) -> DataFrame:
-        return rows.groupBy(PERIOD).agg(
+        return _in_months(rows, months).groupBy(PERIOD).agg(
             F.count(F.lit(1)).alias(f"lines_{when}"), exact_money_sum("final_price_usd").alias(f"revenue_{when}"))
 
+    before = cut_lineage(figures(stored, "before"), "figures-before")
+    if not months.isEmpty():
+        counted = months.join(before, F.col("_month").eqNullSafe(before[PERIOD]), "left")
+        emptied = counted.where(F.coalesce("lines_before", F.lit(0)) + F.col("_more") == 0).select(
+            *[F.col("_month").alias(c) if c == PERIOD else F.lit(None).cast(new.schema[c].dataType).alias(c) for c in new.columns])
+        marked, others = split_by_marks(_in_months(stored, months).select(*new.columns), marks)
+        kept = others.unionByName(marked.join(exported, "order_id", "left_anti").select(*new.columns))
+        # Spark puts the new months in place of those it reads once all are written.
+        kept.unionByName(_in_months(new, months)).unionByName(emptied).hint("rebalance", PERIOD).write.partitionBy(PERIOD).mode(
+            "overwrite").option("partitionOverwriteMode", "dynamic").options(**PARQUET_WRITE_OPTIONS).parquet(path)
+
     gained = months.where("gained and _month is not null").select(F.col("_month").alias(PERIOD))
-    report = gained.join(figures(before, "before"), PERIOD, "left").join(figures(after, "after"), PERIOD, "left")
+    report = gained.join(before, PERIOD, "left").join(figures(_stored(spark, path), "after"), PERIOD, "left")
     report = cut_lineage(report.select(
         PERIOD, *[F.coalesce(f"lines_{w}", F.lit(0)).alias(f"lines_{w}") for w in ("before", "after")],
         *[F.coalesce(f"revenue_{w}", F.lit(0.0)).alias(f"revenue_{w}") for w in ("before", "after")]), "refresh-report")
-
-    emptied = months.join(after, F.col("_month").eqNullSafe(after[PERIOD]), "left_anti").select(
-        *[F.col("_month").alias(c) if c == PERIOD else F.lit(None).cast(new.schema[c].dataType).alias(c) for c in new.columns])
-    if not months.isEmpty():
-        after.unionByName(emptied).hint("rebalance", PERIOD).write.partitionBy(PERIOD).mode(
-            "overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    remove_cut(exported, new, months, after)
+    remove_cut(exported, marks, new, months, before)
     return report

@@ -61,3 +61,10 @@ def test_a_month_can_lose_all_rows(spark, sf001, scratch):
     report = refresh.refresh_fact(spark, path, one, one["orders"]).collect()
     assert [str(r.period) for r in report] == ["2018-05-01"] and report[0].lines_before == 0
     assert same(refresh.read_fact(spark, path), RetailModel(one).fact_sales)
+
+
+def test_marks_find_every_marked_order(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "order_id").unionByName(spark.createDataFrame([(None,)], "order_id long"))
+    marked, others = refresh.split_by_marks(rows, refresh.order_marks(rows.where("order_id % 10 = 0")))
+    assert marked.where("order_id % 10 = 0").count() == 2000
+    assert marked.count() < 2100 and marked.count() + others.count() == 20_001
