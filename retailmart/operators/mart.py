@@ -128,7 +128,18 @@ def dim_order(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> Dat
     first = orders.groupBy("order_id").agg(*[F.min_by(c, POS).alias(c) for c in _ORDER_VALUES])
     located = attach_locality(
         first, keep_first(customers, "customer_id", ["customer_id", "state"]), keep_first(stores, "store_id", ["store_id", "state"]))
-    return located.withColumns({
+    return _with_order_labels(located)
+
+
+def dim_order_of_enriched(enriched_orders: DataFrame) -> DataFrame:
+    """The same dimension from enriched orders with ``_pos``, which already hold
+    the states of each order row: nothing is joined again."""
+    kept = ["order_id", *_ORDER_VALUES[2:], "is_local_customer", "customer_state", "store_state"]
+    return _with_order_labels(keep_first(enriched_orders, "order_id", kept))
+
+
+def _with_order_labels(orders: DataFrame) -> DataFrame:
+    return orders.withColumns({
         "order_status_label": status_label("order_status"),
         **dict(zip(("latency_days", "is_late_delivery", "delivery_status"), delivery_columns())),
     }).select(*DIM_ORDER_COLUMNS)

@@ -150,6 +150,16 @@ def group_copies(df: DataFrame, rules: CleaningRules) -> DataFrame:
     return staged.withColumn(DOMAIN_OK, domain_ok(rules, cols))
 
 
+def valid_rows(df: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The cleaned dataset with its exact copies and ``_pos``.
+
+    For uses that keep one row of each key: the first row by position is the
+    same with or without copies, and keeping it removes them."""
+    cols = _present(rules, df)
+    filled = filled_rows(df, rules, audit=False)
+    return filled.filter(critical_ok(rules, cols)).select(*cleaned_values(rules, cols), POS).filter(domain_ok(rules, cols))
+
+
 def cleaned_rows(copies: DataFrame, rules: CleaningRules, *, position: bool = False) -> DataFrame:
     """The cleaned dataset: one row per surviving group."""
     cols = [c for c in rules.columns if c in copies.columns]

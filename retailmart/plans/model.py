@@ -12,11 +12,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailmart import settings
 from retailmart.operators import enrich, mart
-from retailmart.operators.quality import CleanedDataset, clean_dataset
+from retailmart.operators.quality import CleanedDataset, clean_dataset, valid_rows
 from retailmart.operators.rules import CleaningRules, default_rules
 from retailmart.schemas import DATASET_OF_TABLE
 from retailmart.sources import rates as rate_source
@@ -107,6 +106,12 @@ class RetailModel:
             return supplied.drop(POS)
         return self.cleaning(dataset).rows(position=position)
 
+    def _first_row_input(self, dataset: str) -> DataFrame:
+        """Cleaned rows to keep the first of each key from."""
+        if f"cleaned:{dataset}" in self._stages or POS not in self.raw(dataset).columns:
+            return self.clean(dataset, position=True)
+        return valid_rows(self.raw(dataset), self.rules[dataset])
+
     # enriched layer ------------------------------------------------------
     @property
     def priced_items(self) -> DataFrame:
@@ -202,11 +207,8 @@ class RetailModel:
     def dim_order(self) -> DataFrame:
         def build() -> DataFrame:
             if "orders" in self._raw or "cleaned:orders" in self._stages:
-                orders = self.clean("orders", position=True)
-            else:
-                # the rows that repeat an order row share its position
-                orders = self.enriched_orders_positioned.withColumn(POS, F.col(f"{POS}.o"))
-            return mart.dim_order(orders, self.clean("customers", position=True), self.clean("stores", position=True))
+                return mart.dim_order(*[self._first_row_input(d) for d in ("orders", "customers", "stores")])
+            return mart.dim_order_of_enriched(self.enriched_orders_positioned)
 
         return self._stage("dim_order", build)
 

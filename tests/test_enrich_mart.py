@@ -185,3 +185,18 @@ def test_dim_order_needs_no_sort_of_orders(spark, sf001):
     plan = mart.dim_order(orders, customers, stores)._jdf.queryExecution().executedPlan().toString()
     sorted_ = [l for l in plan.splitlines() if "SortAggregate" in l]
     assert sorted_ and not any("order_id" in l for l in sorted_)
+
+
+def test_dim_order_of_enriched_orders_joins_nothing_again(spark, sf001):
+    raw = RetailModel.from_folder(spark, sf001)
+    enriched = mart.dim_order_of_enriched(raw.enriched_orders_positioned)
+    assert sorted(enriched.collect(), key=str) == sorted(raw.dim_order.collect(), key=str)
+    stored = {"enriched_orders": spark.createDataFrame([], raw.enriched_orders_positioned.schema)}
+    assert "Join" not in RetailModel(stages=stored).dim_order._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_dim_order_groups_orders_once(spark, sf001):
+    """Keeping an order's first row also removes its exact copies, so whole rows
+    are neither grouped nor shuffled before."""
+    plan = RetailModel.from_folder(spark, sf001).dim_order._jdf.queryExecution().optimizedPlan().toString()
+    assert len([l for l in plan.splitlines() if "Aggregate [order_id" in l]) == 1
