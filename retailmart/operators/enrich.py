@@ -153,18 +153,17 @@ ENRICHED_ORDER_COLUMNS = (
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
     """Cleaned orders with export time decoded, status label, delivery metrics
-    and locality (one row per locality match, fan-out included)."""
-    base = orders.select(
-        "order_id", "customer_id", "order_status",
-        status_label("order_status").alias("order_status_label"),
-        "order_date", "required_date", "shipped_date", "store_id", "staff_id",
-        epoch_seconds_to_ntz("extraction_date").alias("extraction_date"),
-        *delivery_columns(),
-        *([F.col(POS)] if POS in orders.columns else []),
-    )
-    joined = attach_locality(base, customers, stores)
+    and locality (one row per locality match, fan-out included).
+
+    What an order's own values give is added after the joins, so that they
+    move the orders without it."""
+    joined = attach_locality(orders, customers, stores)
     extra = [POS] if POS in joined.columns else []
-    return joined.select(*ENRICHED_ORDER_COLUMNS, *extra)
+    return joined.withColumns({
+        "order_status_label": status_label("order_status"),
+        "extraction_date": epoch_seconds_to_ntz("extraction_date"),
+        **dict(zip(("latency_days", "is_late_delivery", "delivery_status"), delivery_columns())),
+    }).select(*ENRICHED_ORDER_COLUMNS, *extra)
 
 
 ENRICHED_PRODUCT_COLUMNS = (

@@ -200,3 +200,8 @@ def test_dim_order_groups_orders_once(spark, sf001):
     are neither grouped nor shuffled before."""
     plan = RetailModel.from_folder(spark, sf001).dim_order._jdf.queryExecution().optimizedPlan().toString()
     assert len([l for l in plan.splitlines() if "Aggregate [order_id" in l]) == 1
+
+
+def test_joins_of_enriched_orders_move_no_labels(spark, sf001):
+    plan = RetailModel.from_folder(spark, sf001).enriched_orders._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert min(i for i, l in enumerate(plan) if "Join" in l) > max(i for i, l in enumerate(plan) if "Not Shipped" in l)
