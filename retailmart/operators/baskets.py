@@ -16,7 +16,9 @@ def product_pairs(lines: DataFrame, share: int = SHARE) -> DataFrame:
 
     Every pair of a basket is a result of its own, so a basket of thousands of
     products has millions.  Its products are dealt to shares that each meet the
-    whole basket in another task; an ordinary basket is one share."""
+    whole basket in another task; an ordinary basket is one share.  Pairs far
+    outgrow the lines they come from, so the shares go to all shuffle partitions
+    and not to the few that their own size would fill."""
     items = lines.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
     shares = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / share)
     items = items.withColumn("_shares", shares)
@@ -24,6 +26,8 @@ def product_pairs(lines: DataFrame, share: int = SHARE) -> DataFrame:
         "order_id", F.pmod(F.xxhash64("product_id"), F.col("_shares")).alias("_share"), F.col("product_id").alias("product_a"))
     all_ = items.select(
         "order_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shares") - 1)).alias("_share"), F.col("product_id").alias("product_b"))
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own, all_ = (side.repartition(parts, "order_id", "_share") for side in (own, all_))
     pairs = own.join(all_, ["order_id", "_share"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("baskets"))
     each = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))

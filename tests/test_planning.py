@@ -121,3 +121,11 @@ def test_later_sales_do_not_change_a_forecast(spark, monthly):
     before, after = forecasts(spark, monthly), forecasts(spark, changed)
     assert all(before[k][1] == after[k][1] for k in before if k[2] <= D(2019, 6, 1))
     assert any(before[k][1] != after[k][1] for k in before)
+
+
+def test_pairs_are_counted_by_all_partitions(spark):
+    """A basket has far more pairs than lines, so the size of the lines does not
+    decide how many tasks pair them."""
+    lines = spark.createDataFrame([(1, 1), (1, 2)], "order_id long, product_id long")
+    plan = baskets.product_pairs(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") >= 2
