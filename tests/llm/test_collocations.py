@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from retailmart.llm import collocations
@@ -84,3 +86,16 @@ def test_trie_finds_its_phrases_only():
         for word in asked.T:
             state = trie.advance(state, word)
         assert trie.phrase[state].tolist() == [known.get(tuple(a), -1) for a in asked.tolist()]
+
+
+def test_large_batches_of_texts_take_little_memory_at_once():
+    text = b" ".join(b"%d" % n for n in np.random.default_rng(5).integers(0, 5000, 200_000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 8, "language": [1] * 8, "text": [text] * 8})
+    tracemalloc.start()
+    try:
+        found = sum(sum(part["n"].to_pylist()) for part in collocations._count_words(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 8 * 200_000
+    assert peak < 80e6, peak
