@@ -30,6 +30,9 @@ CLEANED_DATASETS = (
     "brands", "categories", "stocks", "exchange_rates",
 )
 
+#: Rows of a task when a dataset is dealt by a key.
+DEALT_ROWS = 250_000
+
 
 def read_positioned(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A raw table, with numbered positions where first-row rules need them."""
@@ -82,6 +85,18 @@ class RetailModel:
             df = self._raw[dataset] = df.load()
         return df
 
+    def deal_by(self, dataset: str, key: str) -> "RetailModel":
+        """Deal a raw dataset's rows by ``key`` before anything else, to tasks of
+        about ``DEALT_ROWS`` rows at most.
+
+        For queries that group and join nearly unique keys: grouping while a
+        file is scanned would merge next to nothing and keep all rows of a split
+        in memory, and every step by ``key`` would shuffle the rows again."""
+        rows = self.raw(dataset)
+        least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._raw[dataset] = rows.repartition(max(least, -(-rows.count() // DEALT_ROWS)), key)
+        return self
+
     @property
     def current_rates(self) -> DataFrame:
         def build() -> DataFrame:

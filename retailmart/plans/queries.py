@@ -372,7 +372,7 @@ def late_delivery_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train a late-delivery model on shipped orders and score open orders."""
     from retailmart.operators import predictor
 
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir).deal_by("orders", "order_id")
     features = predictor.order_features(m.clean("orders"), m.dim_order)
     features = cut_lineage(features, "order-features")
     model = predictor.train(features)
