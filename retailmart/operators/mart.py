@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from retailmart import settings
 from retailmart.functions.text import strip_unicode
 from retailmart.operators.enrich import attach_locality, delivery_columns, status_label
+from retailmart.operators.marks import repeat_marks, split_by_marks
 from retailmart.sources.tables import POS
 
 
@@ -27,6 +28,13 @@ def keep_first(df: DataFrame, key: str, columns: list[str], order: str = POS) ->
     return first.select(*[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in columns])
 
 
+def keep_first_of_written(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The same rows as :func:`keep_first`, from a table that is cheap to read
+    several times: rows whose key does not repeat are kept without a shuffle."""
+    repeated, single = split_by_marks(df, repeat_marks(df, [key]), [key])
+    return keep_first(repeated, key, columns).unionByName(single.select(*columns))
+
+
 def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     """First and last name joined by one space, a NULL part read as empty,
     stripped of surrounding white space; never NULL."""
@@ -73,8 +81,10 @@ DIM_CUSTOMER_COLUMNS = (
 )
 
 
-def dim_customer(customers: DataFrame) -> DataFrame:
-    first = keep_first(customers, "customer_id", [c for c in DIM_CUSTOMER_COLUMNS if c != "full_name"])
+def dim_customer(customers: DataFrame, *, written: bool = False) -> DataFrame:
+    """One row per customer id; ``written`` customers are read from a layer."""
+    keep = keep_first_of_written if written else keep_first
+    first = keep(customers, "customer_id", [c for c in DIM_CUSTOMER_COLUMNS if c != "full_name"])
     return first.withColumn("full_name", full_name())
 
 
@@ -131,11 +141,13 @@ def dim_order(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> Dat
     return _with_order_labels(located)
 
 
-def dim_order_of_enriched(enriched_orders: DataFrame) -> DataFrame:
+def dim_order_of_enriched(enriched_orders: DataFrame, *, written: bool = False) -> DataFrame:
     """The same dimension from enriched orders with ``_pos``, which already hold
-    the states of each order row: nothing is joined again."""
+    the states of each order row: nothing is joined again.  ``written`` orders
+    are read from a layer."""
+    keep = keep_first_of_written if written else keep_first
     kept = ["order_id", *_ORDER_VALUES[2:], "is_local_customer", "customer_state", "store_state"]
-    return _with_order_labels(keep_first(enriched_orders, "order_id", kept))
+    return _with_order_labels(keep(enriched_orders, "order_id", kept))
 
 
 def _with_order_labels(orders: DataFrame) -> DataFrame:
@@ -174,6 +186,8 @@ def fact_sales(
         orders.select(
             F.col("order_id").alias("_oid"), "customer_id", "store_id", "staff_id", "order_date"
         )
+        # one shuffle by order serves both the distinct tuples and the join
+        .repartition("_oid")
         .distinct()
         .withColumn("date_id", date_id(F.col("order_date")))
     )

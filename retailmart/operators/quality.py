@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import functools
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 from retailmart.functions.numeric import lenient_double, nan_to_null
 from retailmart.functions.temporal import parse_timestamp_text
 from retailmart.functions.text import null_if_token, title_case
+from retailmart.operators.marks import hashable, repeat_marks, split_by_marks
 from retailmart.operators.replicate import expand_counts
 from retailmart.operators.rules import CleaningRules
 from retailmart.sources.tables import POS
@@ -135,21 +137,47 @@ def group_copies(df: DataFrame, rules: CleaningRules) -> DataFrame:
     and ``_domain_ok``.  Columns listed in the rules but absent from the
     input are skipped, and so are rules on them.
     """
-    cols = _present(rules, df)
-    has_pos = POS in df.columns
-    filled = filled_rows(df, rules)
+    return _group_filled(filled_rows(df, rules), rules)
+
+
+def _group_filled(filled: DataFrame, rules: CleaningRules) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias(COPIES), F.sum(NULL_CELLS).alias(NULL_CELLS)]
-    if has_pos:
+    if POS in filled.columns:
         aggs.append(F.min(POS).alias(POS))
-    groups = filled.groupBy(*cols).agg(*aggs)
+    return _judged(filled.groupBy(*_present(rules, filled)).agg(*aggs), rules)
+
+
+def _judged(groups: DataFrame, rules: CleaningRules) -> DataFrame:
+    cols = _present(rules, groups)
     staged = groups.select(
         *cleaned_values(rules, cols),
-        COPIES, NULL_CELLS, *([POS] if has_pos else []),
+        COPIES, NULL_CELLS, *([POS] if POS in groups.columns else []),
         critical_ok(rules, cols).alias(CRITICAL_OK),
     )
     return staged.withColumn(DOMAIN_OK, domain_ok(rules, cols))
 
 
+def group_repeated(
+    df: DataFrame, rules: CleaningRules, keep: Callable[[DataFrame, str], DataFrame]
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The same frame as :func:`group_copies`, for large inputs that can be read
+    several times: only rows that may have copies are shuffled and grouped.
+
+    ``keep`` saves a frame under a name and returns it read back.  What it
+    saved, which the result reads, is returned as well."""
+    filled = filled_rows(df, rules)
+    cols = _present(rules, filled)
+    # as grouping does, which makes -0.0 and 0.0 one value
+    filled = filled.withColumns({
+        c: (F.col(c) + F.lit(0.0)).cast(filled.schema[c].dataType) for c in cols if _floating(filled, c)})
+    plain = hashable(filled, cols)
+    marks = keep(repeat_marks(filled, plain), "marks")
+    repeated, single = split_by_marks(filled, marks, plain)
+    groups = keep(_group_filled(repeated, rules), "copies")
+    alone = _judged(single.withColumn(COPIES, F.lit(1).cast("long")), rules)
+    return groups.unionByName(alone), [marks, groups]
+
+
 def valid_rows(df: DataFrame, rules: CleaningRules) -> DataFrame:
     """The cleaned dataset with its exact copies and ``_pos``.
 

@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart import settings
-from retailmart.operators import reports
+from retailmart.operators import mart, reports
 from retailmart.operators.enrich import ENRICHED_ORDER_COLUMNS
+from retailmart.operators.quality import CleanedDataset, group_repeated
 from retailmart.operators.rules import rules_for
 from retailmart.plans.model import CLEANED_DATASETS, RetailModel, read_positioned
 from retailmart.schemas import DATASET_OF_TABLE, DB_TABLES, LAKE_TABLES
@@ -163,20 +164,19 @@ def read_raw_layer(spark: SparkSession, output_root: str, datasets=CLEANED_DATAS
 
 def clean_all(spark: SparkSession, raw: Mapping[str, DataFrame], output_root: str) -> DataFrame:
     """Clean every raw dataset, write the cleaned layer, the quality report and
-    the rejected-row ledger, and return the report read back."""
-    model = RetailModel(raw)
-    for name in raw:
-        if name not in model.rules:
-            model.rules[name] = rules_for(name, tuple(c for c in raw[name].columns if c != POS))
+    the rejected-row ledger, and return the report read back.  The raw datasets
+    are read several times and must not change meanwhile."""
+    rules = {name: rules_for(name, tuple(c for c in df.columns if c != POS)) for name, df in raw.items()}
 
     def clean_one(name: str):
-        cleaning = model.cleaning(name)
-        copies = cut_lineage(cleaning.copies, f"copies-{name}", _checkpoints(output_root))
-        done = type(cleaning)(cleaning.rules, copies)
+        copies, saved = group_repeated(
+            raw[name], rules[name], lambda df, part: cut_lineage(df, f"{part}-{name}", _checkpoints(output_root)))
+        done = CleanedDataset(rules[name], copies)
         write_table(done.rows(position=True), layer_path(output_root, "cleaned", name))
-        return done
+        return done, saved
 
-    finished = run_concurrently([lambda n=n: clean_one(n) for n in raw])
+    cleaned = run_concurrently([lambda n=n: clean_one(n) for n in raw])
+    finished = [done for done, _ in cleaned]
     reports_ = [d.report() for d in finished]
     ledgers = [d.ledger() for d in finished]
     report = reports_[0]
@@ -189,8 +189,8 @@ def clean_all(spark: SparkSession, raw: Mapping[str, DataFrame], output_root: st
         layer_path(output_root, "cleaned", "quality_report"): report.coalesce(1),
         layer_path(output_root, "cleaned", "rejected_rows"): ledger,
     })
-    # the grouped copies were this run's own intermediate folders
-    remove_cut(*(d.copies for d in finished))
+    # the marks and grouped copies were this run's own intermediate folders
+    remove_cut(*(df for _, saved in cleaned for df in saved))
     return spark.read.parquet(layer_path(output_root, "cleaned", "quality_report"))
 
 
@@ -257,6 +257,8 @@ def model_from_enriched(spark: SparkSession, output_root: str, currency: str = s
         "priced_items": layer["order_items"],
         "enriched_orders": layer["orders"],
         "enriched_products": layer["products"],
+        "dim_order": mart.dim_order_of_enriched(layer["orders"], written=True),
+        "dim_customer": mart.dim_customer(layer["customers"], written=True),
     }
     for d in ("customers", "stores", "staffs", "brands", "categories", "stocks", "exchange_rates"):
         stages[f"cleaned:{d}"] = layer[d]
@@ -340,7 +342,11 @@ def run_etl(spark: SparkSession, sources: Sources, output_root: str, run_time: d
         # the raw input is written just to carry them.
         catalog = extract_catalog(spark, sources, run_time)
         names = [d for d in CLEANED_DATASETS if d in catalog] + [d for d in catalog if d not in CLEANED_DATASETS]
-        clean_all(spark, {n: catalog[n].drop(*LINEAGE_COLUMNS) for n in names}, output_root)
+        raw = {n: catalog[n].drop(*LINEAGE_COLUMNS) for n in names}
+        # a database may change between two reads, so its tables are read once
+        once = {n: cut_lineage(df, n, _checkpoints(output_root)) for n, df in raw.items() if sources.jdbc_url and n in _DB_DATASETS}
+        clean_all(spark, {**raw, **once}, output_root)
+        remove_cut(*once.values())
 
     stages = [
         ("extract and clean", clean),

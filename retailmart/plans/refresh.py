@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart import settings
 from retailmart.functions.numeric import exact_money_sum
+from retailmart.operators.marks import split_by_marks, value_marks
 from retailmart.operators.reports import period_of_date_id
 from retailmart.plans.model import RetailModel
 from retailmart.session import cut_lineage, remove_cut
@@ -51,32 +52,6 @@ def _in_months(df: DataFrame, months: DataFrame) -> DataFrame:
     return df.join(F.broadcast(months), df[PERIOD].eqNullSafe(months["_month"]), "left_semi")
 
 
-#: Groups of 64 marks; a table of all of them takes some tens of MB.
-MARK_GROUPS = 1 << 20
-
-
-def _mark_place() -> Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(MARK_GROUPS * 64))
-
-
-def order_marks(orders: DataFrame) -> DataFrame:
-    """One bit for each order at a place hashed from its id, in groups of 64.
-
-    However many orders there are, the marks are few enough to reach every
-    task, so rows of other orders need not be shuffled to be told apart."""
-    return orders.select(_mark_place().alias("_place")).groupBy(F.shiftright("_place", 6).alias("_group")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(_place & 63 as int))")).alias("_bits"))
-
-
-def split_by_marks(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``rows`` whose order may be marked, and those whose order is not.  A few
-    unmarked orders share a place with a marked one."""
-    place = _mark_place()
-    found = rows.join(F.broadcast(marks), F.shiftright(place, 6) == marks["_group"], "left")
-    marked = F.coalesce(F.getbit("_bits", F.pmod(place, F.lit(64)).cast("int")) == 1, F.lit(False))
-    return found.where(marked).select(*rows.columns), found.where(~marked).select(*rows.columns)
-
-
 def refresh_fact(
     spark: SparkSession, path: str, raw: Mapping[str, DataFrame], exported: DataFrame,
     currency: str = settings.TARGET_CURRENCY,
@@ -88,10 +63,10 @@ def refresh_fact(
     exported header and line.  Returns each month that gained rows: period,
     lines_before, lines_after, revenue_before and revenue_after."""
     exported = cut_lineage(exported.select("order_id").distinct(), "exported-orders")
-    marks = cut_lineage(order_marks(exported), "order-marks")
+    marks = cut_lineage(value_marks(exported, ["order_id"]), "order-marks")
 
     def of_exported(rows: DataFrame) -> DataFrame:
-        return split_by_marks(rows, marks)[0].join(exported, "order_id", "left_semi").select(*rows.columns)
+        return split_by_marks(rows, marks, ["order_id"])[0].join(exported, "order_id", "left_semi").select(*rows.columns)
 
     touched = {d: of_exported(raw[d]) for d in ("orders", "order_items")}
     new = RetailModel({**raw, **touched}, currency=currency).fact_sales.withColumn(PERIOD, period_of_date_id())
@@ -113,7 +88,7 @@ def refresh_fact(
         counted = months.join(before, F.col("_month").eqNullSafe(before[PERIOD]), "left")
         emptied = counted.where(F.coalesce("lines_before", F.lit(0)) + F.col("_more") == 0).select(
             *[F.col("_month").alias(c) if c == PERIOD else F.lit(None).cast(new.schema[c].dataType).alias(c) for c in new.columns])
-        marked, others = split_by_marks(_in_months(stored, months).select(*new.columns), marks)
+        marked, others = split_by_marks(_in_months(stored, months).select(*new.columns), marks, ["order_id"])
         kept = others.unionByName(marked.join(exported, "order_id", "left_anti").select(*new.columns))
         # Spark puts the new months in place of those it reads once all are written.
         kept.unionByName(_in_months(new, months)).unionByName(emptied).hint("rebalance", PERIOD).write.partitionBy(PERIOD).mode(

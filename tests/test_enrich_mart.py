@@ -205,3 +205,21 @@ def test_dim_order_groups_orders_once(spark, sf001):
 def test_joins_of_enriched_orders_move_no_labels(spark, sf001):
     plan = RetailModel.from_folder(spark, sf001).enriched_orders._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert min(i for i, l in enumerate(plan) if "Join" in l) > max(i for i, l in enumerate(plan) if "Not Shipped" in l)
+
+
+def test_first_rows_of_a_written_table(spark):
+    """Unique keys keep their row as it is; repeated and null keys keep the first."""
+    rows = [(k, f"v{k}", k) for k in range(500)] + [(7, "later", 900), (8, None, -1), (None, "b", 902), (None, "a", 901)]
+    df = spark.createDataFrame(rows, "k long, v string, _pos long")
+    found = {r.k: r.v for r in mart.keep_first_of_written(df, "k", ["k", "v"]).collect()}
+    assert found == {**{k: f"v{k}" for k in range(500)}, 8: None, None: "a"}
+    assert mart.keep_first_of_written(df, "k", ["k", "v"]).count() == 501
+
+
+def test_fact_shuffles_orders_once(spark):
+    orders = spark.range(10).selectExpr("id order_id", "id customer_id", "id store_id", "id staff_id", "timestamp_ntz'2018-01-01' order_date")
+    items = spark.range(10).selectExpr("id order_id", "id item_id", "id product_id", "1D quantity", "1D list_price_usd", "0D discount",
+                                       "1D final_price_usd", "1D final_price_EGP")
+    fact = mart.fact_sales(items.hint("merge"), orders)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert len([l for l in plan.splitlines() if "Exchange hashpartitioning" in l]) == 2

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from retailmart.operators.quality import clean_dataset, null_cell_audit
+from retailmart.operators.quality import clean_dataset, group_copies, group_repeated, null_cell_audit
 from retailmart.operators.rules import default_rules, rules_for
 from retailmart.plans import queries as q
 from retailmart.plans.model import RetailModel
@@ -164,3 +164,26 @@ def test_null_cell_audit_counts_nan_and_tokens(spark):
     df = spark.createDataFrame([(1, "NULL", math.nan), (2, "x", None), (3, "", 1.0)], "a bigint, b string, c double")
     got = {r.column_name: r.null_cells for r in null_cell_audit(df, "t").collect()}
     assert got == {"a": 0, "b": 2, "c": 2}
+
+
+def test_only_rows_that_may_repeat_are_grouped(spark):
+    """The frame is the same as when all rows are grouped, nulls, copies and
+    signed zeros included, while unique rows are not shuffled."""
+    rows = [(k, k, 1, 2.0, 5.0 + k, 0.1, 7) for k in range(2000)]
+    rows += [(5, 5, 1, 2.0, 10.0, 0.1, 7), (3000, 1, 1, 1.0, 9.0, 0.0, None), (3000, 1, 1, 1.0, 9.0, -0.0, None),
+             (3000, 1, 1, 1.0, 9.0, None, None), (3001, 1, 1, 1.0, 9.0, -0.0, 7), (3002, None, 1, 1.0, 9.0, 0.2, 7),
+             (3003, 1, 1, 1.0, -9.0, 0.2, 7)]
+    df = spark.createDataFrame(
+        rows, "order_id long, item_id long, product_id long, quantity double, list_price double, discount double, extraction_date long")
+    rules = default_rules()["order_items"]
+    saved = {}
+
+    def keep(frame, name):
+        saved[name] = frame
+        return frame
+
+    found, _ = group_repeated(df, rules, keep)
+    expected = group_copies(df, rules)
+    assert found.schema.names == expected.schema.names
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert 2 <= saved["copies"].count() < 20
