@@ -188,7 +188,9 @@ def status_distribution(dim_order: DataFrame) -> DataFrame:
 def delivery_by_store(enriched_orders: DataFrame, dim_order: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Late / not shipped / on-time counts per store name, counting every
     enriched order row with its order's dimension status."""
-    per_order = enriched_orders.groupBy("order_id", "store_id").agg(F.count(F.lit(1)).alias("_n"))
+    # one shuffle by order serves both the counts and the join
+    rows = enriched_orders.select("order_id", "store_id").repartition("order_id")
+    per_order = rows.groupBy("order_id", "store_id").agg(F.count(F.lit(1)).alias("_n"))
     status = dim_order.select("order_id", "delivery_status").filter(F.col("delivery_status").isNotNull())
     per_store = per_order.join(status, "order_id").groupBy("store_id", "delivery_status").agg(
         F.sum("_n").alias("_n")

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from retailmart.operators import enrich, mart
+from retailmart.operators import enrich, mart, reports
 from retailmart.operators import hierarchy
 from retailmart.operators.hierarchy import reporting_chains
 from retailmart.plans.model import RetailModel
@@ -223,3 +223,11 @@ def test_fact_shuffles_orders_once(spark):
     fact = mart.fact_sales(items.hint("merge"), orders)
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert len([l for l in plan.splitlines() if "Exchange hashpartitioning" in l]) == 2
+
+
+def test_delivery_report_shuffles_order_rows_once(spark):
+    orders = spark.range(10).selectExpr("id order_id", "id store_id")
+    dim_order = spark.range(10).selectExpr("id order_id", "'Late' delivery_status").hint("merge")
+    stores = spark.range(10).selectExpr("id store_id", "cast(id as string) store_name")
+    plan = reports.delivery_by_store(orders, dim_order, stores)._jdf.queryExecution().executedPlan().toString()
+    assert len([l for l in plan.splitlines() if "Exchange hashpartitioning(order_id" in l]) == 2
