@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from retailmart import settings
 from retailmart.functions.numeric import exact_money_sum
-from retailmart.operators.marks import split_by_marks, value_marks
+from retailmart.operators import marks as value_marks
 from retailmart.operators.reports import period_of_date_id
 from retailmart.plans.model import RetailModel
 from retailmart.session import cut_lineage, remove_cut
@@ -52,6 +52,16 @@ def _in_months(df: DataFrame, months: DataFrame) -> DataFrame:
     return df.join(F.broadcast(months), df[PERIOD].eqNullSafe(months["_month"]), "left_semi")
 
 
+def order_marks(orders: DataFrame) -> DataFrame:
+    """Marks of all orders, with which rows of other orders are told apart."""
+    return value_marks.value_marks(orders, ["order_id"])
+
+
+def split_by_marks(rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose order may be marked, and those whose order is not."""
+    return value_marks.split_by_marks(rows, marks, ["order_id"])
+
+
 def refresh_fact(
     spark: SparkSession, path: str, raw: Mapping[str, DataFrame], exported: DataFrame,
     currency: str = settings.TARGET_CURRENCY,
@@ -63,10 +73,10 @@ def refresh_fact(
     exported header and line.  Returns each month that gained rows: period,
     lines_before, lines_after, revenue_before and revenue_after."""
     exported = cut_lineage(exported.select("order_id").distinct(), "exported-orders")
-    marks = cut_lineage(value_marks(exported, ["order_id"]), "order-marks")
+    marks = cut_lineage(order_marks(exported), "order-marks")
 
     def of_exported(rows: DataFrame) -> DataFrame:
-        return split_by_marks(rows, marks, ["order_id"])[0].join(exported, "order_id", "left_semi").select(*rows.columns)
+        return split_by_marks(rows, marks)[0].join(exported, "order_id", "left_semi").select(*rows.columns)
 
     touched = {d: of_exported(raw[d]) for d in ("orders", "order_items")}
     new = RetailModel({**raw, **touched}, currency=currency).fact_sales.withColumn(PERIOD, period_of_date_id())
@@ -88,7 +98,7 @@ def refresh_fact(
         counted = months.join(before, F.col("_month").eqNullSafe(before[PERIOD]), "left")
         emptied = counted.where(F.coalesce("lines_before", F.lit(0)) + F.col("_more") == 0).select(
             *[F.col("_month").alias(c) if c == PERIOD else F.lit(None).cast(new.schema[c].dataType).alias(c) for c in new.columns])
-        marked, others = split_by_marks(_in_months(stored, months).select(*new.columns), marks, ["order_id"])
+        marked, others = split_by_marks(_in_months(stored, months).select(*new.columns), marks)
         kept = others.unionByName(marked.join(exported, "order_id", "left_anti").select(*new.columns))
         # Spark puts the new months in place of those it reads once all are written.
         kept.unionByName(_in_months(new, months)).unionByName(emptied).hint("rebalance", PERIOD).write.partitionBy(PERIOD).mode(
